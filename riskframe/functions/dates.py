@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskframe.functions.text import as_column
+from riskframe.functions.columns import as_column, whole_quotient
 
 _WEEKDAYS = "Mon|Tue|Wed|Thu|Fri|Sat|Sun"
 _MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
@@ -18,13 +18,9 @@ def parse_launch_date(datum: Column | str, require_time: bool = False) -> Column
     text = F.replace(datum, F.lit(" UTC"))
     clock = r"(?: \d\d:\d\d)" + ("" if require_time else "?")
     shaped = text.rlike(rf"\A(?:{_WEEKDAYS}) (?:{_MONTHS}) \d\d, (?!0000)\d{{4}}{clock}\z")
-
-    def number(start: int, digits: int) -> Column:
-        return F.substring(text, start, digits).try_cast("int")
-
-    month = F.find_in_set(F.substring(text, 5, 3), F.lit(_MONTHS.replace("|", ",")))
-    hour, minute = (F.coalesce(number(start, 2), F.lit(0)) for start in (18, 21))
-    return F.when(shaped, F.try_make_timestamp_ntz(number(13, 4), month, number(9, 2), hour, minute, F.lit(0)))
+    year, day, time = text.substr(13, 4), text.substr(9, 2), text.substr(17, 6)
+    month = F.find_in_set(text.substr(5, 3), F.lit(_MONTHS.replace("|", ","))).cast("string")
+    return F.when(shaped, F.concat(F.concat_ws("-", year, month, day), time).try_cast("timestamp_ntz"))
 
 
 def parse_iso_day(text: Column | str) -> Column:
@@ -43,7 +39,7 @@ def calendar_day(moment: Column | str) -> Column:
 
 def elapsed(unit: str, start: Column | str, end: Column | str) -> Column:
     """Whole periods of one ``unit`` from ``start`` to ``end``; a day is 24 hours, not a midnight."""
-    return F.call_function("div", as_column(end) - as_column(start), F.expr(f"INTERVAL 1 {unit}"))
+    return whole_quotient(as_column(end) - as_column(start), F.expr(f"INTERVAL 1 {unit}"))
 
 
 def epoch_micros(moment: Column | str) -> Column:

@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskframe.config import UNKNOWN
-from riskframe.functions.text import as_column, decimal_number, equals_ignoring_case, squeeze, strip
+from riskframe.functions.columns import as_column
+from riskframe.functions.text import decimal_number, equals_ignoring_case, squeeze, strip
 
 FAILURE_STATUSES = ("failure", "partial failure", "prelaunch failure")
 
@@ -16,6 +17,9 @@ PAYLOAD_CLASSES = {
     "Heavy (25t+)": float("inf"),
 }
 
+# The whole word "Block" and a number. Testing the letter before the word border halves the cost.
+_BLOCK_VARIANT = r"[Bb](?iU)(?<!\w.)lock\s*\d+\b"
+
 
 def _or_unknown(text: Column) -> Column:
     return F.coalesce(text, F.lit(UNKNOWN))
@@ -28,8 +32,8 @@ def mission_success(status: Column | str) -> Column:
 
 def rocket_family(detail: Column | str) -> Column:
     """The vehicle named before the first bar, without its ``Block <n>`` variant."""
-    vehicle = F.regexp_replace(F.substring_index(detail, "|", 1), r"(?iU)\bBlock\s*\d+\b", "")
-    return _or_unknown(F.regexp_replace(squeeze(vehicle), r"\A\z", UNKNOWN))
+    vehicle = F.regexp_replace(F.substring_index(detail, "|", 1), _BLOCK_VARIANT, "")
+    return _or_unknown(F.nullif(squeeze(vehicle), F.lit("")))
 
 
 def payload_desc(detail: Column | str) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskframe.config import DEFAULT_THRESHOLD
-from riskframe.functions.text import as_column
+from riskframe.functions.columns import as_column
 
 SUCCESS, FAILURE = "Success", "Failure"
 

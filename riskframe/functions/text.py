@@ -5,23 +5,21 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskframe.functions.columns import as_column, finite
+
 # All characters with Unicode's White_Space property.
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
-def as_column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def squeeze(text: Column | str) -> Column:
     """Stripped text in which every run of white space is one space."""
-    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
+    return F.trim(F.regexp_replace(text, r"(?U)\s(?:\s+|(?<! ))", " "))
 
 
 def contains_ignoring_case(text: Column | str, sought: str, regex: bool = False) -> Column:
@@ -34,11 +32,6 @@ def equals_ignoring_case(text: Column | str, *choices: str) -> Column:
     return as_column(text).rlike(rf"(?i)\A(?:{'|'.join(map(re.escape, choices))})\z")
 
 
-def finite(number: Column) -> Column:
-    """The number, or null if it is infinite or NaN."""
-    return F.when(F.abs(number) < float("inf"), number)
-
-
 def decimal_number(text: Column) -> Column:
     """A finite decimal number, else null. A bare cast would also accept ``nan`` and ``5d``."""
     return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))

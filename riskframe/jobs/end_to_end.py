@@ -45,7 +45,8 @@ def raw_log_to_risk(
     if is_due(quality, clean):
         launches.write_quality_report(clean_rows, read_report(spark, clean)["rows_dropped"], quality)
     if is_due(feature_table, clean):
-        features.write_features(clean_rows, feature_table, weather_archive, capacity_patterns, facilities)
+        sources = features.FeatureSources(weather_archive, capacity_patterns, facilities)
+        features.write_features(sources.features(spark, lambda: clean_rows), feature_table)
     if is_due(model, feature_table):
         training.train_calibrated_forest(spark, feature_table, model)
     if is_due(scores, model):

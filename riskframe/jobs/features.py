@@ -1,30 +1,43 @@
 """Jobs that build and refresh the feature table."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.config import HISTORY_KEYS, ID, OTHER
 from riskframe.jobs.launches import clean_launches
 from riskframe.jobs.reporting import report
+from riskframe.jobs.weather import load_weather
 from riskframe.operators import cleaning, merging, profiling
-from riskframe.operators.features import HISTORY_COLUMNS, with_base_features, with_features
+from riskframe.operators.features import HISTORY_COLUMNS, SOURCE_COLUMNS, with_base_features, with_features
+from riskframe.operators.lookup import Capacities
 from riskframe.session import in_parallel
 from riskframe.sources import lookups, schemas
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.launch_files import parse_deliveries, read_deliveries, read_raw_log
 from riskframe.sources.tables import read_table, stage, write_table
-from riskframe.sources.weather_files import read_archive
 
 REFRESHED_FEATURES = schemas.columns(schemas.BASE_FEATURES, is_new="boolean")
 
 
+def load_capacities(spark: SparkSession, capacity_patterns: str | None) -> Capacities:
+    return Capacities(lookups.capacity_patterns(spark, capacity_patterns))
+
+
 def build_base_features(
     spark: SparkSession, clean_table: str, output: str, capacity_patterns: str | None = None
 ) -> DataFrame:
     """Write capacity, track-record and grouped-category features for a stored clean table."""
-    launches = stage(read_table(spark, clean_table, schemas.LAUNCHES), *HISTORY_COLUMNS)
-    features = with_base_features(launches, lookups.capacity_patterns(spark, capacity_patterns))
-    return _write_checked(features, schemas.BASE_FEATURES.names, output)
+    launches, capacities = in_parallel(
+        spark,
+        [
+            lambda: stage(read_table(spark, clean_table, schemas.LAUNCHES), *HISTORY_COLUMNS),
+            lambda: load_capacities(spark, capacity_patterns),
+        ],
+    )
+    return _write_checked(with_base_features(launches, capacities), schemas.BASE_FEATURES.names, output)
 
 
 def build_features(
@@ -37,20 +50,32 @@ def build_features(
     facilities: str | None = None,
 ) -> DataFrame:
     """Go from the raw log and the weather archive to the clean table and the full feature table."""
-    launches = clean_launches(spark, raw_log, clean_table)
-    return write_features(launches, output, weather_archive, capacity_patterns, facilities)
+    sources = FeatureSources(weather_archive, capacity_patterns, facilities)
+    return write_features(sources.features(spark, lambda: clean_launches(spark, raw_log, clean_table)), output)
 
 
-def write_features(
-    launches: DataFrame, output: str, weather_archive: str | None, capacity_patterns: str | None, facilities: str | None
-) -> DataFrame:
-    spark = launches.sparkSession
-    features = with_features(
-        launches,
-        lookups.capacity_patterns(spark, capacity_patterns),
-        lookups.facilities(spark, facilities),
-        read_archive(spark, weather_archive) if weather_archive else None,
-    )
+@dataclass(frozen=True)
+class FeatureSources:
+    """Where the feature table's other inputs lie. Without a path, a lookup is the built-in one."""
+
+    weather_archive: str | None = None
+    capacity_patterns: str | None = None
+    facilities: str | None = None
+
+    def features(self, spark: SparkSession, make_launches: Callable[[], DataFrame], **history: bool) -> DataFrame:
+        """All features of the launches, which are made while the other inputs are being loaded."""
+        inputs = in_parallel(
+            spark,
+            [
+                lambda: stage(make_launches(), *SOURCE_COLUMNS),
+                lambda: load_capacities(spark, self.capacity_patterns),
+                lambda: load_weather(spark, self.weather_archive, self.facilities) if self.weather_archive else None,
+            ],
+        )
+        return with_features(*inputs, **history)
+
+
+def write_features(features: DataFrame, output: str) -> DataFrame:
     return _write_checked(features, schemas.FEATURES.names, output)
 
 
@@ -89,20 +114,26 @@ def refresh_features(
     flights get. So features are computed afresh and published as a whole new version of the table.
     ``is_new`` marks the launches that had no features before the deliveries.
     """
-    patterns = lookups.capacity_patterns(spark, capacity_patterns)
     table = KeyedTable(spark, output, REFRESHED_FEATURES, [ID])
-    before, delivered = in_parallel(
+    capacities, before, delivered = in_parallel(
         spark,
         [
+            lambda: load_capacities(spark, capacity_patterns),
             lambda: stage(cleaning.clean_launches(read_raw_log(spark, raw_log)), *HISTORY_COLUMNS),
             lambda: stage(merging.standing_records(parse_deliveries(read_deliveries(spark, deliveries)))),
         ],
     )
-    if not table.exists():
-        table.replace(with_base_features(before, patterns).withColumn("is_new", F.lit(False)))
 
-    known = before.join(delivered, ID, "left_semi").select(ID, F.lit(False).alias("is_new"))
-    arrived = cleaning.clean_launches(delivered).select(*HISTORY_COLUMNS).join(known, ID, "left").fillna(True)
-    untouched = before.join(delivered, ID, "left_anti").withColumn("is_new", F.lit(False))
-    table.replace(with_base_features(untouched.unionByName(arrived), patterns))
+    def store_earlier_features() -> None:
+        if not table.exists():
+            table.replace(with_base_features(before, capacities).withColumn("is_new", F.lit(False)))
+
+    def merged_features() -> DataFrame:
+        known = before.join(delivered, ID, "left_semi").select(ID, F.lit(False).alias("is_new"))
+        arrived = cleaning.clean_launches(delivered).select(*HISTORY_COLUMNS).join(known, ID, "left").fillna(True)
+        untouched = before.join(delivered, ID, "left_anti").withColumn("is_new", F.lit(False))
+        return with_base_features(untouched.unionByName(arrived), capacities)
+
+    _, refreshed = in_parallel(spark, [store_earlier_features, merged_features])
+    table.replace(refreshed)
     return table.read()

@@ -2,14 +2,15 @@
 
 import functools
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.config import ID, TIME, WEATHER_MEASURES
+from riskframe.config import ID, LABEL, TIME, WEATHER_MEASURES
 from riskframe.functions.dates import decade
 from riskframe.jobs.reporting import as_records, report
 from riskframe.operators import cleaning, weather
-from riskframe.operators.features import prepare_weather
+from riskframe.operators.features import WeatherSource
+from riskframe.operators.lookup import Facilities
 from riskframe.session import in_parallel
 from riskframe.sources import lookups, schemas, storage, weather_files
 from riskframe.sources.keyed_table import KeyedTable
@@ -27,6 +28,33 @@ MERGED_DAYS = schemas.columns(FETCHED_DAYS, action="string")
 _EXAMPLES = 20
 
 
+def load_weather(spark: SparkSession, weather_archive: str, facilities: str | None) -> WeatherSource:
+    known, days = in_parallel(
+        spark,
+        [
+            lambda: Facilities(lookups.facilities(spark, facilities)),
+            lambda: stage(weather.archive_days(weather_files.read_archive(spark, weather_archive))),
+        ],
+    )
+    return WeatherSource(known, days)
+
+
+def stage_pad_launches(spark: SparkSession, raw_log: str) -> DataFrame:
+    """When, where and how well each clean launch flew, stored for the passes that pick and use pads."""
+    return stage(cleaning.clean_launches(read_raw_log(spark, raw_log)), ID, TIME, LABEL, "launch_site", "location")
+
+
+def launches_with_weather(
+    spark: SparkSession, raw_log: str, weather_archive: str, facilities: str | None, top_pads: int = weather.TOP_PADS
+) -> tuple[DataFrame, list[Row]]:
+    """The launches with their launch-day weather, and the pads that were given any."""
+    launches, source = in_parallel(
+        spark, [lambda: stage_pad_launches(spark, raw_log), lambda: load_weather(spark, weather_archive, facilities)]
+    )
+    pads = weather.top_launch_pads(launches, source.facilities, top_pads).collect()
+    return weather.with_weather(weather.with_pad_facility(launches, pads), source.days), pads
+
+
 def _write_records(parsed: DataFrame, name: str, output: str, rejects: str) -> DataFrame:
     """Write the daily records of parsed files or responses, and list those that gave none in ``rejects``."""
     spark, parsed = parsed.sparkSession, stage(parsed)
@@ -73,17 +101,12 @@ def enrich_weather(
     top_pads: int = weather.TOP_PADS,
 ) -> DataFrame:
     """Write launch-day weather for every launch; only those at the busiest recognised pads can have any."""
-    launches, pad_weather = prepare_weather(
-        cleaning.clean_launches(read_raw_log(spark, raw_log)),
-        lookups.facilities(spark, facilities),
-        weather_files.read_archive(spark, weather_archive),
-        top_pads,
-    )
+    launches, pads = launches_with_weather(spark, raw_log, weather_archive, facilities, top_pads)
     seen, available = Observation(), F.col("weather_available")
-    enriched = pad_weather.add_to(launches).select(ID, "site_key", available, *WEATHER_MEASURES)
+    enriched = launches.select(ID, "site_key", available, *WEATHER_MEASURES)
     coverage = [F.count_if(available).alias("with_weather"), F.avg(available.cast("int")).alias("weather_share")]
     table = write_table(enriched.observe(seen, *coverage), output)
-    report(spark, output, matched_pads=as_records(pad_weather.pads), **seen.get)
+    report(spark, output, matched_pads=[pad.asDict() for pad in pads], **seen.get)
     return table
 
 
@@ -101,8 +124,8 @@ def weather_backfill(
     A chunk in ``archive_folder`` or in the read-only ``older_archive`` is cached and never replaced,
     so a stopped run redoes only the rest. A chunk without a usable response fails, and the job goes on.
     """
-    launches = stage(cleaning.clean_launches(read_raw_log(spark, raw_log)), ID, TIME, "launch_site", "location")
-    pads = weather.top_launch_pads(launches, lookups.facilities(spark, facilities))
+    launches = stage_pad_launches(spark, raw_log)
+    pads = weather.top_launch_pads(launches, Facilities(lookups.facilities(spark, facilities)))
     storage.make_folder(spark, archive_folder)
     archives = (weather_files.read_archive(spark, path) for path in (archive_folder, older_archive) if path)
     manifest = weather.chunk_manifest(weather.facility_spans(launches, pads))

@@ -12,21 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.config import CATEGORICAL_INPUTS, ID, MODEL_INPUTS, NUMERIC_INPUTS
+from riskframe.functions.columns import as_number
 from riskframe.operators import categories, ordering, splits
-from riskframe.operators.quantiles import as_number, exact_medians
+from riskframe.operators.quantiles import exact_medians
 from riskframe.session import in_parallel
 from riskframe.sources.tables import require_columns, stage, stored_rows
 
 VECTOR = "features"
 
 
-def _fill_values(training: DataFrame) -> list[Column]:
-    medians = exact_medians(training, NUMERIC_INPUTS)
-    return [F.coalesce(median, F.lit(0.0)).alias(name) for name, median in medians.items()]
-
-
 def learn_medians(training: DataFrame) -> dict[str, float]:
-    return training.agg(*_fill_values(training)).first().asDict()
+    return {name: median or 0.0 for name, median in exact_medians(training, NUMERIC_INPUTS).items()}
 
 
 def imputed(medians: Mapping[str, float]) -> dict[str, Column]:
@@ -92,18 +88,21 @@ class InputEncoding(Transformer):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, MODEL_INPUTS, "The table to encode")
-        # MLlib names each slot after its category and rejects an empty name, hence the prefix.
-        texts = {f"_{name}_text": F.concat(F.lit("="), name) for name in self.categories}
-        numbers = {f"_{name}": value for name, value in imputed(self.medians).items()}
-        indexes, indicators = ([f"_{name}_{step}" for name in self.categories] for step in ("index", "indicators"))
-        stages = [VectorAssembler(inputCols=[*indicators, *numbers], outputCol=VECTOR)]
-        if texts:
-            labels = [[f"={value}" for value in values] for values in self.categories.values()]
-            # An unseen value gets the last index, which the one-hot step drops.
-            indexer = StringIndexerModel.from_arrays_of_labels(labels, list(texts), indexes, handleInvalid="keep")
-            stages = [indexer, OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=True), *stages]
-        prepared = dataset.withColumns({**texts, **numbers})
-        return Pipeline(stages=stages).fit(prepared).transform(prepared).select(*dataset.columns, VECTOR)
+        helpers, stages, parts = {}, [], []
+        for name, values in self.categories.items():
+            text, index, indicators = (f"_{name}_{step}" for step in ("text", "index", "indicators"))
+            # MLlib names each slot after its category and rejects an empty name, hence the prefix.
+            helpers[text] = F.concat(F.lit("="), name)
+            # An unseen value is kept as the last index, which the one-hot step drops.
+            stages.append(StringIndexerModel.from_labels([f"={value}" for value in values], text, index, "keep"))
+            stages.append(OneHotEncoder(inputCol=index, outputCol=indicators, dropLast=True))
+            parts.append(indicators)
+        for name, value in imputed(self.medians).items():
+            helpers[f"_{name}"] = value
+            parts.append(f"_{name}")
+        prepared = dataset.withColumns(helpers)
+        steps = Pipeline(stages=[*stages, VectorAssembler(inputCols=parts, outputCol=VECTOR)])
+        return steps.fit(prepared).transform(prepared).select(*dataset.columns, VECTOR)
 
 
 class InputEncoder(Estimator):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.config import ID, MIN_CATEGORY_COUNT, OTHER
-from riskframe.functions.text import as_column
+from riskframe.functions.columns import as_column
 from riskframe.operators import ordering
 from riskframe.operators.joins import lookup_join
 from riskframe.sources.tables import stage

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.config import LABEL, TIME
 from riskframe.functions import dates, launch
+from riskframe.functions.columns import with_columns_once
 from riskframe.sources import schemas
 from riskframe.sources.tables import require_columns
 
@@ -30,17 +31,18 @@ def normalize_names(frame: DataFrame) -> DataFrame:
 def parse_launches(raw: DataFrame) -> DataFrame:
     """Add the typed columns to every raw row; an invalid date or status is null there."""
     require_columns(raw, schemas.RAW_LAUNCHES.names, "The raw launch log")
-    return raw.withColumn(TIME, dates.parse_launch_date("datum")).withColumns(
-        {
-            "year": F.year(TIME),
-            "decade": dates.decade(F.year(TIME)),
-            "rocket_family": launch.rocket_family("detail"),
-            "payload_desc": launch.payload_desc("detail"),
-            "country": launch.country("location"),
-            "launch_site": launch.launch_site("location"),
-            "cost_musd": launch.cost_musd("rocket"),
-            LABEL: launch.mission_success("status_mission"),
-        }
+    essentials = {TIME: dates.parse_launch_date("datum"), LABEL: launch.mission_success("status_mission")}
+    return with_columns_once(raw, essentials).select(
+        *raw.columns,
+        TIME,
+        F.year(TIME).alias("year"),
+        dates.decade(F.year(TIME)).alias("decade"),
+        launch.rocket_family("detail").alias("rocket_family"),
+        launch.payload_desc("detail").alias("payload_desc"),
+        launch.country("location").alias("country"),
+        launch.launch_site("location").alias("launch_site"),
+        launch.cost_musd("rocket").alias("cost_musd"),
+        LABEL,
     )
 
 

@@ -10,55 +10,44 @@ from riskframe.functions.dates import decade
 from riskframe.operators import weather
 from riskframe.operators.categories import keep_if_frequent
 from riskframe.operators.history import track_records
-from riskframe.operators.lookup import with_capacity
+from riskframe.operators.lookup import Capacities, Facilities
 from riskframe.session import in_parallel
 from riskframe.sources.tables import stage
 
-# The launch columns that track records are made from.
+# The launch columns that track records are made from, and those that all features are made from.
 HISTORY_COLUMNS = (ID, TIME, LABEL, *CATEGORIES)
+SOURCE_COLUMNS = (*HISTORY_COLUMNS, "location")
 
 
 @dataclass(frozen=True)
-class PadWeather:
-    """The busiest recognised pads, and the days that the archive holds."""
+class WeatherSource:
+    """Known facilities and their daily weather."""
 
-    pads: DataFrame
+    facilities: Facilities
     days: DataFrame
 
-    def add_to(self, launches: DataFrame) -> DataFrame:
-        return weather.with_weather(weather.with_pad_facility(launches, self.pads), self.days)
 
-
-def prepare_weather(
-    launches: DataFrame, facilities: DataFrame, archive: DataFrame, top_n: int = weather.TOP_PADS
-) -> tuple[DataFrame, PadWeather]:
-    """Store the launches and the archive's days side by side, and pick the pads that get weather.
-
-    Only launches with an outcome count towards a pad.
-    """
-    launches, days = in_parallel(
-        launches.sparkSession,
-        [lambda: stage(launches, *HISTORY_COLUMNS, "location"), lambda: stage(weather.archive_days(archive))],
-    )
-    pads = weather.top_launch_pads(launches.where(F.col(LABEL).isNotNull()), facilities, top_n)
-    return launches, PadWeather(pads, days)
-
-
-def with_base_features(launches: DataFrame, patterns: DataFrame, strict: bool = False) -> DataFrame:
+def with_base_features(launches: DataFrame, capacities: Capacities, **history: bool) -> DataFrame:
     """Add track records, grouped categories and payload capacity, in one shuffle of the launches.
 
-    The rows also get their ``position`` in time and the ``row_count``, which ``splits`` builds on.
+    ``history`` takes the options of ``track_records``.
     """
     derived = {f"{key}_grouped": keep_if_frequent(key, f"{kind}_total_flights") for kind, key in HISTORY_KEYS.items()}
     derived |= {"year": F.year(TIME), "decade": decade(F.year(TIME))}
-    return with_capacity(track_records(launches, strict=strict).withColumns(derived), patterns)
+    return capacities.add_to(track_records(launches, **history).withColumns(derived))
 
 
-def with_features(
-    launches: DataFrame, patterns: DataFrame, facilities: DataFrame, archive: DataFrame | None, strict: bool = False
-) -> DataFrame:
-    """The base features and launch-day weather. Without an archive, no launch has weather."""
-    if archive is None:
-        return weather.without_weather(with_base_features(stage(launches, *HISTORY_COLUMNS), patterns, strict))
-    launches, pad_weather = prepare_weather(launches, facilities, archive)
-    return pad_weather.add_to(with_base_features(launches, patterns, strict))
+def with_features(launches: DataFrame, capacities: Capacities, source: WeatherSource | None, **history: bool) -> DataFrame:
+    """The base features, and launch-day weather at the busiest pads. Without a source no launch has any."""
+    launches = stage(launches, *SOURCE_COLUMNS)
+    if source is None:
+        return weather.without_weather(with_base_features(launches, capacities, **history))
+    flown = launches.where(F.col(LABEL).isNotNull())
+    features, pads = in_parallel(
+        launches.sparkSession,
+        [
+            lambda: with_base_features(launches, capacities, **history),
+            lambda: weather.top_launch_pads(flown, source.facilities).collect(),
+        ],
+    )
+    return weather.with_weather(weather.with_pad_facility(features, pads), source.days)

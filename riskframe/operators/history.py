@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskframe.config import ASSUMED_SUCCESS_RATE, HISTORY_KEYS, ID, LABEL, TIME
 from riskframe.functions.dates import elapsed
 from riskframe.operators import ordering
+from riskframe.sources.tables import stage
 
 ColdStart = Literal["overall", "prior"] | float | Column
 
@@ -22,13 +23,14 @@ def track_records(
     outcome: str = LABEL,
     strict: bool = False,
     cold_start: ColdStart = "overall",
+    numbered: bool = False,
 ) -> DataFrame:
     """Add what was known about each of a row's keys before the row happened.
 
     ``keys`` maps a prefix to a column. Each prefix gets ``_prior_flights``, ``_prior_success_rate``,
     ``_age_days`` since the key's first event, and the key's ``_total_flights`` over the whole log.
-    ``position`` counts all earlier events and ``row_count`` all events. Spark computes only the
-    columns that are used, and all keys share one shuffle.
+    Spark computes only the columns that are used, and all keys share one shuffle. If ``numbered``,
+    that shuffle also yields ``position``, the count of all earlier events, and their ``row_count``.
 
     Events are ordered by ``time``, then ``row_id``; if ``strict``, simultaneous events don't see each
     other. An event with a null outcome is given a record but is part of none.
@@ -36,21 +38,18 @@ def track_records(
     ``cold_start`` is the rate of a key without history. ``"overall"``, the mean of the whole log,
     draws on later outcomes. ``"prior"``, the mean of all earlier events, and a fixed rate do not.
     """
+    events = stage(events)
     counted = F.col(outcome).isNotNull()
-    flight = counted.cast("int")
-    tallies = {
-        "position": ordering.sum_before(flight),
-        "row_count": ordering.sum_overall(flight),
-        "_successes_before": ordering.sum_before(outcome),
-        "_successes": ordering.sum_overall(outcome),
-    }
-    first_rate = _cold_start_rate(cold_start)
+    flight, flown_at = counted.cast("int"), F.when(counted, F.col(time))
+    first_rate, tallies = _cold_start(events, outcome, flight, cold_start)
+    if numbered:
+        tallies |= {"position": ordering.sum_before(flight), "row_count": ordering.sum_overall(flight)}
     derived = {}
     for prefix, key in keys.items():
         flights, successes, debut = f"{prefix}_prior_flights", f"_{prefix}_successes", f"_{prefix}_debut"
         tallies[flights] = ordering.sum_before(flight, key)
         tallies[successes] = ordering.sum_before(outcome, key)
-        tallies[debut] = ordering.min_before(F.when(counted, F.col(time)), key)
+        tallies[debut] = ordering.min_before(flown_at, key)
         tallies[f"{prefix}_total_flights"] = ordering.sum_overall(flight, key)
         derived[f"{prefix}_prior_success_rate"] = F.coalesce(F.try_divide(successes, flights), first_rate)
         derived[f"{prefix}_age_days"] = elapsed("DAY", F.coalesce(debut, time), time)
@@ -62,14 +61,23 @@ def track_records(
     return tallied.withColumns(derived).drop(*(name for name in tallies if name.startswith("_")))
 
 
-def _cold_start_rate(cold_start: ColdStart) -> Column:
-    if not isinstance(cold_start, str):
-        return F.lit(cold_start)
-    if cold_start == "overall":
-        return F.try_divide("_successes", "row_count")
-    if cold_start == "prior":
-        return F.coalesce(F.try_divide("_successes_before", "position"), F.lit(ASSUMED_SUCCESS_RATE))
-    raise ValueError(f"cold_start must be 'overall', 'prior' or a rate, not {cold_start!r}")
+def _cold_start(
+    events: DataFrame, outcome: str, flight: Column, choice: ColdStart
+) -> tuple[Column, dict[str, ordering.Tally]]:
+    """The rate of a key without history, and the tallies that it needs."""
+    if not isinstance(choice, str):
+        return F.lit(choice), {}
+    if choice == "overall":
+        return overall_rate(events, outcome), {}
+    if choice == "prior":
+        earlier = {"_all_successes": ordering.sum_before(outcome), "_all_flights": ordering.sum_before(flight)}
+        return F.coalesce(F.try_divide(*earlier), F.lit(ASSUMED_SUCCESS_RATE)), earlier
+    raise ValueError(f"cold_start must be 'overall', 'prior' or a rate, not {choice!r}")
+
+
+def overall_rate(events: DataFrame, outcome: str = LABEL) -> Column:
+    """The mean outcome of all ``events``, as a scalar subquery."""
+    return events.agg(F.avg(outcome)).scalar()
 
 
 def leak_free_records(events: DataFrame, keys: Mapping[str, str] = HISTORY_KEYS, **columns: str) -> DataFrame:

@@ -1,10 +1,14 @@
 """Matching free text against a prioritised list of plain-text patterns, ignoring case."""
 
-from pyspark.sql import Column, DataFrame, Row
+import json
+import statistics
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from riskframe.config import ID
+from riskframe.functions.columns import with_columns_once
 from riskframe.operators.joins import lookup_join
 from riskframe.operators.quantiles import exact_medians
 from riskframe.sources.tables import stage
@@ -13,70 +17,77 @@ from riskframe.sources.tables import stage
 MAX_INLINE_PATTERNS = 200
 _PIECE_LENGTH = 8
 
-MATCH, MATCH_COUNT = "match", "patterns_matched"
-_FOLDED = "_folded"
-
-
-def first_match(frame: DataFrame, text: str, patterns: DataFrame, pattern: str, row_id: str = ID) -> DataFrame:
-    """Add ``match``, the row of ``patterns`` with the smallest ``priority`` that ``text`` contains.
-
-    It is null without one. ``patterns_matched`` counts all patterns that the text contains.
-    """
-    entry = F.struct("priority", *(name for name in patterns.columns if name != "priority"))
-    entries = patterns.select(entry.alias(MATCH), F.lower(pattern).alias("sought"))
-    folded = frame.withColumn(_FOLDED, F.lower(text))
-    head = entries.orderBy(MATCH).select(F.to_json(MATCH).alias("entry"), "sought").take(MAX_INLINE_PATTERNS + 1)
-    if len(head) <= MAX_INLINE_PATTERNS:
-        matched = folded.withColumns(_inline_matches(head, ArrayType(entries.schema[MATCH].dataType)))
-    else:
-        matched = lookup_join(folded, _joined_matches(folded, entries), [_FOLDED], row_id).fillna(0, [MATCH_COUNT])
-    return matched.drop(_FOLDED)
-
-
-def _inline_matches(entries: list[Row], list_type: ArrayType) -> dict[str, Column]:
-    hits = [F.col(_FOLDED).contains(entry.sought) for entry in entries]
-    place = F.when(F.lit(False), -1)
-    for number, hit in enumerate(hits):
-        place = place.when(hit, number)
-    constants = F.from_json(F.lit(f"[{','.join(entry.entry for entry in entries)}]"), list_type)
-    found = F.filter(F.array(*hits).cast("array<boolean>"), lambda hit: hit)
-    return {MATCH: F.get(constants, place), MATCH_COUNT: F.size(found)}
-
-
-def _joined_matches(folded: DataFrame, entries: DataFrame) -> DataFrame:
-    """Matches per distinct text. Candidates meet on a pattern's opening, then are checked in full."""
-    openings = stage(entries.withColumn("piece", F.substring("sought", 1, _PIECE_LENGTH)))
-    lengths = openings.agg(F.collect_set(F.length("piece"))).first()[0]
-    starts = F.sequence(F.lit(1), F.length(_FOLDED) + 1)
-
-    def pieces(length: int) -> Column:
-        return F.transform(starts, lambda start: F.substring(_FOLDED, start, length))
-
-    texts = folded.select(_FOLDED).distinct()
-    texts = texts.withColumn("piece", F.explode(F.array_distinct(F.concat(*map(pieces, lengths)))))
-    hits = texts.join(openings, "piece").where(F.col(_FOLDED).contains(F.col("sought")))
-    return hits.groupBy(_FOLDED).agg(F.min(MATCH).alias(MATCH), F.count("*").cast("int").alias(MATCH_COUNT))
-
-
-def fallback_capacity(patterns: DataFrame) -> Column:
-    """The capacity assumed for an unlisted vehicle: the truncated median of the listed ones."""
-    return patterns.agg(exact_medians(patterns, ["capacity_kg"])["capacity_kg"].cast("int")).scalar()
-
-
-def with_capacity(frame: DataFrame, patterns: DataFrame, row_id: str = ID) -> DataFrame:
-    """Add each ``rocket_family``'s payload capacity, whether it is known, and the pattern it came from."""
-    match = F.col(MATCH)
-    matched = first_match(frame, "rocket_family", patterns, "pattern", row_id)
-    return matched.withColumns(
-        {
-            "pattern": match["pattern"],
-            "payload_capacity_kg": F.coalesce(match["capacity_kg"], fallback_capacity(patterns)),
-            "payload_capacity_known": match.isNotNull(),
-        }
-    ).drop(MATCH)
-
-
-def with_facility(frame: DataFrame, facilities: DataFrame, row_id: str = ID) -> DataFrame:
-    """Add ``site_key``, ``lat`` and ``lon`` of the first facility that ``location`` names, else nulls."""
-    matched = first_match(frame, "location", facilities, "site_key", row_id)
-    return matched.select(*frame.columns, *(F.col(MATCH)[name].alias(name) for name in ("site_key", "lat", "lon")))
+
+class PatternList:
+    """A table of patterns, each with a ``priority``, that is measured once and then applied to any table."""
+
+    def __init__(self, patterns: DataFrame, pattern: str) -> None:
+        fields = [name for name in patterns.columns if name != "priority"]
+        self.entries = patterns.select(F.struct("priority", F.lower(pattern).alias("sought"), *fields).alias("_match"))
+        head = self.entries.orderBy("_match").select(F.to_json("_match")).take(MAX_INLINE_PATTERNS + 1)
+        self.inline = [json.loads(entry) for (entry,) in head] if len(head) <= MAX_INLINE_PATTERNS else None
+
+    def first_match(self, frame: DataFrame, text: str, row_id: str) -> DataFrame:
+        """Add ``_match``, the first entry that ``text`` contains or null, and ``patterns_matched``."""
+        folded = with_columns_once(frame, {"_folded": F.lower(text)})
+        if self.inline is None:
+            matched = lookup_join(folded, self._matches_by_join(folded), ["_folded"], row_id)
+            return matched.fillna(0, ["patterns_matched"]).drop("_folded")
+        hits = [f"contains(_folded, _list[{place}].sought)" for place in range(len(self.inline))]
+        first = " ".join(f"WHEN {hit} THEN {place}" for place, hit in enumerate(hits))
+        count = " + ".join(f"if({hit}, 1, 0)" for hit in hits) or "0"
+        constants = F.from_json(F.lit(json.dumps(self.inline)), ArrayType(self.entries.schema["_match"].dataType))
+        matched = folded.withColumn("_list", constants).selectExpr(
+            "*", f"get(_list, CASE WHEN false THEN 0 {first} END) AS _match", f"{count} AS patterns_matched"
+        )
+        return matched.drop("_folded", "_list")
+
+    def _matches_by_join(self, folded: DataFrame) -> DataFrame:
+        """Matches per distinct text. Candidates meet on a pattern's opening, then are checked in full."""
+        openings = stage(self.entries.withColumn("piece", F.substring("_match.sought", 1, _PIECE_LENGTH)))
+        lengths = openings.agg(F.collect_set(F.length("piece"))).first()[0]
+        starts = F.sequence(F.lit(1), F.length("_folded") + 1)
+
+        def pieces(length: int) -> Column:
+            return F.transform(starts, lambda start: F.substring("_folded", start, length))
+
+        texts = folded.select("_folded").distinct()
+        texts = texts.withColumn("piece", F.explode(F.array_distinct(F.concat(*map(pieces, lengths)))))
+        hits = texts.join(openings, "piece").where(F.contains("_folded", "_match.sought"))
+        return hits.groupBy("_folded").agg(
+            F.min("_match").alias("_match"), F.count("*").cast("int").alias("patterns_matched")
+        )
+
+
+class Capacities(PatternList):
+    """Payload capacity by rocket family. An unlisted family gets the truncated median of the list."""
+
+    def __init__(self, patterns: DataFrame) -> None:
+        super().__init__(patterns, "pattern")
+        if self.inline:
+            median = statistics.median(entry["capacity_kg"] for entry in self.inline)
+        else:
+            median = exact_medians(patterns, ["capacity_kg"])["capacity_kg"]
+        self.fallback_kg = None if median is None else int(median)
+
+    def add_to(self, frame: DataFrame, row_id: str = ID) -> DataFrame:
+        """Add the capacity of each row's ``rocket_family``, whether it is known, and where it came from."""
+        return self.first_match(frame, "rocket_family", row_id).select(
+            *frame.columns,
+            "patterns_matched",
+            "_match.pattern",
+            F.coalesce("_match.capacity_kg", F.lit(self.fallback_kg)).alias("payload_capacity_kg"),
+            F.col("_match").isNotNull().alias("payload_capacity_known"),
+        )
+
+
+class Facilities(PatternList):
+    """Known launch facilities, recognised by name in a location."""
+
+    def __init__(self, facilities: DataFrame) -> None:
+        super().__init__(facilities, "site_key")
+
+    def add_to(self, frame: DataFrame, row_id: str = ID) -> DataFrame:
+        """Add ``site_key``, ``lat`` and ``lon`` of the first facility that ``location`` names, else nulls."""
+        matched = self.first_match(frame, "location", row_id)
+        return matched.select(*frame.columns, "_match.site_key", "_match.lat", "_match.lon")

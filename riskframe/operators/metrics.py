@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.config import ID, LABEL, PROBABILITY
+from riskframe.functions.columns import whole_quotient
 from riskframe.functions.risk import FAILURE, SUCCESS, failure_probability
 from riskframe.operators import ordering
 from riskframe.operators.joins import lookup_join
@@ -87,6 +88,14 @@ def _rows() -> Column:
     return F.col("successes") + F.col("failures")
 
 
+def brier_score(scored: Scored) -> DataFrame:
+    """Per group, the mean squared error, and that of always predicting the group's observed rate."""
+    return scored.rows.groupBy(*scored.by).agg(
+        F.avg((F.col(scored.score) - F.col(scored.label)) ** 2).alias("brier_score"),
+        F.var_pop(scored.label).alias("base_rate_brier_score"),
+    )
+
+
 def accuracy_figures(scored: Scored) -> DataFrame:
     """Per group: ``rows``, observed and predicted success rate, Brier score, and ROC AUC.
 
@@ -217,7 +226,7 @@ def calibration_curve(scored: Scored, bins: int = BINS) -> DataFrame:
     """
     below = F.col("successes_below") + F.col("failures_below")
     last = F.col("successes_total") + F.col("failures_total") - 1
-    bin_no = F.when(below > 0, F.call_function("div", bins * below - 1, last)).otherwise(0).cast("int")
+    bin_no = F.when(below > 0, whole_quotient(bins * below - 1, last)).otherwise(0).cast("int")
     table = _score_table(scored.per_score(), scored.by)
     return table.groupBy(*scored.by, bin_no.alias("bin")).agg(
         F.sum(_rows()).alias("rows"),

@@ -7,6 +7,7 @@ with the rows and sorts ahead of them, so ordinary windows inside each range giv
 The rows are shuffled once and never joined, however many keys are tallied.
 """
 
+import functools
 import itertools
 import json
 import math
@@ -17,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from riskframe.functions.columns import as_column
 from riskframe.functions.dates import epoch_micros
-from riskframe.functions.text import as_column
 from riskframe.sources.tables import stage, stored_rows
 
 MIN_RANGE_ROWS = 10_000
@@ -37,17 +38,21 @@ class Tally:
     """A sum, minimum or maximum over the earlier rows of a row's group, or over the whole group."""
 
     combine: Callable[[Column | str], Column]
-    value: Column | str
+    value: Column | str | int
     by: tuple[str, ...] = ()
     whole: bool = False
 
+    @property
+    def column(self) -> Column:
+        return F.col(self.value) if isinstance(self.value, str) else F.lit(self.value)
+
 
 def sum_before(value: Column | str, *by: str) -> Tally:
     return Tally(F.sum, value, by)
 
 
 def count_before(*by: str) -> Tally:
-    return sum_before(F.lit(1), *by)
+    return Tally(F.sum, 1, by)
 
 
 def min_before(value: Column | str, *by: str) -> Tally:
@@ -63,7 +68,7 @@ def sum_overall(value: Column | str, *by: str) -> Tally:
 
 
 def count_overall(*by: str) -> Tally:
-    return sum_overall(F.lit(1), *by)
+    return Tally(F.sum, 1, by, whole=True)
 
 
 def accumulate(frame: DataFrame, order_by: Sequence[str], tallies: Mapping[str, Tally]) -> DataFrame:
@@ -103,7 +108,7 @@ def accumulate_strictly(frame: DataFrame, time: str, spread_by: str, tallies: Ma
         return window.orderBy(_INSTANT).rangeBetween(Window.unboundedPreceding, -1)
 
     just_before_range = {_INSTANT: F.min(_INSTANT) - 1}
-    return _tally_in_ranges(points, borders, tallies, earlier, earlier, just_before_range).drop(_INSTANT)
+    return _tally_in_ranges(points, borders, tallies, earlier, earlier, just_before_range)
 
 
 def with_position(frame: DataFrame, order_by: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -178,14 +183,15 @@ def _carries(
     per_range = rows.groupingSets([[_RANGE, *by] for by in groupings], _RANGE, *keys).agg(
         F.grouping_id().alias(_GROUPING),
         *(column.alias(name) for name, column in carry_columns.items()),
-        *(tally.combine(name).alias(name) for name, tally in tallies.items()),
+        *(tally.combine(tally.column).alias(name) for name, tally in tallies.items()),
     )
     all_ranges = Window.partitionBy(_GROUPING, *keys)
+    earlier, grouping = earlier_ranges(all_ranges), F.col(_GROUPING)
 
     def carried(name: str, tally: Tally) -> Column:
         grouping_id = sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in tally.by)
-        total = tally.combine(name).over(all_ranges if tally.whole else earlier_ranges(all_ranges))
-        return F.when(F.col(_GROUPING) == grouping_id, total).alias(name)
+        total = tally.combine(name).over(all_ranges if tally.whole else earlier)
+        return F.when(grouping == grouping_id, total).alias(name)
 
     return per_range.select(_RANGE, *keys, *carry_columns, *itertools.starmap(carried, tallies.items()))
 
@@ -198,18 +204,25 @@ def _tally_in_ranges(
     earlier_rows: Callable[[WindowSpec], WindowSpec],
     carry_columns: Mapping[str, Column],
 ) -> DataFrame:
-    values = {name: as_column(tally.value) for name, tally in tallies.items()}
-    rows = _with_range(points, borders).withColumns({**values, _IS_ROW: F.lit(True)})
+    ranged = _with_range(points, borders)
+    # A total over the whole group arrives complete in the carry row, so the rows add nothing to it.
+    values = {name: tally.column for name, tally in tallies.items() if not (tally.whole and borders)}
+    rows = ranged.withColumns({**values, _IS_ROW: F.lit(True)})
     if borders:
-        carries = _carries(rows, tallies, earlier_ranges, carry_columns)
-        only_carried = [name for name, tally in tallies.items() if tally.whole]
-        rows = rows.drop(*only_carried).unionByName(carries, allowMissingColumns=True)
+        rows = rows.unionByName(_carries(ranged, tallies, earlier_ranges, carry_columns), allowMissingColumns=True)
         rows = rows.repartitionById(len(borders) + 1, _RANGE)
+    else:
+        rows = rows.coalesce(1)
+
+    @functools.cache
+    def window(by: tuple[str, ...], whole: bool) -> WindowSpec:
+        group = Window.partitionBy(*by, _RANGE)
+        return group if whole else earlier_rows(group)
 
     def result(name: str, tally: Tally) -> Column:
-        group = Window.partitionBy(_RANGE, *tally.by)
-        total = tally.combine(name).over(group if tally.whole and not borders else earlier_rows(group))
-        return F.coalesce(total, F.lit(0)) if tally.combine is F.sum else total
+        total = tally.combine(name).over(window(tally.by, tally.whole and not borders))
+        return F.zeroifnull(total) if tally.combine is F.sum else total
 
-    tallied = rows.withColumns({name: result(name, tally) for name, tally in tallies.items()})
-    return tallied.where(F.col(_IS_ROW)).drop(_RANGE, _IS_ROW)
+    kept = [name for name in points.columns if name not in (_POINT, _INSTANT, *tallies)]
+    tallied = rows.select(*kept, _IS_ROW, *(result(name, tally).alias(name) for name, tally in tallies.items()))
+    return tallied.where(_IS_ROW).drop(_IS_ROW)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.config import LABEL, TIME
-from riskframe.operators.quantiles import as_number
+from riskframe.functions.columns import as_number
 
 SWEEP_THRESHOLDS = (10, 15, 20, 25)
 # 2**14 registers give a standard error of 0.8%.

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from riskframe.functions.columns import as_number
+
 # Spark's exact median keeps every distinct value in one buffer; it is given about this many at most.
 MAX_EXACT_VALUES = 50_000
 _GRID = 500
@@ -15,34 +17,31 @@ _GRID_STEPS_KEPT = 5
 Bracket = tuple[float, float]
 
 
-def as_number(column: str) -> Column:
-    """The column as a double: booleans are 0 and 1, and NaN is missing."""
-    return F.nanvl(F.col(column).cast("double"), F.lit(None))
-
-
-def exact_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
-    """Per column, an aggregate expression that gives its exact median over ``frame``.
+def exact_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """Each column's median; an even count averages the middle two, and no values give ``None``.
 
     Clamping values to a bracket around the median does not move the median, but leaves few distinct
     values. Each pass over ``frame`` narrows all brackets a hundredfold with a mergeable sketch.
     """
+    numbers = frame.select(*(as_number(column).alias(column) for column in columns))
+    shares = F.from_json(F.lit(str([step / _GRID for step in range(_GRID + 1)])), "array<double>")
     brackets = dict.fromkeys(columns, (-math.inf, math.inf))
     wide = list(columns)
     while wide:
-        sketches = frame.agg(*(_sketch(column, brackets[column]) for column in wide)).first()
+        sketches = numbers.agg(*(_sketch(column, brackets[column], shares) for column in wide)).first()
         brackets.update({column: _narrow(brackets[column], sketches[column]) for column in wide})
         wide = [column for column in wide if sketches[column].inside * _GRID_STEPS_KEPT / _GRID > MAX_EXACT_VALUES]
-    return {column: F.median(_clamp(as_number(column), *brackets[column])) for column in columns}
+    medians = (F.median(_clamp(F.col(column), *brackets[column])).alias(column) for column in columns)
+    return numbers.agg(*medians).first().asDict()
 
 
 def _clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def _sketch(column: str, bracket: Bracket) -> Column:
-    value = as_number(column)
+def _sketch(column: str, bracket: Bracket, shares: Column) -> Column:
+    value = F.col(column)
     inside = F.when((value > bracket[0]) & (value < bracket[1]), value)
-    shares = F.from_json(F.lit(str([step / _GRID for step in range(_GRID + 1)])), "array<double>")
     return F.struct(
         F.count(value).alias("values"),
         F.count_if(value <= bracket[0]).alias("below"),

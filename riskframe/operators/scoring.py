@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from riskframe.config import DEFAULT_THRESHOLD, INPUT_DEFAULTS, INPUT_TYPES, LABEL, MODEL_INPUTS, PROBABILITY
 from riskframe.functions import risk
+from riskframe.functions.columns import as_number
 from riskframe.operators.joins import lookup_join
-from riskframe.operators.quantiles import as_number
 from riskframe.sources.tables import stage
 
 RISK, BAND = "risk_score_0_100", "risk_band"

@@ -10,16 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.config import LABEL, SEED, TEST_SHARE, TIME_ORDER
+from riskframe.functions.columns import whole_quotient
 from riskframe.operators import ordering
 
 TRAIN, TEST = "train", "test"
 FOLDS = 5
 
 
-def _div(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))
-
-
 def with_split(numbered: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
     """Add ``split``: the latest ``test_share`` of the rows are ``test``, the others ``train``."""
     if not 0 <= test_share <= 1:
@@ -55,7 +52,7 @@ def with_stratified_fold(numbered: DataFrame, folds: int = FOLDS, label: str = L
     dealt_before = F.when(F.col("_class_start") == F.col("_start"), 0).otherwise(F.col("_rows") - size)
 
     def in_first_folds(cards: Column, count: int) -> Column:
-        return _div(cards, folds) * count + F.least(cards % folds, F.lit(count))
+        return whole_quotient(cards, folds) * count + F.least(cards % folds, F.lit(count))
 
     starts = (in_first_folds(dealt_before + size, n) - in_first_folds(dealt_before, n) for n in range(1, folds))
     fold = sum((F.col("_place") >= start).cast("int") for start in starts)
@@ -67,8 +64,8 @@ def with_expanding_fold(numbered: DataFrame, folds: int = FOLDS) -> DataFrame:
 
     The latest rows make ``folds`` equal test blocks; both columns are null for the rows before them.
     """
-    block = F.nullif(_div(F.col("row_count"), folds + 1), F.lit(0))
-    blocks_from_end = _div(F.col("row_count") - 1 - F.col("position"), block) + 1
+    block = F.nullif(whole_quotient(F.col("row_count"), folds + 1), F.lit(0))
+    blocks_from_end = whole_quotient(F.col("row_count") - 1 - F.col("position"), block) + 1
     tested = blocks_from_end <= folds
     return numbered.withColumns(
         {

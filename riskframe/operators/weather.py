@@ -1,13 +1,15 @@
 """Daily weather: one record per facility and day, the chunks that are needed, and the launch join."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskframe.config import ID, TIME, WEATHER_MEASURES
 from riskframe.functions.dates import calendar_day, decade, parse_iso_day
 from riskframe.functions.launch import facility_field
 from riskframe.operators.joins import lookup_join
-from riskframe.operators.lookup import with_facility
+from riskframe.operators.lookup import Facilities
 from riskframe.operators.merging import Keep, one_per_key
 from riskframe.operators.ordering import top_ranked
 from riskframe.sources import weather_files
@@ -44,25 +46,26 @@ def current_days(files: DataFrame, responses: DataFrame) -> DataFrame:
     return one_per_key(both, DAY_KEY, FETCH_ORDER, "last").select(*DAY_KEY, *WEATHER_MEASURES)
 
 
-def top_launch_pads(launches: DataFrame, facilities: DataFrame, top_n: int = TOP_PADS) -> DataFrame:
+def top_launch_pads(launches: DataFrame, facilities: Facilities, top_n: int = TOP_PADS) -> DataFrame:
     """The ``top_n`` busiest pads whose earliest launch names a known facility, with their ``rank``."""
     busiest = [F.desc("launch_count"), "launch_site"]
     pads = launches.groupBy("launch_site").agg(
         F.count("*").alias("launch_count"), F.min(F.struct(TIME, ID, "location"))["location"].alias("location")
     )
-    candidates = with_facility(pads.orderBy(*busiest).limit(_CANDIDATES_PER_PAD * top_n), facilities, "launch_site")
+    candidates = facilities.add_to(pads.orderBy(*busiest).limit(_CANDIDATES_PER_PAD * top_n), "launch_site")
     ranked = top_ranked(candidates.where(F.col("site_key").isNotNull()), busiest, top_n)
     return ranked.select("launch_site", "rank", "site_key", "lat", "lon", "launch_count")
 
 
-def with_pad_facility(launches: DataFrame, pads: DataFrame) -> DataFrame:
-    """Add the ``site_key`` of a launch's pad if that is one of the ``top_launch_pads``, else null."""
-    return launches.join(F.broadcast(pads.select("launch_site", "site_key")), "launch_site", "left")
+def with_pad_facility(launches: DataFrame, pads: Sequence[Row]) -> DataFrame:
+    """Add the ``site_key`` of a launch's pad if that is one of the rows of ``top_launch_pads``, else null."""
+    facility = F.create_map(*(F.lit(text) for pad in pads for text in (pad.launch_site, pad.site_key)))
+    return launches.withColumn("site_key", F.try_element_at(facility.cast("map<string, string>"), "launch_site"))
 
 
-def with_own_facility(launches: DataFrame, facilities: DataFrame) -> DataFrame:
+def with_own_facility(launches: DataFrame, facilities: Facilities) -> DataFrame:
     """Add the ``site_key`` that the launch's own location names: a known facility, or its second field."""
-    matched = with_facility(launches, facilities).drop("lat", "lon")
+    matched = facilities.add_to(launches).drop("lat", "lon")
     return matched.withColumn("site_key", F.coalesce("site_key", facility_field("location")))
 
 

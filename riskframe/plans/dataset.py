@@ -1,17 +1,21 @@
 """A folder of input tables, each named ``<table>.parquet``, and what most queries derive from it."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.config import TIME_ORDER
+from riskframe.jobs.features import FeatureSources, load_capacities
 from riskframe.jobs.scoring import read_scenarios
 from riskframe.ml.tree_model import TreeModel
 from riskframe.operators import attribution, cleaning, metrics, splits
-from riskframe.operators.features import HISTORY_COLUMNS, with_base_features, with_features
+from riskframe.operators.features import HISTORY_COLUMNS, with_base_features
+from riskframe.operators.lookup import Capacities, Facilities
+from riskframe.session import in_parallel
 from riskframe.sources import lookups, schemas, storage, weather_files
 from riskframe.sources.launch_files import read_raw_log
-from riskframe.sources.tables import read_table, write_table
+from riskframe.sources.tables import read_table, stage, write_table
 
 
 @dataclass(frozen=True)
@@ -37,11 +41,11 @@ class Dataset:
     def raw_log(self) -> DataFrame:
         return read_raw_log(self.spark, self.path("raw_launches"))
 
-    def capacity_patterns(self) -> DataFrame:
-        return lookups.capacity_patterns(self.spark, self.path("capacity_patterns"))
+    def capacities(self) -> Capacities:
+        return load_capacities(self.spark, self.path("capacity_patterns"))
 
-    def facilities(self) -> DataFrame:
-        return lookups.facilities(self.spark, self.path("facilities"))
+    def facilities(self) -> Facilities:
+        return Facilities(lookups.facilities(self.spark, self.path("facilities")))
 
     def labels(self) -> list[str]:
         return attribution.input_labels(lookups.feature_labels(self.spark, self.path("feature_labels")))
@@ -69,11 +73,12 @@ class Dataset:
         """The launches with their ``position`` in time and their ``split`` side."""
         return splits.time_split(self.launches(*TIME_ORDER, *columns))
 
-    def base_features(self) -> DataFrame:
-        return with_base_features(self.launches(*HISTORY_COLUMNS), self.capacity_patterns())
+    def base_features(self, **history: bool) -> DataFrame:
+        inputs = in_parallel(self.spark, [lambda: stage(self.launches(*HISTORY_COLUMNS)), self.capacities])
+        return with_base_features(*inputs, **history)
 
-    def features(self) -> DataFrame:
-        return with_features(self.launches(), self.capacity_patterns(), self.facilities(), self.archive())
+    def features(self, make_launches: Callable[[], DataFrame] | None = None, **history: bool) -> DataFrame:
+        return FeatureSources(**self.feature_sources()).features(self.spark, make_launches or self.launches, **history)
 
     def feature_table(self) -> str:
         """Store the feature table, for the jobs that read it, and return its path."""

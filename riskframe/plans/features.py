@@ -8,7 +8,7 @@ from riskframe.functions import launch
 from riskframe.functions.text import contains_ignoring_case
 from riskframe.jobs import features as jobs
 from riskframe.jobs.launches import clean_launches
-from riskframe.operators import categories, history, lookup
+from riskframe.operators import categories, history
 from riskframe.operators.features import HISTORY_COLUMNS
 from riskframe.plans.dataset import Dataset
 from riskframe.plans.launches import FAMILY_SEARCH
@@ -56,13 +56,13 @@ def capacity_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pattern gives each rocket family its payload capacity, and which families get the fallback."""
     data = Dataset(spark, data_dir)
     families = data.launches().groupBy("rocket_family").agg(F.count("*").alias("launches"))
-    return lookup.with_capacity(families, data.capacity_patterns(), "rocket_family")
+    return data.capacities().add_to(families, "rocket_family")
 
 
 def payload_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each launch's payload capacity and its class."""
     data = Dataset(spark, data_dir)
-    launches = lookup.with_capacity(data.launches(ID, "rocket_family"), data.capacity_patterns())
+    launches = data.capacities().add_to(data.launches(ID, "rocket_family"))
     name = launch.payload_class_name(launch.payload_class_no("payload_capacity_kg"))
     return launches.select(ID, "payload_capacity_kg", name.alias("payload_class"))
 
@@ -98,7 +98,7 @@ def family_history(spark: SparkSession, data_dir: str, search: str = FAMILY_SEAR
     """The track record, launch by launch, of the families that contain a search text."""
     launches = stage(Dataset(spark, data_dir).launches(ID, TIME, "rocket_family", LABEL))
     matching = launches.where(contains_ignoring_case("rocket_family", search))
-    records = history.track_records(matching, VEHICLE, cold_start=launches.agg(F.avg(LABEL)).scalar())
+    records = history.track_records(matching, VEHICLE, cold_start=history.overall_rate(launches))
     return records.select(*launches.columns, "vehicle_prior_flights", "vehicle_prior_success_rate")
 
 

@@ -1,7 +1,6 @@
 """Queries that take in, parse and check the launch log."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskframe.config import ID, LABEL, TIME, TIME_ORDER
 from riskframe.functions.dates import calendar_day

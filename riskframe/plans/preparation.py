@@ -59,7 +59,7 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_inputs(spark: SparkSession, data_dir: str, inputs: tuple[str, ...]) -> DataFrame:
-    return stage(splits.with_split(Dataset(spark, data_dir).features()), ID, "split", *inputs)
+    return stage(splits.with_split(Dataset(spark, data_dir).features(numbered=True)), ID, "split", *inputs)
 
 
 def training_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def training_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_training_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of those medians, in a single pass."""
-    training = splits.with_split(Dataset(spark, data_dir).features()).where(splits.is_training())
+    training = splits.with_split(Dataset(spark, data_dir).features(numbered=True)).where(splits.is_training())
     return profiling.approx_medians(training, NUMERIC_INPUTS)
 
 
@@ -81,7 +81,8 @@ def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators that each launch sets; a category that training never saw sets none."""
-    rows = stage(splits.with_split(Dataset(spark, data_dir).base_features()), ID, "split", *CATEGORICAL_INPUTS)
+    features = Dataset(spark, data_dir).base_features(numbered=True)
+    rows = stage(splits.with_split(features), ID, "split", *CATEGORICAL_INPUTS)
     return encoding.nonzero_slots(rows, encoding.indicator_slots(rows.where(splits.is_training())), {}).drop("value")
 
 

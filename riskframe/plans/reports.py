@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskframe.config import CATEGORIES, ID, LABEL, TIME
 from riskframe.jobs import reports as jobs
-from riskframe.operators import categories, history, lookup, profiling, reports
+from riskframe.operators import categories, history, profiling, reports
 from riskframe.plans.dataset import Dataset
 from riskframe.plans.features import VEHICLE
 from riskframe.sources import schemas
@@ -68,7 +68,7 @@ def rate_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_by_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Success rate of each payload class."""
     data = Dataset(spark, data_dir)
-    return reports.rate_by_payload(lookup.with_capacity(data.launches(), data.capacity_patterns()))
+    return reports.rate_by_payload(data.capacities().add_to(data.launches()))
 
 
 def rate_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,18 +76,19 @@ def rate_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rate_by_group(Dataset(spark, data_dir).launches(), "launch_site")
 
 
-def _vehicle_records(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return history.track_records(Dataset(spark, data_dir).launches(ID, TIME, LABEL, "rocket_family", *columns), VEHICLE)
+def _vehicle_records(spark: SparkSession, data_dir: str, numbered: bool = False) -> DataFrame:
+    launches = Dataset(spark, data_dir).launches(ID, TIME, LABEL, "rocket_family", "decade")
+    return history.track_records(launches, VEHICLE, numbered=numbered)
 
 
 def rate_by_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How reliability grows with a vehicle's years in service, beside what its record had suggested."""
-    return reports.rate_by_maturity(_vehicle_records(spark, data_dir, "decade"))
+    return reports.rate_by_maturity(_vehicle_records(spark, data_dir))
 
 
 def pick_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Launches for spot checks: the first, those of the youngest vehicles, and some by position."""
-    records = _vehicle_records(spark, data_dir)
+    records = _vehicle_records(spark, data_dir, numbered=True)
     return reports.spot_checks(stage(records, "position", ID, TIME, "rocket_family", "vehicle_age_days", "row_count"))
 
 

@@ -7,16 +7,15 @@ from riskframe.config import CATEGORICAL_INPUTS, HISTORY_KEYS, ID, LABEL, MODEL_
 from riskframe.functions import risk
 from riskframe.jobs import scoring as jobs
 from riskframe.operators import cleaning, scoring
-from riskframe.operators.features import with_features
 from riskframe.operators.scoring import BAND, RISK, SCENARIO_ID
 from riskframe.plans.dataset import Dataset
+from riskframe.session import in_parallel
 from riskframe.sources.tables import spread
 
 
 def _scored_launches(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
-    model = data.model()
-    return scoring.with_risk(data.features(), model)
+    return scoring.with_risk(*in_parallel(spark, [data.features, data.model]))
 
 
 def _scored_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +36,11 @@ def risk_band_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_upcoming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Launches that have no outcome yet, scored on the track records known before their date."""
     data = Dataset(spark, data_dir)
-    model = data.model()
-    launches = cleaning.parse_launches(data.raw_log()).where(cleaning.is_valid() | cleaning.is_pending())
-    features = with_features(launches, data.capacity_patterns(), data.facilities(), data.archive(), strict=True)
+
+    def flown_and_pending() -> DataFrame:
+        return cleaning.parse_launches(data.raw_log()).where(cleaning.is_valid() | cleaning.is_pending())
+
+    features, model = in_parallel(spark, [lambda: data.features(flown_and_pending, strict=True), data.model])
     records = (f"{kind}_prior_{figure}" for kind in HISTORY_KEYS for figure in ("flights", "success_rate"))
     return scoring.with_risk(features.where(F.col(LABEL).isNull()), model).select(
         ID, TIME, *CATEGORICAL_INPUTS, *records, "vehicle_age_days", "weather_available", PROBABILITY, RISK

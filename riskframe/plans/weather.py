@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from riskframe.config import ID, LABEL, TIME, WEATHER_MEASURES
 from riskframe.functions.dates import decade
 from riskframe.jobs import weather as jobs
-from riskframe.operators import lookup, reports, weather
-from riskframe.operators.features import prepare_weather
+from riskframe.operators import reports, weather
 from riskframe.plans.dataset import Dataset
-from riskframe.sources.tables import stage
 
 
 def scan_weather_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +46,7 @@ def upsert_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_facility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each launch's facility and coordinates, found in its location text."""
     data = Dataset(spark, data_dir)
-    return lookup.with_facility(data.launches(ID, "location"), data.facilities()).drop("location")
+    return data.facilities().add_to(data.launches(ID, "location")).drop("location")
 
 
 def top_launch_pads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +58,7 @@ def top_launch_pads(spark: SparkSession, data_dir: str) -> DataFrame:
 def facility_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last launch day of each facility that gets weather."""
     data = Dataset(spark, data_dir)
-    launches = stage(data.launches(ID, TIME, "launch_site", "location"))
+    launches = jobs.stage_pad_launches(spark, data.path("raw_launches"))
     return weather.facility_spans(launches, weather.top_launch_pads(launches, data.facilities()))
 
 
@@ -104,8 +102,8 @@ def enrich_weather_all_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _launches_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
-    launches, pad_weather = prepare_weather(data.launches(), data.facilities(), data.archive())
-    return pad_weather.add_to(launches)
+    launches, _ = jobs.launches_with_weather(spark, *map(data.path, ("raw_launches", "weather_files", "facilities")))
+    return launches
 
 
 def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,11 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # The jobs share many stages, so generated code is kept, and is not compiled again per class loader.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Loading ICU's case tables takes seconds in every executor.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -24,6 +29,12 @@ def get_session(master: str | None = None, settings: Mapping[str, Any] | None =
 
 def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], Any]], width: int = 6) -> list:
     """Results of ``steps`` in order; up to ``width`` of them submit Spark jobs at the same time."""
+
+    def run(step: Callable[[], Any]) -> Any:
+        # A new thread has no active session, and Spark would fall back to default settings there.
+        spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+        return step()
+
     with ThreadPoolExecutor(width) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(inheritable_thread_target(spark)(run), step) for step in steps]
         return [step.result() for step in running]

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.config import WEATHER_MEASURES
+from riskframe.functions.columns import as_column, finite, with_columns_once
 from riskframe.functions.dates import parse_iso_day
-from riskframe.functions.text import as_column, finite
 from riskframe.sources import schemas, storage, tables
 
 # The service's names for the three measures, in the order of WEATHER_MEASURES.
@@ -88,10 +88,10 @@ def daily_records(parsed: DataFrame) -> DataFrame:
     """One row per element of ``records``: ``record_no`` from 1, the ``date`` and the measures."""
     # An inner explode would make Spark push an emptiness test below the parser and parse twice.
     rows = parsed.select("*", F.posexplode_outer("records").alias("place", "day")).where(F.col("place").isNotNull())
-    return rows.select(
+    return with_columns_once(rows, {"date": parse_iso_day("day.date")}).select(
         *(name for name in parsed.columns if name != "records"),
         (F.col("place") + 1).alias("record_no"),
-        parse_iso_day("day.date").alias("date"),
+        "date",
         *(finite(F.col("day")[name]).alias(name) for name in WEATHER_MEASURES),
     )
 
