@@ -41,6 +41,8 @@ JOBS = (
     scoring.score_batch,
     scoring.score_scenarios,
     scoring.top_reasons,
+    scoring.explain_flagged,
+    scoring.describe_model,
     end_to_end.raw_log_to_risk,
     launch_streams.stream_clean_launches,
     launch_streams.stream_upsert_launches,

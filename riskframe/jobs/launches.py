@@ -12,9 +12,8 @@ from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.launch_files import parse_deliveries, read_deliveries, read_raw_log
 from riskframe.sources.tables import stage, write_table
 
-MERGED_LOG = schemas.columns(
-    schemas.RAW_LAUNCHES, landed_at="timestamp", file_id="bigint", record_no="int", action="string"
-)
+DELIVERED_RECORDS = schemas.columns(schemas.RAW_LAUNCHES, landed_at="timestamp", file_id="bigint", record_no="int")
+MERGED_LOG = schemas.columns(DELIVERED_RECORDS, action="string")
 
 
 def ingest_launch_files(spark: SparkSession, deliveries: str, output: str) -> DataFrame:
@@ -61,6 +60,11 @@ def write_quality_report(launches: DataFrame, dropped_rows: int, output: str) ->
     return summary
 
 
+def quarantined_records(spark: SparkSession, quarantine: str) -> KeyedTable:
+    """The table of delivered records that name no launch."""
+    return KeyedTable(spark, quarantine, DELIVERED_RECORDS, ["file_id", "record_no"], ["landed_at"])
+
+
 def upsert_launches(spark: SparkSession, raw_log: str, deliveries: str, output: str, quarantine: str) -> DataFrame:
     """Merge delivered launches into the stored log, which starts as a copy of ``raw_log``.
 
@@ -70,7 +74,7 @@ def upsert_launches(spark: SparkSession, raw_log: str, deliveries: str, output:
     log = read_raw_log(spark, raw_log)
     table = KeyedTable(spark, output, MERGED_LOG, [ID], merging.DELIVERY_ORDER)
     records = stage(parse_deliveries(read_deliveries(spark, deliveries)))
-    unidentified = KeyedTable(spark, quarantine, records.schema, ["file_id", "record_no"], ["landed_at"])
+    unidentified = quarantined_records(spark, quarantine)
 
     def merge() -> None:
         if not table.exists():

@@ -1,4 +1,4 @@
-"""Jobs that write the historical tables behind charts and dashboards, and judge forecasters."""
+"""Jobs that write the historical tables behind charts and dashboards, and choose forecasters' thresholds."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Jobs that train models on the earlier launches of a stored feature table and judge them on the rest."""
+"""Jobs that train models on the earlier launches of a stored feature table and test them on the rest."""
 
 import functools
 from collections.abc import Callable, Iterable
@@ -88,7 +88,7 @@ def train_forest(spark: SparkSession, features: str, output: str) -> DataFrame:
 def train_calibrated_forest(
     spark: SparkSession, features: str, output: str, fallback_features: str | None = None, calibration: str = "isotonic"
 ) -> DataFrame:
-    """Train, calibrate, judge and save the final forest, with its threshold, curves and test predictions."""
+    """Train, calibrate, evaluate and save the final forest, with its threshold, curves and test predictions."""
     return fit_final_model(read_split_features(spark, features, fallback_features), output, calibration).predictions
 
 

@@ -38,7 +38,7 @@ class LeafMasks:
         bins = np.empty((len(self.cuts), rows), dtype=np.int32)
         for place, (cuts, column) in enumerate(zip(self.cuts, columns)):
             if isinstance(cuts, np.ndarray):
-                found = np.searchsorted(cuts, column.to_numpy(zero_copy_only=False))
+                found = np.searchsorted(cuts, column.cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False))
             else:
                 found = pc.index_in(column, pa.array(cuts, column.type)).fill_null(len(cuts)).to_numpy()
             missing = column.is_null(nan_is_null=True).to_numpy(zero_copy_only=False)

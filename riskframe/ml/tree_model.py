@@ -104,8 +104,7 @@ class TreeModel(Transformer):
     def arguments(self, frame: DataFrame) -> list[Column]:
         """What a task needs of each row: a constant that gives the batch its length, then the inputs."""
         tables.require_columns(frame, MODEL_INPUTS, "The table to score")
-        kinds = ("string" if name in CATEGORICAL_INPUTS else "double" for name in self.inputs)
-        return [F.lit(True), *(F.col(name).cast(kind) for name, kind in zip(self.inputs, kinds))]
+        return [F.lit(True), *map(F.col, self.inputs)]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         masks = self.masks

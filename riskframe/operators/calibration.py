@@ -116,7 +116,7 @@ def _merged_map(scored: Scored, knots: DataFrame) -> DataFrame:
 
 
 def holdout_check(scored: Scored, time: str) -> DataFrame:
-    """Per group, fit an isotonic map on the earlier rows and judge raw and mapped scores on the rest."""
+    """Per group, fit an isotonic map on the earlier rows and compare raw and mapped scores on the rest."""
     rows = stage(splits.time_split(scored.rows, [time, scored.row_id], scored.by))
     knots = fit_isotonic(scored.with_rows(rows.where(splits.is_training())))
     held_out = apply_knots(scored.with_rows(rows.where(~splits.is_training() & (F.col("row_count") > 1))), knots)

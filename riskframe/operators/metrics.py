@@ -25,7 +25,7 @@ _SEARCH_STEPS = 10
 
 @dataclass(frozen=True)
 class Scored:
-    """Rows with a predicted ``score`` of success and a 0/1 ``label``, judged per group of ``by``."""
+    """Rows with a predicted ``score`` of success and a 0/1 ``label``, evaluated per group of ``by``."""
 
     rows: DataFrame
     by: Sequence[str] = ()
@@ -37,7 +37,7 @@ class Scored:
         return Scored(rows, [*self.by, *also_by], self.score, self.label, self.row_id)
 
     def side_by_side(self, scores: Mapping[str, str], kind: str) -> "Scored":
-        """Judge several score columns at once; the new group column ``kind`` holds their names."""
+        """Evaluate several score columns at once; the new group column ``kind`` holds their names."""
         kept = [*self.by, self.label, self.row_id]
         long = self.rows.unpivot(kept, [F.col(column).alias(name) for name, column in scores.items()], kind, "_score")
         return Scored(long, [*self.by, kind], "_score", self.label, self.row_id)
@@ -45,9 +45,11 @@ class Scored:
     def per_score(self, score: Column | None = None) -> DataFrame:
         """The ``successes`` and ``failures`` of each group at each distinct ``score``."""
         score = F.col(self.score) if score is None else score
-        return self.rows.groupBy(*self.by, score.alias("score")).agg(
-            F.count_if(F.col(self.label) == 1).alias("successes"), F.count_if(F.col(self.label) == 0).alias("failures")
-        )
+        return self.rows.groupBy(*self.by, score.alias("score")).agg(*self.class_counts())
+
+    def class_counts(self) -> list[Column]:
+        label = F.col(self.label)
+        return [F.count_if(label == 1).alias("successes"), F.count_if(label == 0).alias("failures")]
 
 
 def usable_forecasts(forecasts: DataFrame, *needed: str) -> Scored:
@@ -166,13 +168,13 @@ def pr_curve(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return points.select(*by, F.inline(F.when(point_no == 1, F.array(start, point)).otherwise(F.array(point))))
 
 
-def _best_point(*figures: str) -> Column:
-    return F.max_by(F.struct("threshold", *figures), F.struct("f1", -F.col("threshold")))
+def _merit() -> Column:
+    return F.struct("f1", -F.col("threshold"))
 
 
 def best_threshold(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group, the failure probability with the best F1 for failures; the lowest wins a tie."""
-    best = _best_point("precision", "recall", "f1", "lift")
+    best = F.max_by(F.struct("threshold", "precision", "recall", "f1", "lift"), _merit())
     return points.groupBy(*by).agg(best.alias("best")).select(*by, "best.*")
 
 
@@ -275,26 +277,32 @@ def approx_ranking_figures(scored: Scored) -> DataFrame:
     0.1% of the failures lie between two edges, which bounds the error of both figures however the
     scores are spread. The F1 of the returned threshold is exact.
     """
-    risk, count = failure_probability(scored.score), 2**_SEARCH_STEPS - 1
-    rows = _with_edges(scored, F.when(F.col(scored.label) == 0, risk), [edge / (count - 1) for edge in range(count)])
-    passed = F.col("edges_passed")
-    rows = rows.withColumn("edges_passed", F.lit(0))
+    count = 2**_SEARCH_STEPS - 1
+    # The negated score orders rows like the failure probability does, but without its rounding.
+    doubt, risk = -F.col(scored.score), failure_probability(scored.score)
+    rows = _with_edges(scored, F.when(F.col(scored.label) == 0, doubt), [edge / (count - 1) for edge in range(count)])
+    passed = F.col("passed")
+    rows = rows.withColumn("passed", F.lit(0))
     for step in (2**power for power in reversed(range(_SEARCH_STEPS))):
-        rows = rows.withColumn("edges_passed", passed + F.when(F.get("edges", passed + step - 1) < risk, step).otherwise(0))
-    rows = rows.withColumn("edge", F.when(F.get("edges", passed) == risk, risk))
-    cells = scored.with_rows(rows, "edges_passed").per_score(F.col("edge"))
+        rows = rows.withColumn("passed", passed + F.when(F.get("edges", passed + step - 1) < doubt, step).otherwise(0))
+    lower, upper = F.get("edges", passed - 1), F.get("edges", passed)
+    cell = F.struct(passed, upper == doubt, 1 + lower == risk, 1 + upper == risk).alias("cell")
+    cells = rows.groupBy(*scored.by, cell).agg(
+        *scored.class_counts(), F.min(doubt).alias("doubt"), F.min(risk).alias("score"), F.max(risk).alias("top")
+    )
 
     group = Window.partitionBy(*scored.by)
-    earlier = group.orderBy("edges_passed", "score").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rising = group.orderBy("doubt")
     for name in ("successes", "failures"):
         cells = cells.withColumns(
-            {f"{name}_below": F.sum(name).over(earlier) - F.col(name), f"{name}_total": F.sum(name).over(group)}
+            {f"{name}_below": F.sum(name).over(rising) - F.col(name), f"{name}_total": F.sum(name).over(group)}
         )
-    points = _failure_points(cells).withColumn("f1", F.when(F.col("threshold").isNotNull(), F.col("f1")))
+    is_cut = (F.col("failures_total") > 0) & (F.lag("top", default=-1.0).over(rising) < F.col("score"))
+    points = _failure_points(cells).withColumn("is_cut", is_cut)
     figures = points.groupBy(*scored.by).agg(
         F.sum(_rows()).alias("rows"),
         F.sum("failures").alias("failures"),
         F.sum(_pairs_won("failures", "successes")).alias("roc_auc"),
-        _best_point("f1").alias("best"),
+        F.max_by(F.struct("threshold", "f1"), F.when(F.col("is_cut"), _merit())).alias("best"),
     )
     return figures.select("*", "best.*").drop("best")

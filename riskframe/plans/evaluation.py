@@ -1,4 +1,4 @@
-"""Queries that judge and recalibrate outside forecasters."""
+"""Queries that evaluate and recalibrate outside forecasters."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

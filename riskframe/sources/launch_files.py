@@ -28,7 +28,7 @@ def read_csv_log(spark: SparkSession, path: str) -> DataFrame:
     Bad bytes become U+FFFD, index columns are dropped and the other names are normalised.
     """
     tables.require_table(spark, path)
-    scan = spark.read.options(**tables.CSV_DIALECT, enforceSchema=False).csv(str(path))
+    scan = spark.read.options(**tables.CSV_DIALECT).csv(str(path))
     scan = scan.toDF(*(name.replace(".", "_") for name in scan.columns))
     if scan.columns and is_index_column(scan.columns[0]) and ID not in scan.columns:
         scan = scan.withColumn(ID, scan[0])

@@ -1,5 +1,6 @@
 """Helpers shared by the tests: test tables, DuckDB, and comparing results."""
 
+import json
 import math
 import os
 from collections.abc import Iterable
@@ -42,7 +43,7 @@ def as_tuples(table: DataFrame | pa.Table) -> list[tuple]:
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     def order(row: tuple) -> tuple:
         exact = repr([value for value in row if not isinstance(value, float)])
-        return exact, [round(value, 6) for value in row if isinstance(value, float)]
+        return exact, [float(f"{value:.11e}") for value in row if isinstance(value, float)]
 
     return sorted(map(tuple, rows), key=order)
 
@@ -92,3 +93,23 @@ def pairwise_auc(scores: Iterable[float], outcomes: Iterable[int]) -> float | No
     scores, outcomes = np.asarray(scores), np.asarray(outcomes)
     gaps = scores[outcomes == 1][:, None] - scores[outcomes == 0]
     return float(np.mean(np.sign(gaps)) + 1) / 2 if gaps.size else None
+
+
+def raw_launch(launch_id: int, day: str, location: str = "Pad, Base, Land", status: str | None = "Success") -> dict:
+    """A raw log row for a day such as ``Jan 01, 2000``."""
+    return {"launch_id": launch_id, "datum": f"Mon {day}", "location": location, "status_mission": status}
+
+
+def weather_body(winds: dict[str, object]) -> str:
+    """A weather service response with the given wind per day, and no other measure."""
+    nothing = [None] * len(winds)
+    daily = {"time": list(winds), "windspeed_10m_max": list(winds.values())}
+    return json.dumps({"daily": daily | {"temperature_2m_max": nothing, "precipitation_sum": nothing}})
+
+
+def deliver(folder: Path, file_id: int, landed_at: int, *records: str) -> None:
+    """Land a CSV file of ``id,date,status`` records, ``landed_at`` seconds after 1970."""
+    folder.mkdir(exist_ok=True)
+    file = folder / f"launches_{file_id:04d}.csv"
+    file.write_text("\n".join([",Datum,Status Mission", *records]))
+    os.utime(file, (landed_at, landed_at))
