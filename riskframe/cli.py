@@ -6,14 +6,32 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import SparkSession
+
 from riskframe.jobs import end_to_end, features, launches, reports, scoring, training, weather
+from riskframe.plans.catalog import all_queries
 from riskframe.session import get_session
+from riskframe.sources.tables import write_table
 from riskframe.streaming import launches as launch_streams
 from riskframe.streaming import scores as score_streams
 from riskframe.streaming import weather as weather_streams
 from riskframe.streaming.runner import StreamRun
 
+
+def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
+    """Run a ready-made query on a folder of tables, and store its result or show the first rows."""
+    queries = all_queries()
+    if name not in queries:
+        raise SystemExit(f"There is no query {name!r}. The queries are: {', '.join(sorted(queries))}")
+    result = queries[name](spark, data_dir)
+    if output:
+        write_table(result, output)
+    else:
+        result.show(50, truncate=60)
+
+
 JOBS = (
+    query,
     launches.ingest_launch_files,
     launches.upsert_launches,
     launches.clean_launches,

@@ -9,6 +9,7 @@ TIME_ORDER = (TIME, ID)
 # Prefix of each track record, and the launch column it is kept for.
 HISTORY_KEYS = {"vehicle": "rocket_family", "site": "launch_site", "country": "country"}
 CATEGORIES = tuple(HISTORY_KEYS.values())
+TRACK_RECORD = tuple(f"{kind}_prior_{figure}" for kind in HISTORY_KEYS for figure in ("flights", "success_rate"))
 
 UNKNOWN = "unknown"
 OTHER = "other"

@@ -43,7 +43,7 @@ def raw_log_to_risk(
         launches.clean_launches(spark, raw_log, clean)
     clean_rows = read_table(spark, clean, schemas.LAUNCHES)
     if is_due(quality, clean):
-        launches.write_quality_report(clean_rows, read_report(spark, clean)["rows_dropped"], quality)
+        launches.write_quality_report(clean_rows, read_report(spark, clean)["rows_read"], quality)
     if is_due(feature_table, clean):
         sources = features.FeatureSources(weather_archive, capacity_patterns, facilities)
         features.write_features(sources.features(spark, lambda: clean_rows), feature_table)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskframe.config import ID
 from riskframe.jobs.reporting import as_records, report
-from riskframe.operators import cleaning, merging, profiling, reports
+from riskframe.operators import cleaning, merging, profiling
 from riskframe.session import in_parallel
 from riskframe.sources import schemas
 from riskframe.sources.keyed_table import KeyedTable
@@ -36,27 +36,22 @@ def quarantine_launches(spark: SparkSession, raw_log: str, output: str) -> DataF
 
 def quality_report(spark: SparkSession, raw_log: str, output: str) -> DataFrame:
     """Summarise the cleaned log in one row, and report missing values per column and rows per decade."""
-    counts = Observation()
-    launches = stage(cleaning.clean_launches(read_raw_log(spark, raw_log), counts))
-    return write_quality_report(launches, counts.get["rows_dropped"], output)
+    raw = read_raw_log(spark, raw_log)
+    return write_quality_report(cleaning.clean_launches(raw), raw.count(), output)
 
 
-def write_quality_report(launches: DataFrame, dropped_rows: int, output: str) -> DataFrame:
-    spark = launches.sparkSession
+def write_quality_report(launches: DataFrame, raw_rows: int, output: str) -> DataFrame:
+    spark, counts = launches.sparkSession, stage(profiling.quality_counts(launches))
     summary, missing, decades = in_parallel(
         spark,
         [
-            lambda: write_table(profiling.quality_report(launches, dropped_rows), output),
-            lambda: as_records(profiling.null_counts(launches)),
-            lambda: as_records(reports.rate_by_period(launches, "decade")),
+            lambda: write_table(profiling.quality_report(counts, raw_rows), output),
+            lambda: counts.select("missing.*").groupBy().sum().fillna(0).first(),
+            lambda: as_records(counts.groupBy("decade").agg(F.sum("rows").alias("rows"))),
         ],
     )
-    report(
-        spark,
-        output,
-        missing_values={line["column_name"]: line["null_count"] for line in missing},
-        rows_per_decade={line["decade"]: line["launches"] for line in decades},
-    )
+    per_decade = dict(sorted((line["decade"], line["rows"]) for line in decades))
+    report(spark, output, missing_values=dict(zip(launches.columns, missing)), rows_per_decade=per_decade)
     return summary
 
 

@@ -7,7 +7,7 @@ from riskframe.config import LABEL
 from riskframe.operators import cleaning, metrics, reports
 from riskframe.sources import schemas
 from riskframe.sources.launch_files import read_raw_log
-from riskframe.sources.tables import read_table, stage, write_table
+from riskframe.sources.tables import read_table, require_replaceable, stage, write_table
 
 
 def eda_report(spark: SparkSession, raw_log: str, output: str) -> DataFrame:
@@ -27,5 +27,6 @@ def choose_thresholds(spark: SparkSession, forecasts: str, output: str, metadata
     scored = metrics.usable_forecasts(read_table(spark, forecasts, schemas.FORECASTS))
     best = write_table(metrics.best_threshold(metrics.failure_points(scored), scored.by), output)
     chosen = best.select(*scored.by, F.col("threshold").alias("chosen_threshold_failure_prob"))
+    require_replaceable(spark, metadata)
     chosen.write.mode("overwrite").json(str(metadata))
     return best

@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 # Two vehicles that any usable model tells apart: earlier flights, their success rate, and age in days.
 _SANITY_VEHICLES = (("mature", 150, 0.98, 3600), ("unproven", 2, 0.5, 60))
-_SANITY_COLUMNS = "name string, vehicle_prior_flights bigint, vehicle_prior_success_rate double, vehicle_age_days bigint"
+_SANITY_COLUMNS = "name string, vehicle_prior_flights int, vehicle_prior_success_rate double, vehicle_age_days int"
 
 
 def read_scenarios(spark: SparkSession, path: str) -> DataFrame:
@@ -70,7 +70,8 @@ def explain_flagged(
     explainer = attribution.Explainer(forest, attribution.draw_background(rows))
     labels = attribution.input_labels(lookups.feature_labels(spark, feature_labels))
     ranked = attribution.ranked_inputs(explainer.explain(flagged), labels, len(MODEL_INPUTS), ID, LABEL, PROBABILITY)
-    return write_table(ranked.withColumns({"base_value": F.lit(explainer.base_value), "threshold": F.lit(threshold)}), output)
+    context = {"base_value": F.lit(explainer.base_value).cast("double"), "threshold": F.lit(threshold)}
+    return write_table(ranked.withColumns(context), output)
 
 
 def describe_model(spark: SparkSession, features: str, model: str, output: str) -> DataFrame:

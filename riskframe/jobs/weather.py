@@ -133,7 +133,8 @@ def weather_backfill(
 
     landed = weather_files.read_responses(spark, responses)
     fetched = stage(weather.first_usable_responses(chunks.where(~F.col("stored")), landed))
-    weather_files.store_chunks(fetched, archive_folder)
+    if stored_rows(fetched):
+        weather_files.store_chunks(fetched, archive_folder)
 
     taken = fetched.select(*weather.CHUNK_KEY, "response_id", F.size("records").alias("fetched_records"))
     status = F.when(F.col("stored"), "cached").when(F.col("response_id").isNotNull(), "fetched").otherwise("failed")

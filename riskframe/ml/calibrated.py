@@ -50,7 +50,8 @@ class CrossCalibrated(Estimator):
         knots = defaultdict(list)
         for fold, *point in sorted(collect_at_most(_FITS[self.method](scores), MAX_MODEL_ROWS, "The calibration")):
             knots[fold].append(tuple(point))
-        return _merge_forests(members, knots) if isinstance(members[0], TreeModel) else CalibratedAverage(members, knots)
+        combine = _merge_forests if isinstance(members[0], TreeModel) else CalibratedAverage
+        return combine(members, knots)
 
 
 class CalibratedAverage(Transformer):

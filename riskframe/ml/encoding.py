@@ -79,6 +79,7 @@ class InputEncoding(Transformer):
         super().__init__()
         self.categories = {name: list(values) for name, values in categories.items() if values}
         self.medians = dict(medians)
+        self._steps: Transformer | None = None
 
     @property
     def slots(self) -> list[tuple[str, str | None]]:
@@ -88,21 +89,24 @@ class InputEncoding(Transformer):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, MODEL_INPUTS, "The table to encode")
-        helpers, stages, parts = {}, [], []
-        for name, values in self.categories.items():
-            text, index, indicators = (f"_{name}_{step}" for step in ("text", "index", "indicators"))
-            # MLlib names each slot after its category and rejects an empty name, hence the prefix.
-            helpers[text] = F.concat(F.lit("="), name)
-            # An unseen value is kept as the last index, which the one-hot step drops.
-            stages.append(StringIndexerModel.from_labels([f"={value}" for value in values], text, index, "keep"))
-            stages.append(OneHotEncoder(inputCol=index, outputCol=indicators, dropLast=True))
-            parts.append(indicators)
-        for name, value in imputed(self.medians).items():
-            helpers[f"_{name}"] = value
-            parts.append(f"_{name}")
-        prepared = dataset.withColumns(helpers)
-        steps = Pipeline(stages=[*stages, VectorAssembler(inputCols=parts, outputCol=VECTOR)])
-        return steps.fit(prepared).transform(prepared).select(*dataset.columns, VECTOR)
+        # MLlib names each slot after its category and rejects an empty name, hence the prefix.
+        texts = {f"_{name}_text": F.concat(F.lit("="), name) for name in self.categories}
+        numbers = {f"_{name}": value for name, value in imputed(self.medians).items()}
+        prepared = dataset.withColumns(texts | numbers)
+        if self._steps is None:
+            self._steps = self._pipeline(list(texts), list(numbers)).fit(prepared)
+        return self._steps.transform(prepared).select(*dataset.columns, VECTOR)
+
+    def _pipeline(self, texts: list[str], numbers: list[str]) -> Pipeline:
+        """Stages that learn nothing from the data. An unseen value gets the last index, which is dropped."""
+        indexes, indicators = ([f"{text}_{step}" for text in texts] for step in ("index", "indicators"))
+        stages = [
+            StringIndexerModel.from_labels([f"={value}" for value in values], text, index, handleInvalid="keep")
+            for values, text, index in zip(self.categories.values(), texts, indexes)
+        ]
+        if texts:
+            stages.append(OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=True))
+        return Pipeline(stages=[*stages, VectorAssembler(inputCols=indicators + numbers, outputCol=VECTOR)])
 
 
 class InputEncoder(Estimator):

@@ -4,8 +4,8 @@ Each leaf is one bit. An input's value falls into a bin between the thresholds t
 and a table says which leaves that bin allows. The leaves that apply are the AND over all inputs.
 """
 
-import functools
 import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,8 +16,8 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with their closure, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Rows are evaluated in slices of about this many mask words, which stay in the processor's cache.
-_WORDS_PER_SLICE = 2**17
+# About this many scores are computed at a time, so that the arrays stay in the processor's cache.
+_SCORES_PER_SLICE = 2**13
 
 
 @dataclass(frozen=True)
@@ -45,55 +45,64 @@ class LeafMasks:
             bins[place] = np.where(missing, len(cuts) + 1, found)
         return bins
 
-    def per_distinct_row(self, bins: np.ndarray, evaluate) -> np.ndarray:
-        """Apply ``evaluate`` to the masks of each distinct column of ``bins``, and give every row its result."""
+    def scores(self, bins: np.ndarray) -> np.ndarray:
+        """Per row, the mean of the members' calibrated scores; NaN if no member has a leaf that applies."""
+        return self._per_distinct_row(bins, 1, lambda part: self._score(self._applying(part)))
+
+    def contributions(self, bins: np.ndarray, starts: np.ndarray, orders: list[list[int]]) -> np.ndarray:
+        """A rows-by-inputs table: the mean change in score as an input takes the row's own value.
+
+        Walk ``w`` begins with the bins ``starts[:, w]`` and swaps the inputs in the order ``orders[w]``.
+        """
+        first_scores = self.scores(starts)
+
+        def walk_all(part: np.ndarray) -> np.ndarray:
+            own = [allowed.take(row, axis=1) for allowed, row in zip(self.allowed, part)]
+            last_score = self._score(self._applying(part))[None]
+            steps = np.empty((len(self.leaves), len(own) - 1, part.shape[1]), dtype=self.leaves.dtype)
+            changes = np.zeros(part.shape)
+            for start, order, first_score in zip(starts.T, orders, first_scores):
+                swapped = unswapped = self.leaves
+                for step, place in enumerate(order[:-1]):
+                    steps[:, step] = swapped = swapped & own[place]
+                for step, place in reversed(list(enumerate(order[1:]))):
+                    unswapped = unswapped & self.allowed[place][:, start[place], None]
+                    steps[:, step] &= unswapped
+                changes[order] += np.diff(self._score(steps), axis=0, prepend=first_score, append=last_score)
+            return changes.T / len(orders)
+
+        return self._per_distinct_row(bins, len(bins), walk_all) if len(bins) else np.zeros(bins.T.shape)
+
+    def _per_distinct_row(self, bins: np.ndarray, scores_per_row: int, evaluate: Callable) -> np.ndarray:
+        """Evaluate each distinct column of ``bins`` once, and give every row its result."""
         code = np.zeros(bins.shape[1], dtype=np.int64)
         for cuts, row in zip(self.cuts, bins):
             if code.max(initial=0) >= 2**40:
                 code = np.unique(code, return_inverse=True)[1]
             code = code * (len(cuts) + 2) + row
         _, first, inverse = np.unique(code, return_index=True, return_inverse=True)
-        slices = np.array_split(first, 1 + len(first) * len(self.leaves) // _WORDS_PER_SLICE)
-        return np.concatenate([evaluate(self.masks(bins[:, rows])) for rows in slices])[inverse]
-
-    def masks(self, bins: np.ndarray) -> list[np.ndarray]:
-        """Words-by-rows masks: one per input, then one that allows every leaf."""
-        per_input = [allowed.take(row, axis=1) for allowed, row in zip(self.allowed, bins)]
-        return [*per_input, self.leaves.repeat(bins.shape[1], axis=1)]
-
-    def score(self, masks: list[np.ndarray]) -> np.ndarray:
-        """The mean of the members' calibrated scores; NaN if no member has a leaf that applies."""
-        applying = functools.reduce(np.bitwise_and, masks)
-        counts = np.bitwise_count(applying)
-        row_starts = np.arange(len(self.values))[:, None] * self.values.shape[1]
-        sums = np.zeros(applying.shape)
-        while applying.any():
-            higher = applying & (applying - 1)
-            sums += self.values.take(row_starts + np.bitwise_count((applying ^ higher) - 1))
-            applying = higher
-
-        total, voters = np.zeros((2, applying.shape[1]))
-        for words, knot_x, knot_y in self.members:
-            count = counts[words].sum(axis=0, dtype=np.int32)
-            votes = count > 0
-            total += votes * np.interp(sum(sums[words]) / np.maximum(count, 1), knot_x, knot_y)
-            voters += votes
-        return total / np.where(voters > 0, voters, np.nan)
+        slices = np.array_split(first, 1 + len(first) * scores_per_row // _SCORES_PER_SLICE)
+        return np.concatenate([evaluate(bins[:, rows]) for rows in slices])[inverse]
 
-    def contributions(self, masks: list[np.ndarray], walks: list[tuple[np.ndarray, list[int]]]) -> np.ndarray:
-        """A rows-by-inputs table: the mean change in score as an input takes the row's own value.
+    def _applying(self, bins: np.ndarray) -> np.ndarray:
+        """A words-by-rows mask of the leaves that apply."""
+        applying = self.leaves.repeat(bins.shape[1], axis=1)
+        for allowed, row in zip(self.allowed, bins):
+            applying &= allowed.take(row, axis=1)
+        return applying
 
-        Each walk starts from the bins of one background row and swaps the inputs in a given order.
-        """
-        own_score = self.score(masks)
-        changes = np.zeros((len(self.cuts), len(own_score)))
-        for start, order in walks:
-            unswapped = self.masks(start[:, None])
-            swapped, before = masks[-1], self.score(unswapped)
-            for place in order:
-                swapped, unswapped[place] = swapped & masks[place], self.leaves
-                last = place == order[-1]
-                after = own_score if last else self.score([*unswapped, swapped])
-                changes[place] += after - before
-                before = after
-        return changes.T / len(walks)
+    def _score(self, applying: np.ndarray) -> np.ndarray:
+        total, voters = np.zeros((2, *applying.shape[1:]))
+        for words, knot_x, knot_y in self.members:
+            left, counts = applying[words], np.bitwise_count(applying[words])
+            raw = np.zeros(total.shape)
+            # Each pass adds every word's lowest leaf. In a proper tree only one applies, so one pass does.
+            for _ in range(counts.max(initial=0)):
+                lowest = left & -left
+                for values, bit in zip(self.values[words], np.bitwise_count(lowest - 1)):
+                    raw += values.take(bit, mode="clip")
+                left = left ^ lowest
+            count = counts.sum(axis=0, dtype=np.uint32)
+            total += np.interp(raw / np.maximum(count, 1), knot_x, knot_y) * (count > 0)
+            voters += count > 0
+        return total / np.where(voters > 0, voters, np.nan)

@@ -112,7 +112,7 @@ class TreeModel(Transformer):
         @F.arrow_udf("double")
         def success_probability(*columns: pa.Array) -> pa.Array:
             bins = masks.bins(columns[1:], len(columns[0]))
-            return pa.array(masks.per_distinct_row(bins, masks.score), from_pandas=True)
+            return pa.array(masks.scores(bins), from_pandas=True)
 
         return dataset.withColumn(PROBABILITY, success_probability(*self.arguments(dataset)))
 

@@ -7,9 +7,10 @@ estimate exact up to pairwise interactions. All rows take the same seeded walks,
 and a row's contributions always sum to its score minus the background's mean score.
 """
 
+import functools
 import math
 import random
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -40,11 +41,16 @@ class Explainer:
 
     def __init__(self, model: Transformer, background: DataFrame, min_walks: int = MIN_WALKS, seed: int = SEED) -> None:
         self.model, self.min_walks, self.seed = model, min_walks, seed
-        self.background = model.transform(background.select(*MODEL_INPUTS).limit(MAX_BACKGROUND_ROWS + 1)).toArrow()
+        self.spark = background.sparkSession
+        self.background = background.select(*MODEL_INPUTS).limit(MAX_BACKGROUND_ROWS + 1).toArrow()
         if len(self.background) > MAX_BACKGROUND_ROWS:
             raise ValueError(f"A background may have at most {MAX_BACKGROUND_ROWS} rows")
-        scores = self.background[PROBABILITY].drop_null().to_pylist()
-        self.base_value = math.fsum(scores) / len(scores) if scores else None
+
+    @functools.cached_property
+    def base_value(self) -> float | None:
+        """The background's mean score."""
+        scored = self.model.transform(self.spark.createDataFrame(self.background).coalesce(1))
+        return scored.agg(F.avg(PROBABILITY)).first()[0]
 
     def explain(self, rows: DataFrame, row_id: str = ID) -> DataFrame:
         """Add ``contributions``: an array with one value per model input, in input order."""
@@ -66,15 +72,15 @@ class Explainer:
     def _walk_in_batches(self, rows: DataFrame) -> Column:
         """For a tree model a swap is one AND of leaf masks, so the walks are never written out as rows."""
         masks, inputs, width = self.model.masks, self.model.inputs, len(MODEL_INPUTS)
-        starts = masks.bins([self.background[name].combine_chunks() for name in inputs], len(self.background))
-        walks = [(starts[:, start], order) for start, order in self._walks(len(inputs))]
+        background = masks.bins([self.background[name].combine_chunks() for name in inputs], len(self.background))
+        starts, orders = zip(*self._walks(len(inputs)))
         places = [MODEL_INPUTS.index(name) for name in inputs]
 
         @F.arrow_udf("array<double>")
         def contributions(*columns: pa.Array) -> pa.Array:
             values = np.zeros((len(columns[0]), width))
             bins = masks.bins(columns[1:], len(values))
-            values[:, places] = masks.per_distinct_row(bins, lambda own: masks.contributions(own, walks))
+            values[:, places] = masks.contributions(bins, background[:, starts], orders)
             offsets = np.arange(len(values) + 1, dtype=np.int32) * width
             return pa.ListArray.from_arrays(offsets, pa.array(values.ravel(), from_pandas=True))
 
@@ -89,13 +95,15 @@ class Explainer:
         starts, orders = zip(*self._walks(width))
         swapped_at = pa.array([[order.index(place) + 1 for place in range(width)] for order in orders])
         table = self.background.select(MODEL_INPUTS).take(list(starts)).append_column("swapped_at", swapped_at)
-        walks = rows.sparkSession.createDataFrame(table).agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
+        walks = self.spark.createDataFrame(table).agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
 
         steps = rows.select(row_id, *MODEL_INPUTS, walks.alias("walks")).withColumn("walk", F.explode("walks"))
         steps = steps.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(width))))
         walk, step = F.col("walk"), F.col("step")
         turns = [walk["swapped_at"][place] for place in range(width)]
-        mixed = {name: F.when(turn <= step, F.col(name)).otherwise(walk[name]) for name, turn in zip(MODEL_INPUTS, turns)}
+        mixed = {
+            name: F.when(turn <= step, F.col(name)).otherwise(walk[name]) for name, turn in zip(MODEL_INPUTS, turns)
+        }
 
         def mean_score(at: Column) -> Column:
             return F.avg(F.when(step == at, F.col(PROBABILITY)))
@@ -157,14 +165,16 @@ def top_reasons(explained: DataFrame, labels: Sequence[str], k: int, *kept: str)
     return reasons.withColumn("plain_language", risk.reason_sentence("label", "value", "direction"))
 
 
-def _mean_per_input(explained: DataFrame, labels: Sequence[str], value: Column) -> DataFrame:
-    means = per_input(explained).groupBy("input_no").agg(F.count("*").alias("rows"), F.avg(value).alias("mean"))
-    return means.withColumns({"feature": _of_input(MODEL_INPUTS), "label": _of_input(labels)})
+def _mean_per_input(explained: DataFrame, labels: Sequence[str], measure: Callable[[Column], Column]) -> DataFrame:
+    means = F.array(*(F.avg(measure(F.get(CONTRIBUTIONS, number))) for number in range(len(MODEL_INPUTS))))
+    totals = explained.agg(F.count("*").alias("rows"), means.alias("means")).where(F.col("rows") > 0)
+    long = totals.select("rows", F.posexplode("means").alias("input_no", "mean"))
+    return long.withColumns({"feature": _of_input(MODEL_INPUTS), "label": _of_input(labels)})
 
 
 def global_importance(explained: DataFrame, labels: Sequence[str]) -> DataFrame:
     """All inputs, ranked by their mean absolute contribution."""
-    means = _mean_per_input(explained, labels, F.abs("shap_value"))
+    means = _mean_per_input(explained, labels, F.abs)
     return top_ranked(means, [F.desc("mean"), "input_no"], len(MODEL_INPUTS)).select(
         "feature", "label", F.col("rows").alias("launches"), F.col("mean").alias("mean_abs_shap"), "rank"
     )
@@ -172,7 +182,7 @@ def global_importance(explained: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 def failure_factors(explained_failures: DataFrame, labels: Sequence[str], k: int = 8) -> DataFrame:
     """The ``k`` inputs with the lowest mean signed contribution."""
-    means = _mean_per_input(explained_failures, labels, F.col("shap_value"))
+    means = _mean_per_input(explained_failures, labels, lambda signed: signed)
     return top_ranked(means, ["mean", "input_no"], k).select(
         "rank", "feature", "label", F.col("rows").alias("failures"), F.col("mean").alias("mean_shap_on_failures")
     )

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.risk import round_even
@@ -156,11 +156,8 @@ def fit_sigmoid(scored: Scored) -> DataFrame:
     points = stage(scored.per_score())
     fits = _flat_sigmoids(points, scored.by)
     for _ in range(_MAX_NEWTON_STEPS):
-        progress = Observation()
-        stepped = _newton_step(lookup_join(points, fits, scored.by, "score"), fits.columns)
-        moving = F.greatest(F.abs("slope_step"), F.abs("intercept_step")) > _LAST_STEP
-        fits = stage(stepped.observe(progress, F.count_if(moving).alias("moving")))
-        if not progress.get["moving"]:
+        fits = stage(_newton_step(lookup_join(points, fits, scored.by, "score"), fits.columns))
+        if fits.where(F.greatest(F.abs("slope_step"), F.abs("intercept_step")) > _LAST_STEP).isEmpty():
             return fits.select(*scored.by, "centre", "width", "slope", "intercept")
     raise ArithmeticError(f"The sigmoid fit did not converge in {_MAX_NEWTON_STEPS} steps")
 

@@ -37,7 +37,9 @@ def with_base_features(launches: DataFrame, capacities: Capacities, **history: b
     return capacities.add_to(track_records(launches, **history).withColumns(derived))
 
 
-def with_features(launches: DataFrame, capacities: Capacities, source: WeatherSource | None, **history: bool) -> DataFrame:
+def with_features(
+    launches: DataFrame, capacities: Capacities, source: WeatherSource | None, **history: bool
+) -> DataFrame:
     """The base features, and launch-day weather at the busiest pads. Without a source no launch has any."""
     launches = stage(launches, *SOURCE_COLUMNS)
     if source is None:

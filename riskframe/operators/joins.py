@@ -1,14 +1,16 @@
 """Joining a large table to a lookup table whose size is not known beforehand."""
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from riskframe.sources.tables import stage, stored_bytes, stored_rows
+from riskframe.sources.tables import stage
 
-MAX_BROADCAST_ROWS = 1_000_000
-MAX_BROADCAST_BYTES = 32 * 2**20
+# The most that a lookup may take up in memory, before compression, to be broadcast.
+MAX_BROADCAST_BYTES = 64 * 2**20
 # A key is split into parts of at most about this many rows.
 ROWS_PER_SALT = 1_000_000
 _MAX_SALTED_KEYS = 100_000
@@ -27,13 +29,29 @@ def lookup_join(
     ``found`` names an extra column that tells whether a row had a partner.
     """
     lookup = stage(lookup)
-    small = stored_rows(lookup) <= MAX_BROADCAST_ROWS and stored_bytes(lookup) <= MAX_BROADCAST_BYTES
-    if found:
-        lookup = lookup.withColumn(found, F.lit(True))
-    joined = facts.join(F.broadcast(lookup), list(on), how) if small else _salted_join(facts, lookup, on, spread_by, how)
+    marked = lookup.withColumn(found, F.lit(True)) if found else lookup
+    if _size_in_memory(lookup) <= MAX_BROADCAST_BYTES:
+        joined = facts.join(F.broadcast(marked), list(on), how)
+    else:
+        joined = _salted_join(facts, marked, on, spread_by, how)
     return joined.fillna(False, [found]) if found else joined
 
 
+@functools.lru_cache(maxsize=8)
+def _size_in_memory(table: DataFrame) -> int:
+    row = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in table.schema)
+    return table.selectExpr(f"sum({row})").first()[0] or 0
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for the room that a value takes in one of Spark's rows."""
+    if isinstance(kind, StructType):
+        return " + ".join(["8", *(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType):
+        return f"8 + zeroifnull(aggregate({value}, 0L, (size, item) -> size + {_bytes_of('item', kind.elementType)}))"
+    return f"16L + zeroifnull(octet_length({value}))" if isinstance(kind, StringType | BinaryType) else "8"
+
+
 def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str) -> DataFrame:
     facts = stage(facts)
     frequent = F.broadcast(stage(_frequent_keys(facts, on)))

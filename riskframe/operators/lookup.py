@@ -3,7 +3,7 @@
 import json
 import statistics
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -15,7 +15,6 @@ from riskframe.sources.tables import stage
 
 # Up to this many patterns become one expression; a longer list is matched by a join.
 MAX_INLINE_PATTERNS = 200
-_PIECE_LENGTH = 8
 
 
 class PatternList:
@@ -43,19 +42,18 @@ class PatternList:
         return matched.drop("_folded", "_list")
 
     def _matches_by_join(self, folded: DataFrame) -> DataFrame:
-        """Matches per distinct text. Candidates meet on a pattern's opening, then are checked in full."""
-        openings = stage(self.entries.withColumn("piece", F.substring("_match.sought", 1, _PIECE_LENGTH)))
-        lengths = openings.agg(F.collect_set(F.length("piece"))).first()[0]
-        starts = F.sequence(F.lit(1), F.length("_folded") + 1)
-
-        def pieces(length: int) -> Column:
-            return F.transform(starts, lambda start: F.substring("_folded", start, length))
-
-        texts = folded.select("_folded").distinct()
-        texts = texts.withColumn("piece", F.explode(F.array_distinct(F.concat(*map(pieces, lengths)))))
-        hits = texts.join(openings, "piece").where(F.contains("_folded", "_match.sought"))
+        """Matches per distinct text: each piece of it that is as long as some pattern is looked up."""
+        by_text = self.entries.groupBy("_match.sought")
+        entries = stage(by_text.agg(F.min("_match").alias("_match"), F.count("*").alias("n")))
+        lengths = entries.agg(F.collect_set(F.length("sought"))).scalar()
+        starts = F.sequence(F.lit(1), F.length("_folded") - F.col("length") + 1)
+        pieces = F.array_distinct(F.transform(starts, lambda start: F.substring("_folded", start, "length")))
+        texts = folded.select("_folded").distinct().withColumn("lengths", lengths)
+        sized = texts.withColumn("length", F.explode("lengths")).where(F.col("length") <= F.length("_folded"))
+        cut = sized.select("_folded", F.explode(pieces).alias("sought"))
+        hits = lookup_join(cut, entries, ["sought"], "_folded", "inner")
         return hits.groupBy("_folded").agg(
-            F.min("_match").alias("_match"), F.count("*").cast("int").alias("patterns_matched")
+            F.min("_match").alias("_match"), F.sum("n").cast("int").alias("patterns_matched")
         )
 
 

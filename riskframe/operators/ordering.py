@@ -128,6 +128,12 @@ def top_ranked(frame: DataFrame, order_by: Sequence[Column | str], k: int) -> Da
     return frame.orderBy(*order_by).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order_by)))
 
 
+def range_count(rows: int, cores: int) -> int:
+    """A power of two: enough ranges to keep the cores busy, and to keep each range near its target size."""
+    wanted = max(min(cores, rows / MIN_RANGE_ROWS), rows / TARGET_RANGE_ROWS, 1)
+    return min(2 ** math.ceil(math.log2(wanted)), MAX_RANGES)
+
+
 def _keys(tallies: Mapping[str, Tally]) -> list[str]:
     return list(dict.fromkeys(key for tally in tallies.values() for key in tally.by))
 
@@ -137,9 +143,7 @@ def _borders(points: DataFrame, rows: int) -> list[str]:
 
     They come from a sample of bounded size, and affect the balance of the ranges but no result.
     """
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    wanted = max(min(cores, rows / MIN_RANGE_ROWS), rows / TARGET_RANGE_ROWS, 1)
-    ranges = min(2 ** math.ceil(math.log2(wanted)), MAX_RANGES)
+    ranges = range_count(rows, points.sparkSession.sparkContext.defaultParallelism)
     if ranges == 1:
         return []
     size = max(ranges * _SAMPLE_PER_RANGE, _MIN_SAMPLE)

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.config import LABEL, TIME
+from riskframe.config import CATEGORIES, LABEL, TIME
 from riskframe.functions.columns import as_number
 
 SWEEP_THRESHOLDS = (10, 15, 20, 25)
@@ -27,19 +27,29 @@ def null_counts(frame: DataFrame) -> DataFrame:
     return frame.select(F.inline(F.array(*map(counts, frame.columns))))
 
 
-def quality_report(launches: DataFrame, dropped_rows: int) -> DataFrame:
-    """One row on the clean table: size, years, distinct categories, success rate and missing costs."""
-    cost_missing = F.try_divide(100 * F.count_if(F.col("cost_musd").isNull()), F.count("*"))
-    return launches.agg(
-        F.count("*").alias("total_rows"),
-        F.lit(dropped_rows).cast("bigint").alias("dropped_rows"),
+def quality_counts(launches: DataFrame) -> DataFrame:
+    """Per year, family, pad and country: the ``rows``, ``successes`` and each column's ``missing`` values.
+
+    One pass over the launches gives this table, and every figure of the quality report follows from it.
+    """
+    missing = F.struct(*((F.count("*") - F.count(name)).alias(name) for name in launches.columns))
+    return launches.groupBy("year", "decade", *CATEGORIES).agg(
+        F.count("*").alias("rows"), F.sum(LABEL).alias("successes"), missing.alias("missing")
+    )
+
+
+def quality_report(counts: DataFrame, raw_rows: int) -> DataFrame:
+    """One row from ``quality_counts``: size, years, distinct categories, success rate and missing costs."""
+    return counts.agg(
+        _total(F.col("rows")).alias("total_rows"),
+        (raw_rows - _total(F.col("rows"))).alias("dropped_rows"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
         F.count_distinct("rocket_family").alias("unique_rocket_families"),
         F.count_distinct("launch_site").alias("unique_launch_sites"),
         F.count_distinct("country").alias("unique_countries"),
-        F.bround(F.avg(LABEL), 4).alias("success_rate_overall"),
-        F.bround(cost_missing, 1).alias("cost_missing_pct"),
+        F.bround(F.sum("successes") / F.sum("rows"), 4).alias("success_rate_overall"),
+        F.bround(100 * F.sum("missing.cost_musd") / F.sum("rows"), 1).alias("cost_missing_pct"),
     )
 
 

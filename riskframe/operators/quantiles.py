@@ -3,8 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 from riskframe.functions.columns import as_number
 
@@ -16,6 +15,15 @@ _GRID_STEPS_KEPT = 5
 
 Bracket = tuple[float, float]
 
+_SKETCH = """struct(
+    count({value}) AS values,
+    count_if({value} <= {low}) AS below,
+    count_if({value} > {low} AND {value} < {high}) AS inside,
+    approx_percentile({value}, from_json('{shares}', 'array<double>'), {accuracy})
+        FILTER (WHERE {value} > {low} AND {value} < {high}) AS grid
+) AS {value}"""
+_CLAMPED_MEDIAN = "median(greatest({low}, least({high}, {value}))) FILTER (WHERE {value} IS NOT NULL) AS {value}"
+
 
 def exact_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """Each column's median; an even count averages the middle two, and no values give ``None``.
@@ -24,30 +32,19 @@ def exact_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float |
     values. Each pass over ``frame`` narrows all brackets a hundredfold with a mergeable sketch.
     """
     numbers = frame.select(*(as_number(column).alias(column) for column in columns))
-    shares = F.from_json(F.lit(str([step / _GRID for step in range(_GRID + 1)])), "array<double>")
     brackets = dict.fromkeys(columns, (-math.inf, math.inf))
     wide = list(columns)
     while wide:
-        sketches = numbers.agg(*(_sketch(column, brackets[column], shares) for column in wide)).first()
+        sketches = numbers.selectExpr(*(_sql(_SKETCH, column, brackets[column]) for column in wide)).first()
         brackets.update({column: _narrow(brackets[column], sketches[column]) for column in wide})
         wide = [column for column in wide if sketches[column].inside * _GRID_STEPS_KEPT / _GRID > MAX_EXACT_VALUES]
-    medians = (F.median(_clamp(F.col(column), *brackets[column])).alias(column) for column in columns)
-    return numbers.agg(*medians).first().asDict()
-
-
-def _clamp(value: Column, low: float, high: float) -> Column:
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    return numbers.selectExpr(*(_sql(_CLAMPED_MEDIAN, *item) for item in brackets.items())).first().asDict()
 
 
-def _sketch(column: str, bracket: Bracket, shares: Column) -> Column:
-    value = F.col(column)
-    inside = F.when((value > bracket[0]) & (value < bracket[1]), value)
-    return F.struct(
-        F.count(value).alias("values"),
-        F.count_if(value <= bracket[0]).alias("below"),
-        F.count(inside).alias("inside"),
-        F.approx_percentile(inside, shares, _SKETCH_ACCURACY).alias("grid"),
-    ).alias(column)
+def _sql(template: str, column: str, bracket: Bracket) -> str:
+    low, high = (f"double('{end!r}')" for end in bracket)
+    shares = [step / _GRID for step in range(_GRID + 1)]
+    return template.format(value=f"`{column}`", low=low, high=high, shares=shares, accuracy=_SKETCH_ACCURACY)
 
 
 def _narrow(bracket: Bracket, sketch: Row) -> Bracket:

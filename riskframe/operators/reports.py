@@ -3,7 +3,7 @@
 import functools
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.config import LABEL, MIN_CATEGORY_COUNT, OTHER, WEATHER_MEASURES
@@ -11,8 +11,6 @@ from riskframe.functions import launch
 from riskframe.operators.categories import keep_if_frequent
 from riskframe.operators.ordering import top_ranked, with_rank
 
-# Years have four digits, so there are never more periods than this.
-_ALL_PERIODS = 10_000
 _MIN_DECADE_LAUNCHES = 5
 
 
@@ -39,7 +37,8 @@ def volume_by_period(launches: DataFrame) -> DataFrame:
 def rate_by_period(launches: DataFrame, period: str, min_launches: int = 1) -> DataFrame:
     """Launches and success rate per year or decade, ranked from the earliest."""
     rates = launches.groupBy(period).agg(*_rate()).where(F.col("launches") >= min_launches)
-    return top_ranked(rates, [period], _ALL_PERIODS)
+    # Years have four digits, so this window ranks a few thousand rows at most.
+    return rates.withColumn("rank", F.row_number().over(Window.orderBy(period)))
 
 
 def busiest(launches: DataFrame, key: str, k: int, min_launches: int = 1) -> DataFrame:
@@ -107,7 +106,12 @@ def eda_report(raw: DataFrame, launches: DataFrame) -> DataFrame:
 
 def dashboard(features: DataFrame) -> DataFrame:
     """Success rates by decade, country, rocket family and payload class."""
-    slices = {"decade": rate_by_decade, "country": rate_by_country, "family": rate_by_family, "payload": rate_by_payload}
+    slices = {
+        "decade": rate_by_decade,
+        "country": rate_by_country,
+        "family": rate_by_family,
+        "payload": rate_by_payload,
+    }
     return _stack({name: rates(features) for name, rates in slices.items()}, "slice")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.config import CATEGORICAL_INPUTS, CATEGORIES, HISTORY_KEYS, ID, LABEL, MODEL_INPUTS, TIME
+from riskframe.config import CATEGORICAL_INPUTS, CATEGORIES, HISTORY_KEYS, ID, LABEL, MODEL_INPUTS, TIME, TRACK_RECORD
 from riskframe.functions import launch
 from riskframe.functions.text import contains_ignoring_case
 from riskframe.jobs import features as jobs
@@ -105,7 +105,7 @@ def family_history(spark: SparkSession, data_dir: str, search: str = FAMILY_SEAR
 def strict_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track records that use nothing from a launch's own moment or later."""
     records = history.leak_free_records(Dataset(spark, data_dir).launches(*HISTORY_COLUMNS))
-    return records.select(ID, *(f"{kind}_prior_{name}" for kind in HISTORY_KEYS for name in ("flights", "success_rate")))
+    return records.select(ID, *TRACK_RECORD)
 
 
 def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,10 +116,9 @@ def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_prior_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leak-free track record applied to another log: each user's events, where an error is a failure."""
     events = read_table(spark, Dataset(spark, data_dir).path("events"), schemas.EVENTS)
+    outcome = (F.col("event_type") != "error").cast("int").alias("outcome")
     # Events have no unique id, so a random number spreads simultaneous ones; it affects no result.
-    outcomes = events.dropna(subset=["user_id", "ts", "event_type"]).select(
-        "event_id", "user_id", "ts", (F.col("event_type") != "error").cast("int").alias("outcome"), F.rand().alias("lot")
-    )
+    outcomes = events.select("event_id", "user_id", "ts", outcome).dropna().withColumn("lot", F.rand())
     records = history.leak_free_records(outcomes, {"user": "user_id"}, time="ts", row_id="lot", outcome="outcome")
     return records.select(
         *outcomes.drop("lot").columns,

@@ -90,5 +90,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every launch's input vector, as one row per entry that is not 0."""
     rows = _split_inputs(spark, data_dir, MODEL_INPUTS)
     training = rows.where(splits.is_training())
-    learned = in_parallel(spark, [lambda: stage(encoding.indicator_slots(training)), lambda: encoding.learn_medians(training)])
-    return encoding.nonzero_slots(rows, *learned)
+    slots, medians = in_parallel(
+        spark, [lambda: stage(encoding.indicator_slots(training)), lambda: encoding.learn_medians(training)]
+    )
+    return encoding.nonzero_slots(rows, slots, medians)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.config import CATEGORICAL_INPUTS, HISTORY_KEYS, ID, LABEL, MODEL_INPUTS, PROBABILITY, TIME
+from riskframe.config import CATEGORICAL_INPUTS, ID, LABEL, MODEL_INPUTS, PROBABILITY, TIME, TRACK_RECORD
 from riskframe.functions import risk
 from riskframe.jobs import scoring as jobs
 from riskframe.operators import cleaning, scoring
@@ -41,9 +41,8 @@ def score_upcoming(spark: SparkSession, data_dir: str) -> DataFrame:
         return cleaning.parse_launches(data.raw_log()).where(cleaning.is_valid() | cleaning.is_pending())
 
     features, model = in_parallel(spark, [lambda: data.features(flown_and_pending, strict=True), data.model])
-    records = (f"{kind}_prior_{figure}" for kind in HISTORY_KEYS for figure in ("flights", "success_rate"))
     return scoring.with_risk(features.where(F.col(LABEL).isNull()), model).select(
-        ID, TIME, *CATEGORICAL_INPUTS, *records, "vehicle_age_days", "weather_available", PROBABILITY, RISK
+        ID, TIME, *CATEGORICAL_INPUTS, *TRACK_RECORD, "vehicle_age_days", "weather_available", PROBABILITY, RISK
     )
 
 

@@ -31,9 +31,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

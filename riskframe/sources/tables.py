@@ -5,13 +5,11 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
 from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -29,15 +27,12 @@ CSV_DIALECT = {
 _CSV_TABLE = {**CSV_DIALECT, "lineSep": "\n"}
 _CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+# Names that Spark does not give to a table's files: all but "part-*", "_*" and ".*".
+_FOREIGN_NAMES = "{[^p_.]*,p[^a]*,pa[^r]*,par[^t]*,part[^-]*}"
 
-@dataclass
-class _Stored:
-    path: str
-    rows: int | None = None
-
-
-# DataFrames known to be plain Parquet scans: reading them again is cheap and gives the same rows.
-_stored: WeakKeyDictionary[DataFrame, _Stored] = WeakKeyDictionary()
+# DataFrames known to be plain Parquet scans, which are cheap to read again and give the same rows
+# every time, each with its row count once that is known.
+_stored: WeakKeyDictionary[DataFrame, int | None] = WeakKeyDictionary()
 
 
 def is_csv(path: str) -> bool:
@@ -65,6 +60,16 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**_CSV_TABLE, nullValue=uuid.uuid4().hex).csv(path)
 
 
+def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    table = spark.read.schema(schema).parquet(path)
+    _stored[table] = None
+    return table
+
+
+def _as_pattern(text: str) -> str:
+    return re.sub(r"([\\{}\[\]*?,])", r"\\\1", str(text))
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType, required: Iterable[str] | None = None) -> DataFrame:
     """The columns of ``schema`` from the table at ``path``.
 
@@ -77,9 +82,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType, required: Ite
     if is_csv(path):
         in_file = [schema[name] if name in schema.names else StructField(name, StringType()) for name in found.columns]
         return _read_csv(spark, path, StructType(in_file)).to(schema)
-    table = spark.read.schema(schema).parquet(path)
-    _stored[table] = _Stored(path)
-    return table
+    return _read_parquet(spark, path, schema)
 
 
 def read_first_table(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
@@ -105,21 +108,25 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
     if storage.is_file(spark, path):
         # The file source takes folders and patterns only, so the file is named by a pattern.
         folder, name = posixpath.split(path)
-        path = storage.join(folder, "{" + re.sub(r"([\\{}\[\]*?,])", r"\\\1", name) + "}")
+        path = storage.join(folder, "{" + _as_pattern(name) + "}")
     return stream_reader(spark, files_per_batch).schema(schema).parquet(path)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but an earlier table, since writing there replaces all of it."""
+    if storage.is_file(spark, path) or storage.has_match(spark, storage.join(_as_pattern(path), _FOREIGN_NAMES)):
+        raise FileExistsError(f"{path} holds something other than a table; choose another output path")
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Store ``frame`` in place of any earlier table at ``path``, and return the stored table."""
     spark, path = frame.sparkSession, str(path)
+    require_replaceable(spark, path)
     if is_csv(path):
         frame.write.mode("overwrite").options(**_CSV_TABLE, timestampNTZFormat=_CSV_TIMESTAMP).csv(path)
         return _read_csv(spark, path, frame.schema)
-    written = Observation()
-    frame.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    table = spark.read.schema(frame.schema).parquet(path)
-    _stored[table] = _Stored(path, written.get["rows"])
-    return table
+    frame.write.mode("overwrite").parquet(path)
+    return _read_parquet(spark, path, frame.schema)
 
 
 def stage(frame: DataFrame, *needed: str) -> DataFrame:
@@ -135,15 +142,9 @@ def stage(frame: DataFrame, *needed: str) -> DataFrame:
 
 def stored_rows(table: DataFrame) -> int:
     """Row count of a table that ``stage`` returned."""
-    known = _stored[table]
-    if known.rows is None:
-        known.rows = table.count()
-    return known.rows
-
-
-def stored_bytes(table: DataFrame) -> int:
-    """Size on disk of a table that ``stage`` returned."""
-    return storage.size_in_bytes(table.sparkSession, _stored[table].path)
+    if _stored[table] is None:
+        _stored[table] = table.count()
+    return _stored[table]
 
 
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:

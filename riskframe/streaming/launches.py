@@ -50,7 +50,9 @@ def stream_track_records(spark: SparkSession, raw_log: str, output: str, run: St
     return run.keep_totals(records, key, output)
 
 
-def stream_upsert_launches(spark: SparkSession, raw_log: str, deliveries: str, output: str, run: StreamRun) -> DataFrame:
+def stream_upsert_launches(
+    spark: SparkSession, raw_log: str, deliveries: str, output: str, run: StreamRun
+) -> DataFrame:
     """Keep the clean table of ``raw_log`` current as files of new and corrected launches land.
 
     An invalid record deletes its launch. It stays in the stored table as a marker, so that an older

@@ -50,7 +50,8 @@ class StreamRun:
         return table.read().drop("batch")
 
     def _run(self, writer: DataStreamWriter) -> Counter:
-        pace = {"processingTime": f"{self.interval_seconds} seconds"} if self.interval_seconds else {"availableNow": True}
+        interval = self.interval_seconds
+        pace = {"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}
         query = writer.option("checkpointLocation", str(self.checkpoint)).trigger(**pace).start()
         totals, last_batch, stopped = Counter(), -1, False
         try:

@@ -1,5 +1,9 @@
 """Streams over submitted scenarios and labelled forecasts."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +30,14 @@ def stream_forecast_monitor(spark: SparkSession, forecasts: str, output: str, ru
     A copy may come any time after its original, so every forecast id stays in the stream's state.
     Use the RocksDB state store for a long history.
     """
-    usable = metrics.usable_forecasts(run.read(spark, forecasts, schemas.FORECASTS), "issued_at")
+
+    def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["forecast_id"], return_index=True)[1])
+
+    # A stream drops copies only after the shuffle, where a much repeated row would swamp one task.
+    arriving = run.read(spark, forecasts, schemas.FORECASTS).mapInArrow(without_local_copies, schemas.FORECASTS)
+    usable = metrics.usable_forecasts(arriving, "issued_at")
     score, outcome = F.col(usable.score), F.col(usable.label)
     failed, flagged = outcome == 0, is_flagged(score)
     months = usable.rows.groupBy("model_name", F.trunc("issued_at", "month").alias("month")).agg(

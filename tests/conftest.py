@@ -5,16 +5,20 @@ from riskframe.plans.dataset import Dataset
 from riskframe.session import get_session
 from tests.support import data_folder
 
+# The tables are tiny, so the JVM's optimising compiler would cost more time than it saves.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=1g -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
     session = get_session(
         "local[8]",
         {
-            "spark.sql.shuffle.partitions": 8,
+            # On tiny tables every further task and file only costs time.
+            "spark.default.parallelism": 2,
+            "spark.sql.shuffle.partitions": 2,
             "spark.driver.memory": "6g",
-            # The tables are tiny, so the optimising compiler would cost more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.ui.showConsoleProgress": False,
             # A zone with daylight saving shows up any dependence on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -48,4 +52,4 @@ def small_features(spark, small_data) -> str:
 @pytest.fixture
 def many_ranges(monkeypatch):
     """Cut even a tiny table into several ranges, as a large one would be."""
-    monkeypatch.setattr(ordering, "MIN_RANGE_ROWS", 1)
+    monkeypatch.setattr(ordering, "range_count", lambda rows, cores: 8 if rows else 1)

@@ -79,7 +79,8 @@ def test_location_fields(spark):
 
 def test_costs(spark):
     invalid = ["nan", "inf", "Infinity", "1e999", "5d", "5f", "0x10", "$62", "12-15", ".", "", None]
-    check(spark, launch.cost_musd, {"1,160.0": 1160.0, "\xa048 ": 48.0, "-.5": -0.5, "1e3": 1e3} | dict.fromkeys(invalid))
+    valid = {"1,160.0": 1160.0, "\xa048 ": 48.0, "-.5": -0.5, "1e3": 1e3}
+    check(spark, launch.cost_musd, valid | dict.fromkeys(invalid))
 
 
 def test_labels(spark):

@@ -39,7 +39,7 @@ def test_simultaneous_first_and_pending_flights(spark, options, expected):
 
 def test_changing_an_outcome_changes_nothing_up_to_that_moment(spark, many_ranges):
     draw, moment = random.Random(3), datetime(2000, 1, 10)
-    rows = [(n, datetime(2000, 1, draw.randint(1, 20)), draw.choice("abcdefgh"), draw.randint(0, 1)) for n in range(100)]
+    rows = [(n, datetime(2000, 1, draw.randint(1, 20)), draw.choice("abcdef"), draw.randint(0, 1)) for n in range(100)]
     flipped = [(*row[:3], 1 - row[3]) if row[1] >= moment else row for row in rows]
     before, after = (set(as_tuples(records(spark, log, strict=True, cold_start="prior"))) for log in (rows, flipped))
     changed = {row[0] for row in before - after}

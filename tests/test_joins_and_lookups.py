@@ -8,7 +8,7 @@ from tests.support import assert_rows, frame
 
 @pytest.fixture
 def no_broadcast(monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
 
 
@@ -31,6 +31,7 @@ def test_a_large_lookup_loses_and_doubles_nothing(spark, no_broadcast, how):
 
 def test_a_hot_key_is_joined_in_many_tasks(spark, no_broadcast):
     session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 8)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     joined, _ = hot_join(session, "left")
     assert joined.withColumn("task", F.spark_partition_id()).where("key = 'hot'").select("task").distinct().count() > 4

@@ -37,7 +37,8 @@ def test_the_feature_job_reports_what_it_wrote(spark, small_data, tmp_path):
     table = features.build_features(
         spark, data.path("raw_launches"), tmp_path / "clean", tmp_path / "features", **data.feature_sources()
     )
-    rows, cleaning, report = table.toArrow().to_pandas(), *(read_report(spark, tmp_path / n) for n in ("clean", "features"))
+    rows = table.toArrow().to_pandas()
+    cleaning, report = (read_report(spark, tmp_path / name) for name in ("clean", "features"))
     assert cleaning["rows_read"] == data.raw_log().count() == cleaning["rows_dropped"] + len(rows)
     assert report["groups"] == rows[list(CATEGORICAL_INPUTS)].nunique().to_dict()
     assert report["missing_values"] == rows.isna().sum().to_dict()
@@ -52,8 +53,17 @@ def test_the_command_line_builds_features_from_an_export(spark, tmp_path, monkey
     )
     paths = {"--raw-log": "log.csv", "--clean-table": "clean.csv", "--output": "features"}
     cli.main(["build-features", *(f"{option}={tmp_path / name}" for option, name in paths.items())])
-    stored = spark.read.parquet(str(tmp_path / "features"))
-    assert_rows(stored.select("launch_id", "payload_capacity_kg", "weather_available", "temp_max_c"), [(0, 300, False, None)])
+    (row,) = spark.read.parquet(str(tmp_path / "features")).collect()
+    assert (row.launch_id, row.payload_capacity_kg, row.weather_available, row.temp_max_c) == (0, 300, False, None)
+
+
+def test_the_quality_job_reports_gaps_and_decades(spark, tmp_path):
+    rows = [raw_launch(1, "Jan 01, 1959"), raw_launch(2, "Jan 01, 1960", None), raw_launch(3, "soon")]
+    raw_log = write_parquet(tmp_path / "raw", rows, schemas.RAW_LAUNCHES)
+    assert_rows(launches.quality_report(spark, raw_log, tmp_path / "out"), [(2, 1, 1959, 1960, 1, 2, 2, 1.0, 100.0)])
+    report = read_report(spark, tmp_path / "out")
+    assert report["rows_per_decade"] == {"1950": 1, "1960": 1}
+    assert [report["missing_values"][name] for name in ("country", "location", "cost_musd")] == [0, 1, 2]
 
 
 def test_stream_options_come_from_the_command_line():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskframe.config import INPUT_DEFAULTS, INPUT_TYPES, LABEL, PROBABILITY
 from riskframe.ml import encoding
 from riskframe.ml.calibrated import CrossCalibrated
-from riskframe.ml.learners import Boosted, Forest, Logistic, export_forest
+from riskframe.ml.learners import Boosted, Forest, Logistic, import_forest
 from riskframe.sources import schemas
 from riskframe.sources.tables import stage
 from tests.support import as_tuples, assert_rows, frame, pairwise_auc
@@ -30,8 +30,9 @@ def planted_rows(count: int, families: list[str | None]) -> list[dict]:
             "vehicle_age_days": draw.randrange(20000),
             "decade": draw.randrange(1950, 2030, 10),
             "wind_speed_max_kmh": wind,
+            LABEL: int(draw.random() < chance),
         }
-        rows.append(INPUT_DEFAULTS | varied | {"launch_id": number, "position": number, LABEL: int(draw.random() < chance)})
+        rows.append(INPUT_DEFAULTS | varied | {"launch_id": number, "position": number})
     return rows
 
 
@@ -59,19 +60,22 @@ def test_vectors_equal_the_slot_table(training, unseen):
 
 
 def test_a_narrow_encoding_keeps_the_most_frequent_values(training):
-    assert encoding.InputEncoder(2).fit(training).categories == {"launch_site_grouped": ["other"], "country_grouped": ["other"]}
+    narrow = encoding.InputEncoder(2).fit(training)
+    assert narrow.categories == {"launch_site_grouped": ["other"], "country_grouped": ["other"]}
 
 
-def test_an_exported_forest_scores_like_the_original(spark, training, unseen):
+def test_an_imported_forest_scores_like_the_original(spark, training, unseen, tmp_path):
     learned = encoding.InputEncoder(100).fit(training)
     forest = RandomForestRegressor(labelCol=LABEL, numTrees=8, maxDepth=8, seed=1).fit(learned.transform(training))
-    both = export_forest(spark, forest, learned).transform(forest.transform(learned.transform(unseen)))
+    forest.save(str(tmp_path / "forest"))
+    both = import_forest(spark, tmp_path / "forest", learned).transform(forest.transform(learned.transform(unseen)))
     assert both.agg(F.max(F.abs(F.col("prediction") - F.col(PROBABILITY)))).first()[0] < 1e-12
 
 
 def test_logistic_regression_reaches_the_penalised_optimum(training):
     model = Logistic().fit(training)
-    rows = as_tuples(model.encoding.transform(model.transform(training)).select(vector_to_array("features"), LABEL, PROBABILITY))
+    encoded = model.encoding.transform(model.transform(training))
+    rows = as_tuples(encoded.select(vector_to_array("features"), LABEL, PROBABILITY))
     vectors, outcomes, fitted = map(np.array, zip(*rows))
     design = np.column_stack([vectors, np.ones(len(vectors))])
     weights = 0.5 / np.where(outcomes, outcomes.mean(), 1 - outcomes.mean())

@@ -41,7 +41,8 @@ def tallied_by_hand(rows: list[tuple], order) -> list[tuple]:
         of_ab = [other[4] for other in earlier if other[2:4] == row[2:4] and other[4] is not None]
         of_b = [other[3] or 0 for other in earlier if other[3] == row[3]]
         size = sum(other[2] == row[2] for other in rows)
-        result.append((*row, sum(of_a), min(of_a, default=None), size, max(of_ab, default=None), sum(of_b), len(earlier)))
+        least, greatest = min(of_a, default=None), max(of_ab, default=None)
+        result.append((*row, sum(of_a), least, size, greatest, sum(of_b), len(earlier)))
     return result
 
 

@@ -1,25 +1,20 @@
 """Every query that has a restatement in SQL returns what that SQL returns."""
 
 import functools
-import inspect
 from concurrent.futures import Future
 
 import pytest
 
 from riskframe.operators import ordering
-from riskframe.plans import evaluation, explanations, features, launches, preparation, reports, scoring, streams, weather
+from riskframe.plans import features, streams
+from riskframe.plans.catalog import all_queries
 from riskframe.plans.sql import has_sql, load_sql
 from riskframe.session import in_parallel
 from riskframe.sources import schemas
 from tests.support import assert_matches_sql, assert_rows, as_tuples, run_sql
 
 SAME_RESULT = {"sink_table": "build_features", "stream_clean_launches": "clean_launches"}
-QUERIES = {
-    name: query
-    for module in (evaluation, explanations, features, launches, preparation, reports, scoring, streams, weather)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and has_sql(SAME_RESULT.get(name, name))
-}
+QUERIES = {name: query for name, query in all_queries().items() if has_sql(SAME_RESULT.get(name, name))}
 
 
 @pytest.fixture(scope="module")

@@ -1,6 +1,7 @@
 import functools
 import itertools
 import math
+import operator
 import random
 import statistics
 
@@ -28,8 +29,10 @@ def holds(test: Condition, row: dict) -> bool:
     if value is None or value != value:
         return bool(test.if_null)
     if test.feature in CATEGORICAL_INPUTS:
-        return test.category is not None and {"=": value == test.category, "!=": value != test.category}.get(test.op, False)
-    return test.threshold is not None and {"<=": value <= test.threshold, ">": value > test.threshold}.get(test.op, False)
+        operand, comparisons = test.category, {"=": operator.eq, "!=": operator.ne}
+    else:
+        operand, comparisons = test.threshold, {"<=": operator.le, ">": operator.gt}
+    return operand is not None and test.op in comparisons and comparisons[test.op](value, operand)
 
 
 def score_by_hand(model: TreeModel, row: dict) -> float | None:
@@ -73,7 +76,8 @@ def odd_model() -> TreeModel:
         for member, size in {0: 220, 3: 4, 5: 6, 6: 5}.items()
         for _ in range(size)
     ]
-    return TreeModel(leaves, {0: [(0.6, 0.9), (0.4, 0.1), (0.5, 0.1)], 3: UNCALIBRATED, 5: [(0.5, 0.3)], 9: UNCALIBRATED})
+    knots = {0: [(0.6, 0.9), (0.4, 0.1), (0.5, 0.1)], 3: UNCALIBRATED, 5: [(0.5, 0.3)], 9: UNCALIBRATED}
+    return TreeModel(leaves, knots)
 
 
 @pytest.mark.parametrize(
@@ -151,7 +155,8 @@ def exact_shapley(model: TreeModel, row: dict, background: list[dict]) -> np.nda
     values = np.zeros(len(MODEL_INPUTS))
     for bit, name in enumerate(model.inputs):
         without = subsets[subsets >> bit & 1 == 0]
-        values[MODEL_INPUTS.index(name)] = weights[np.bitwise_count(without)] @ (worth[without | 1 << bit] - worth[without])
+        gains = worth[without | 1 << bit] - worth[without]
+        values[MODEL_INPUTS.index(name)] = weights[np.bitwise_count(without)] @ gains
     return values / len(background)
 
 
@@ -161,7 +166,8 @@ def test_contributions_on_odd_rows_are_near_the_exact_ones(spark, opaque):
     leaves = [leaf for leaf in odd.leaves if all(test.feature in MODEL_INPUTS for test in leaf.tests)]
     model = TreeModel([*leaves, Leaf(0, 0, (), 0.5)], {0: odd.knots[0]})
     rows, background = odd_rows(12), odd_rows(5)
-    explainer = attribution.Explainer(Formula(model.transform) if opaque else model, frame(spark, background, INPUTS), 1000)
+    scorer = Formula(model.transform) if opaque else model
+    explainer = attribution.Explainer(scorer, frame(spark, background, INPUTS), 1000)
     for number, values in as_tuples(explainer.explain(frame(spark, rows, INPUTS)).select("launch_id", "contributions")):
         assert values == pytest.approx(exact_shapley(model, rows[number], background), abs=0.02)
         assert sum(values) == pytest.approx(score_by_hand(model, rows[number]) - explainer.base_value, abs=1e-9)

@@ -21,10 +21,8 @@ def awkward_text(draw: random.Random) -> str:
 def test_csv_tables_give_back_every_value(spark, tmp_path):
     draw = random.Random(5)
     schema = schemas.columns(id="bigint", a="string", time="timestamp", number="double", b="string")
-    rows = [
-        (n, awkward_text(draw), datetime(1 + n, 3, 8, 2, 30, 0, n), draw.random(), draw.choice([None, awkward_text(draw)]))
-        for n in range(2100)
-    ]
+    texts = [draw.choice([None, awkward_text(draw), awkward_text(draw)]) for _ in range(2101)]
+    rows = [(n, texts[n], datetime(1 + n, 3, 8, 2, 30, 0, n), draw.random(), texts[n + 1]) for n in range(2100)]
     path = tmp_path / "table.csv"
     tables.write_table(frame(spark, rows[:1], schema), path)
     assert_rows(tables.write_table(frame(spark, rows, schema), path), rows, tolerance=0)
@@ -42,6 +40,14 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path, name):
     assert_rows(tables.read_table(spark, path, wider, required=["id"]), [(0, None)])
 
 
+def test_only_an_earlier_table_is_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            tables.write_table(spark.range(1), path)
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_the_first_readable_table_is_used(spark, tmp_path):
     schema = schemas.columns(id="bigint")
     # Made up for the test: a file that only pretends to be Parquet.
@@ -72,7 +78,8 @@ def parsed_by_hand(file_id: int, content: bytes) -> list[tuple]:
     rows = []
     for number, record in enumerate(records, 1):
         given = {name: value for name, value in zip(names, record) if value not in launch_files.MISSING_TOKENS}
-        rows.append((file_id, number, int(record[0]) if record[0].isdigit() else None, *map(given.get, schemas.RAW_FIELDS)))
+        launch_id = int(record[0]) if record[0].isdigit() else None
+        rows.append((file_id, number, launch_id, *map(given.get, schemas.RAW_FIELDS)))
     return rows
 
 
@@ -82,7 +89,8 @@ def random_delivery(draw: random.Random) -> bytes:
     names = [draw.choice([name, f"{name.upper()} "]) for name in draw.sample(HEADER.split(",")[1:], 6)]
     writer.writerow(["", *draw.choice([[], ["Unnamed: 0"]]), *names])
     for number in range(draw.randrange(20)):
-        writer.writerow([draw.choice([number, "", "x", "1.5"]), *(awkward_text(draw) for _ in range(draw.randrange(11)))])
+        fields = [awkward_text(draw) for _ in range(draw.randrange(11))]
+        writer.writerow([draw.choice([number, "", "x", "1.5"]), *fields])
         text.write(draw.choice(["", "", "\n", "\r\n"]))
     return text.getvalue().encode(draw.choice(["utf-8", "utf-8-sig"]))
 
@@ -90,10 +98,10 @@ def random_delivery(draw: random.Random) -> bytes:
 def test_deliveries_are_read_like_any_csv_file(spark):
     draw = random.Random(7)
     # Made up for the test: bad bytes, stray and unclosed quotes, and files without records.
-    odd_records = [b"1,a\xff\xe2\x82b\xf0,\xc3", b'2,5" pipe,"a"b,c', b'3,"open,\n4,x', b"5," + b'"' + b'x""' * 40000 + b'"']
+    odd_records = [b"1,a\xff\xe2\x82b\xf0,\xc3", b'2,5" pipe,"a"b,c', b'3,"open,\n4,x', b'5,"' + b'x""' * 40000 + b'"']
     contents = [b"", b"\n\n", b"\xef\xbb\xbf", *(f"\n{HEADER}\n".encode() + record for record in [b"", *odd_records])]
     contents += [random_delivery(draw) for _ in range(60)]
-    files = [{"file_id": n, "landed_at": datetime(2021, 1, 1), "content": content} for n, content in enumerate(contents)]
+    files = [(n, f"{n}.csv", datetime(2021, 1, 1), content) for n, content in enumerate(contents)]
     parsed = launch_files.parse_deliveries(frame(spark, files, schemas.LAUNCH_FILES)).drop("landed_at")
     assert_rows(parsed, [row for n, content in enumerate(contents) for row in parsed_by_hand(n, content)])
 

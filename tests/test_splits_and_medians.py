@@ -23,7 +23,8 @@ def test_folds_equal_dealing_out_the_labels(spark, many_ranges, labels):
     dealt = sorted(labels, key=lambda label: label != labels[0])
     folds = {kind: sorted(n % 5 for n, label in enumerate(dealt) if label == kind) for kind in (0, 1)}
     expected = [(position, label, folds[label].pop(0)) for position, label in enumerate(labels)]
-    assert_rows(splits.with_stratified_fold(frame(spark, enumerate(labels), "position int, mission_success int")), expected)
+    rows = frame(spark, enumerate(labels), "position int, mission_success int")
+    assert_rows(splits.with_stratified_fold(rows), expected)
 
 
 @pytest.mark.parametrize("rows", [5, 6, 29])

@@ -40,7 +40,7 @@ def final_tables(spark, small_data, tmp_path_factory) -> dict:
         rows = pq.read_table(f"{small_data}/{table}.parquet")
         parts = np.array_split(np.random.default_rng(1).permutation(len(rows)), 3)
         model = [small_data] if job is scores.stream_score_scenarios else []
-        run = functools.partial(job, spark, str(folder / "in"), *model, str(folder / "out"), StreamRun(folder / "run", 1))
+        run = functools.partial(job, spark, folder / "in", *model, folder / "out", StreamRun(folder / "run", 1))
         (folder / "in").mkdir()
         for number in (0, 1):
             pq.write_table(rows.take(parts[number]), folder / "in" / f"{number}.parquet")
@@ -72,7 +72,7 @@ def test_an_older_file_neither_revives_nor_overwrites_a_launch(spark, tmp_path):
     landing = tmp_path / "landing"
 
     def run():
-        table = launches.stream_upsert_launches(spark, raw_log, landing, str(tmp_path / "out"), StreamRun(tmp_path / "run"))
+        table = launches.stream_upsert_launches(spark, raw_log, landing, tmp_path / "out", StreamRun(tmp_path / "run"))
         return table.select("launch_id", "mission_success", "file_id")
 
     deliver(landing, 1, 10**9, "1,TBD,Success", '2,"Mon Jan 01, 1960",Failure')

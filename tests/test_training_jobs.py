@@ -12,7 +12,7 @@ from riskframe.ml.metadata import ModelMetadata, operating_threshold
 from riskframe.plans.dataset import Dataset
 from riskframe.plans.sql import load_sql
 from riskframe.session import in_parallel
-from tests.support import pairwise_auc, run_sql
+from tests.support import assert_rows, pairwise_auc, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -66,14 +66,16 @@ def test_boosted_trees_score_every_test_launch(results, split):
 def test_the_final_model_is_calibrated_and_has_the_best_threshold(spark, results, folder):
     rows = spark.read.parquet(str(folder / "model" / "predictions")).toArrow().to_pandas()
     failed, risks = rows.mission_success == 0, 1 - rows.success_probability
-    best = max(sorted(set(risks)), key=lambda cut: (failed & (risks >= cut)).sum() / ((risks >= cut).sum() + failed.sum()))
+    f1 = {cut: 2 * (failed & (risks >= cut)).sum() / ((risks >= cut).sum() + failed.sum()) for cut in sorted(risks)}
+    best = max(f1, key=f1.get)
     raw, calibrated = (((rows[name] - rows.mission_success) ** 2).mean() for name in rows.filter(like="probability"))
     metadata = ModelMetadata.load(spark, folder / "model")
     assert set(rows.threshold) == {best} == {metadata.threshold}
     assert list(rows.predicted_label == "Failure") == list(risks >= best)
     assert metadata.brier_score == pytest.approx(calibrated) and calibrated < raw
     assert metadata.roc_auc == pytest.approx(pairwise_auc(rows.success_probability, rows.mission_success))
-    assert {row.model for row in spark.read.parquet(str(folder / "model" / "calibration_curves")).collect()} == {"raw", "calibrated"}
+    curves = spark.read.parquet(str(folder / "model" / "calibration_curves"))
+    assert {row.model for row in curves.collect()} == {"raw", "calibrated"}
     assert len(json.loads((folder / "model" / "encodings.json").read_text())) == 5
 
 
@@ -135,8 +137,7 @@ def test_a_restart_redoes_only_the_unfinished_stage(results, folder, whole_run,
     (folder / "run" / "scores" / REPORT_FILE).unlink()
     # Made up for the test: what a stopped write leaves behind.
     (folder / "run" / "scores" / "part-half.parquet").write_text("PAR1")
-    again = whole_run().toArrow().to_pandas()
-    assert again.sort_values("launch_id", ignore_index=True).equals(results["run"].sort_values("launch_id", ignore_index=True))
+    assert_rows(whole_run(), results["run"].itertuples(index=False), tolerance=0)
 
 
 def test_metadata_without_a_threshold_gives_the_default(spark, tmp_path):

@@ -28,7 +28,8 @@ def test_archive_folder_with_odd_files(spark, tmp_path):
     odd = '{"date": "1960-02-30", "wind_speed_max_kmh": "7", "temp_max_c": [1], "precipitation_mm": 0.5, "note": {}}'
     archive = tmp_path / "archive"
     archive.mkdir()
-    for name, content in {"Cape_Far 1%_1960s.json": f" [{day}, {odd}, {{}}]\n", "A_1960s.json": "[]", **unreadable}.items():
+    readable = {"Cape_Far 1%_1960s.json": f" [{day}, {odd}, {{}}]\n", "A_1960s.json": "[]"}
+    for name, content in (readable | unreadable).items():
         (archive / name).write_text(content)
     records = jobs.scan_weather_archive(spark, archive, tmp_path / "days", tmp_path / "rejects")
     expected = [(1, date(1960, 1, 1), None, 2.0, None), (2, None, None, None, 0.5), (3, None, None, None, None)]
@@ -43,17 +44,20 @@ def test_only_usable_responses_give_days(spark, tmp_path):
     bodies = [(200, good), (200, "{}"), (429, good), (None, good), *((200, body) for body in unusable)]
     rows = [(number, "A", 1999, 1999, NOON, *answer) for number, answer in enumerate(bodies)]
     path = write_parquet(tmp_path / "responses", rows * 2, schemas.WEATHER_RESPONSES)
+    days = jobs.flatten_weather(spark, path, tmp_path / "days", tmp_path / "rejects")
     assert_rows(
-        jobs.flatten_weather(spark, path, tmp_path / "days", tmp_path / "rejects").drop("temp_max_c", "precipitation_mm"),
+        days.drop("temp_max_c", "precipitation_mm"),
         [(0, "A", 1, date(1999, 1, 1), 0.001), (0, "A", 2, None, None), (0, "A", 3, date(1999, 1, 2), None)],
     )
     assert read_report(spark, tmp_path / "days")["rejected_examples"] == list(range(2, len(bodies)))
 
 
 def test_spans_are_cut_at_calendar_decades(spark):
-    spans = frame(spark, [("A b", date(1957, 10, 4), date(1971, 3, 1))], "site_key string, first_launch_day date, last_launch_day date")
+    schema = "site_key string, first_launch_day date, last_launch_day date"
+    spans = frame(spark, [("A b", date(1957, 10, 4), date(1971, 3, 1))], schema)
     chunks = weather.chunk_manifest(spans).select("chunk_start", "chunk_end", "file_name")
-    assert_rows(chunks, [(1957, 1959, "A_b_1957s.json"), (1960, 1969, "A_b_1960s.json"), (1970, 1971, "A_b_1970s.json")])
+    years = [(1957, 1959), (1960, 1969), (1970, 1971)]
+    assert_rows(chunks, [(start, end, f"A_b_{start}s.json") for start, end in years])
 
 
 @pytest.fixture
@@ -90,7 +94,12 @@ def test_a_backfill_stores_missing_chunks_once(spark, tmp_path, raw_log):
     def stored() -> dict:
         return {file.name: (file.stat().st_mtime_ns, file.read_text()) for file in archive.glob("K*.json")}
 
-    assert backfill() == [(1959, "cached", None, 0), (1960, "fetched", 3, 2), (1970, "fetched", 5, 0), (1980, "failed", None, 0)]
+    assert backfill() == [
+        (1959, "cached", None, 0),
+        (1960, "fetched", 3, 2),
+        (1970, "fetched", 5, 0),
+        (1980, "failed", None, 0),
+    ]
     files = stored()
     assert files["Kourou_1959s.json"][1] == "[" and json.loads(files["Kourou_1970s.json"][1]) == []
     assert [row[1::2] for row in backfill()] == [("cached", 0), ("cached", 2), ("cached", 0), ("failed", 0)]
