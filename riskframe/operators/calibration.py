@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.risk import round_even
 from riskframe.operators import metrics, ordering, splits
-from riskframe.operators.joins import lookup_join
+from riskframe.operators.joins import fits_broadcast, lookup_join
 from riskframe.operators.metrics import Scored
 from riskframe.sources.tables import stage, stored_rows
 
@@ -153,10 +153,12 @@ def fit_sigmoid(scored: Scored) -> DataFrame:
 
     All groups take their Newton steps together, one aggregate over the distinct scores per step.
     """
-    points = stage(scored.per_score())
-    fits = _flat_sigmoids(points, scored.by)
+    by, points = list(scored.by), stage(scored.per_score())
+    fits = stage(_flat_sigmoids(points, by))
+    # The table of parameters keeps its size, so it is measured only once.
+    small, step = fits_broadcast(fits), _newton_step(fits.columns)
     for _ in range(_MAX_NEWTON_STEPS):
-        fits = stage(_newton_step(lookup_join(points, fits, scored.by, "score"), fits.columns))
+        fits = stage(step(points.join(F.broadcast(fits), by) if small else lookup_join(points, fits, by, "score")))
         if fits.where(F.greatest(F.abs("slope_step"), F.abs("intercept_step")) > _LAST_STEP).isEmpty():
             return fits.select(*scored.by, "centre", "width", "slope", "intercept")
     raise ArithmeticError(f"The sigmoid fit did not converge in {_MAX_NEWTON_STEPS} steps")
@@ -184,7 +186,7 @@ def _flat_sigmoids(points: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _newton_step(points: DataFrame, state: list[str]) -> DataFrame:
+def _newton_step(state: list[str]) -> Callable[[DataFrame], DataFrame]:
     """Step on from parameters that lowered the loss; otherwise take back half of the last step."""
     x, z = _scaled(F.col("score")), _log_odds(F.col("score"))
     p = sigmoid_probability(F.col("score"))
@@ -199,7 +201,7 @@ def _newton_step(points: DataFrame, state: list[str]) -> DataFrame:
         "wx": weight * x,
         "wxx": weight * x * x,
     }
-    sums = points.groupBy(*state).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+    sums = [F.sum(term).alias(name) for name, term in terms.items()]
 
     loss, r, rx, w, wx, wxx = map(F.col, terms)
     slope_step = F.coalesce(F.try_divide(w * rx - wx * r, w * wxx - wx * wx), F.lit(0.0))
@@ -209,4 +211,4 @@ def _newton_step(points: DataFrame, state: list[str]) -> DataFrame:
         half = F.col(f"{name}_step") / 2
         moved[name] = F.col(name) + F.when(improved, step).otherwise(-half)
         moved[f"{name}_step"] = F.when(improved, step).otherwise(half)
-    return sums.withColumns(moved).select(*state)
+    return lambda points: points.groupBy(*state).agg(*sums).withColumns(moved).select(*state)

@@ -30,13 +30,18 @@ def lookup_join(
     """
     lookup = stage(lookup)
     marked = lookup.withColumn(found, F.lit(True)) if found else lookup
-    if _size_in_memory(lookup) <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         joined = facts.join(F.broadcast(marked), list(on), how)
     else:
         joined = _salted_join(facts, marked, on, spread_by, how)
     return joined.fillna(False, [found]) if found else joined
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table, measured row by row, is small enough to send to every executor."""
+    return _size_in_memory(table) <= MAX_BROADCAST_BYTES
+
+
 @functools.lru_cache(maxsize=8)
 def _size_in_memory(table: DataFrame) -> int:
     row = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in table.schema)
