@@ -9,7 +9,6 @@ from riskframe.config import ID, LABEL, TIME, WEATHER_MEASURES
 from riskframe.functions.dates import decade
 from riskframe.jobs.reporting import as_records, report
 from riskframe.operators import cleaning, weather
-from riskframe.operators.features import WeatherSource
 from riskframe.operators.lookup import Facilities
 from riskframe.session import in_parallel
 from riskframe.sources import lookups, schemas, storage, weather_files
@@ -28,7 +27,7 @@ MERGED_DAYS = schemas.columns(FETCHED_DAYS, action="string")
 _EXAMPLES = 20
 
 
-def load_weather(spark: SparkSession, weather_archive: str, facilities: str | None) -> WeatherSource:
+def load_weather(spark: SparkSession, weather_archive: str, facilities: str | None) -> weather.WeatherSource:
     known, days = in_parallel(
         spark,
         [
@@ -36,7 +35,7 @@ def load_weather(spark: SparkSession, weather_archive: str, facilities: str | No
             lambda: stage(weather.archive_days(weather_files.read_archive(spark, weather_archive))),
         ],
     )
-    return WeatherSource(known, days)
+    return weather.WeatherSource(known, days)
 
 
 def stage_pad_launches(spark: SparkSession, raw_log: str) -> DataFrame:
@@ -51,8 +50,8 @@ def launches_with_weather(
     launches, source = in_parallel(
         spark, [lambda: stage_pad_launches(spark, raw_log), lambda: load_weather(spark, weather_archive, facilities)]
     )
-    pads = weather.top_launch_pads(launches, source.facilities, top_pads).collect()
-    return weather.with_weather(weather.with_pad_facility(launches, pads), source.days), pads
+    pad_weather = source.for_busiest_pads(launches, top_pads)
+    return pad_weather.add_to(launches), pad_weather.pads
 
 
 def _write_records(parsed: DataFrame, name: str, output: str, rejects: str) -> DataFrame:
@@ -83,9 +82,10 @@ def flatten_weather(spark: SparkSession, responses: str, output: str, rejects: s
     return _write_records(once, "response_id", output, rejects)
 
 
-def store_weather_days(spark: SparkSession, weather_archive: str, output: str) -> DataFrame:
-    """Store the archive's days partitioned by facility and decade; other partitions stay as they are."""
-    days = weather.archive_days(weather_files.read_archive(spark, weather_archive))
+def store_weather_days(spark: SparkSession, weather_archive: str, responses: str, output: str) -> DataFrame:
+    """Store archived and fetched days partitioned by facility and decade; other partitions stay as they are."""
+    files, landed = weather_files.read_archive(spark, weather_archive), weather_files.read_responses(spark, responses)
+    days = weather.current_days(files, landed)
     days = days.select("date", *WEATHER_MEASURES, "site_key", decade(F.year("date")).alias("decade"))
     writer = days.hint("rebalance", "site_key", "decade").write.partitionBy("site_key", "decade")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(str(output))

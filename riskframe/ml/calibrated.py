@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.config import ID, LABEL, MODEL_INPUTS, PROBABILITY
-from riskframe.ml.tree_model import MAX_MODEL_ROWS, Knots, TreeModel
+from riskframe.ml.leaves import Knots
+from riskframe.ml.tree_model import MAX_MODEL_ROWS, TreeModel
 from riskframe.operators import calibration, splits
 from riskframe.operators.metrics import Scored
 from riskframe.session import in_parallel

@@ -1,11 +1,10 @@
 """The stored model: an average of forests, each with a calibration map, kept as two plain tables."""
 
+import bisect
 import functools
 import itertools
-import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from riskframe.config import CATEGORICAL_INPUTS, MODEL_INPUTS, PROBABILITY
 from riskframe.ml.leaf_masks import LeafMasks
+from riskframe.ml.leaves import Condition, Knots, Leaf
 from riskframe.session import in_parallel
 from riskframe.sources import schemas, storage, tables
 
@@ -24,26 +24,6 @@ LEAVES_TABLE, KNOTS_TABLE = "model_leaves.parquet", "model_knots.parquet"
 # A model is sent to every task, so loading refuses tables larger than this.
 MAX_MODEL_ROWS = 200_000
 
-Knots = Sequence[tuple[float, float]]
-UNCALIBRATED: Knots = ((0.0, 0.0), (1.0, 1.0))
-
-
-class Condition(NamedTuple):
-    """``<=`` or ``>`` a threshold, ``=`` or ``!=`` a category; ``if_null`` decides for a missing input."""
-
-    feature: str | None
-    op: str | None
-    threshold: float | None = None
-    category: str | None = None
-    if_null: bool | None = False
-
-
-class Leaf(NamedTuple):
-    member_no: int
-    tree_no: int
-    tests: tuple[Condition, ...]
-    leaf_value: float
-
 
 class TreeModel(Transformer):
     """Adds ``success_probability`` to rows that have the model inputs, in batches or on a stream.
@@ -51,6 +31,9 @@ class TreeModel(Transformer):
     A leaf applies when all its tests hold; a malformed test fails. A member's raw score is the mean
     value of its applying leaves, mapped through its knots. The probability is the mean over the
     members that have knots and an applying leaf, and null if there is none.
+
+    Rows are scored on Arrow batches. Even 200 leaves as nested CASE expressions make a method that is
+    too long for the JVM to compile, and run several times slower.
     """
 
     def __init__(
@@ -58,7 +41,7 @@ class TreeModel(Transformer):
     ) -> None:
         super().__init__()
         self.leaves = list(leaves)
-        self.knots = {member: sorted(points) for member, points in knots.items() if points}
+        self.knots = {member: sorted(set(points)) for member, points in knots.items() if points}
         # The categories and medians that each member was trained with; its tests already reflect them.
         self.encodings = dict(encodings or {})
 
@@ -97,59 +80,55 @@ class TreeModel(Transformer):
         named = {test.feature for leaf in self.leaves for test in leaf.tests}
         return [name for name in MODEL_INPUTS if name in named]
 
+    @functools.cached_property
+    def members(self) -> dict[int, list[list[Leaf]]]:
+        """The trees of each member that has knots, without the leaves that test an unknown input."""
+        members = defaultdict(lambda: defaultdict(list))
+        for leaf in self.leaves:
+            if leaf.member_no in self.knots and all(test.feature in MODEL_INPUTS for test in leaf.tests):
+                members[leaf.member_no][leaf.tree_no].append(leaf)
+        return {member: list(trees.values()) for member, trees in members.items()}
+
     @functools.cached_property
     def masks(self) -> LeafMasks:
-        return _compile(self.leaves, self.knots, self.inputs)
+        return _leaf_masks(self.members, self.knots, self.inputs)
 
-    def arguments(self, frame: DataFrame) -> list[Column]:
-        """What a task needs of each row: a constant that gives the batch its length, then the inputs."""
-        tables.require_columns(frame, MODEL_INPUTS, "The table to score")
+    def arguments(self) -> list[Column]:
+        """What ``masks`` needs of each row: a constant that gives the batch its length, then the inputs."""
         return [F.lit(True), *map(F.col, self.inputs)]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        tables.require_columns(dataset, MODEL_INPUTS, "The table to score")
         masks = self.masks
 
         @F.arrow_udf("double")
         def success_probability(*columns: pa.Array) -> pa.Array:
-            bins = masks.bins(columns[1:], len(columns[0]))
-            return pa.array(masks.scores(bins), from_pandas=True)
-
-        return dataset.withColumn(PROBABILITY, success_probability(*self.arguments(dataset)))
-
+            return pa.array(masks.scores(masks.bins(columns[1:], len(columns[0]))), from_pandas=True)
 
-def _cuts(name: str, tests: set[Condition]) -> list[str] | np.ndarray:
-    if name in CATEGORICAL_INPUTS:
-        return sorted({test.category for test in tests if test.feature == name and test.category is not None})
-    thresholds = {test.threshold for test in tests if test.feature == name and test.threshold is not None}
-    return np.array(sorted(itertools.filterfalse(math.isnan, thresholds)), dtype=float)
+        return dataset.withColumn(PROBABILITY, success_probability(*self.arguments()))
 
 
-def _failing_bins(test: Condition, cuts: list[str] | np.ndarray) -> np.ndarray:
+def _failing_bins(test: Condition, cuts: list) -> np.ndarray:
     """The bins of the test's input in which it does not hold."""
     bins = np.arange(len(cuts) + 1)
-    comparisons = {}
-    if test.feature in CATEGORICAL_INPUTS and test.category is not None:
-        equal = bins == cuts.index(test.category)
-        comparisons = {"=": equal, "!=": ~equal}
-    elif test.feature not in CATEGORICAL_INPUTS and test.threshold is not None and not math.isnan(test.threshold):
-        at_most = bins <= np.searchsorted(cuts, test.threshold)
-        comparisons = {"<=": at_most, ">": ~at_most}
-    holds = np.append(comparisons.get(test.op, np.zeros(len(bins), dtype=bool)), bool(test.if_null))
-    return np.flatnonzero(~holds)
-
-
-def _compile(leaves: Sequence[Leaf], knots: Mapping[int, Knots], inputs: Sequence[str]) -> LeafMasks:
-    """Give every leaf that can count a bit, in words that each hold leaves of a single tree."""
-    trees = defaultdict(list)
-    for leaf in leaves:
-        if leaf.member_no in knots and all(test.feature in inputs for test in leaf.tests):
-            trees[leaf.member_no, leaf.tree_no].append(leaf)
-    words = [word for tree in sorted(trees) for word in itertools.batched(trees[tree], 64)]
+    if test.operand is not None:
+        fails = {"<=": np.greater, ">": np.less_equal, "=": np.not_equal, "!=": np.equal}[test.op]
+        bins = bins[fails(bins, bisect.bisect_left(cuts, test.operand))]
+    return bins if test.if_null else np.append(bins, len(cuts) + 1)
+
+
+def _leaf_masks(members: Mapping[int, list[list[Leaf]]], knots: Mapping[int, Knots], inputs: list[str]) -> LeafMasks:
+    """Give every leaf a bit, in words that each hold leaves of a single tree."""
+    words, spans = [], []
+    for member, trees in members.items():
+        start = len(words)
+        words += [word for tree in trees for word in itertools.batched(tree, 64)]
+        spans.append((slice(start, len(words)), *np.array(knots[member], dtype=float).T.copy()))
     word_type = np.min_scalar_type(2 ** max(map(len, words), default=1) - 1)
     every_leaf = np.array([2 ** len(word) - 1 for word in words], dtype=word_type).reshape(-1, 1)
 
     tests = {test for word in words for leaf in word for test in leaf.tests}
-    cuts = {name: _cuts(name, tests) for name in inputs}
+    cuts = {name: sorted({test.operand for test in tests if test.feature == name} - {None}) for name in inputs}
     failing = {test: _failing_bins(test, cuts[test.feature]) for test in tests}
     allowed = {name: every_leaf.repeat(len(cuts[name]) + 2, axis=1) for name in inputs}
     values = np.zeros((len(words), 8 * word_type.itemsize + 1))
@@ -162,9 +141,5 @@ def _compile(leaves: Sequence[Leaf], knots: Mapping[int, Knots], inputs: Sequenc
         for test, bits in tested_leaves.items():
             allowed[test.feature][number, failing[test]] &= ~word_type.type(bits)
 
-    members, start = [], 0
-    for member, own_words in itertools.groupby(word[0].member_no for word in words):
-        end = start + len(list(own_words))
-        members.append((slice(start, end), *np.array(knots[member], dtype=float).T.copy()))
-        start = end
-    return LeafMasks(list(cuts.values()), list(allowed.values()), every_leaf, values, members)
+    typed_cuts = [found if name in CATEGORICAL_INPUTS else np.array(found, dtype=float) for name, found in cuts.items()]
+    return LeafMasks(typed_cuts, list(allowed.values()), every_leaf, values, spans)

@@ -23,6 +23,7 @@ from riskframe.functions import risk
 from riskframe.ml.tree_model import TreeModel
 from riskframe.operators.ordering import top_ranked
 from riskframe.operators.splits import sample_n
+from riskframe.sources.tables import require_columns
 
 CONTRIBUTIONS = "contributions"
 BACKGROUND_ROWS = 50
@@ -54,6 +55,7 @@ class Explainer:
 
     def explain(self, rows: DataFrame, row_id: str = ID) -> DataFrame:
         """Add ``contributions``: an array with one value per model input, in input order."""
+        require_columns(rows, MODEL_INPUTS, "The table to explain")
         if not len(self.background):
             return rows.withColumn(CONTRIBUTIONS, F.array_repeat(F.lit(None).cast("double"), len(MODEL_INPUTS)))
         if isinstance(self.model, TreeModel):
@@ -84,7 +86,7 @@ class Explainer:
             offsets = np.arange(len(values) + 1, dtype=np.int32) * width
             return pa.ListArray.from_arrays(offsets, pa.array(values.ravel(), from_pandas=True))
 
-        return contributions(*self.model.arguments(rows))
+        return contributions(*self.model.arguments())
 
     def _walk_as_rows(self, rows: DataFrame, row_id: str) -> DataFrame:
         """For any other model, each step of each walk is a row to score.

@@ -1,7 +1,5 @@
 """The feature table: each launch's label and the 17 model inputs."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from riskframe.functions.dates import decade
 from riskframe.operators import weather
 from riskframe.operators.categories import keep_if_frequent
 from riskframe.operators.history import track_records
-from riskframe.operators.lookup import Capacities, Facilities
+from riskframe.operators.lookup import Capacities
 from riskframe.session import in_parallel
 from riskframe.sources.tables import stage
 
@@ -19,14 +17,6 @@ HISTORY_COLUMNS = (ID, TIME, LABEL, *CATEGORIES)
 SOURCE_COLUMNS = (*HISTORY_COLUMNS, "location")
 
 
-@dataclass(frozen=True)
-class WeatherSource:
-    """Known facilities and their daily weather."""
-
-    facilities: Facilities
-    days: DataFrame
-
-
 def with_base_features(launches: DataFrame, capacities: Capacities, **history: bool) -> DataFrame:
     """Add track records, grouped categories and payload capacity, in one shuffle of the launches.
 
@@ -38,18 +28,15 @@ def with_base_features(launches: DataFrame, capacities: Capacities, **history: b
 
 
 def with_features(
-    launches: DataFrame, capacities: Capacities, source: WeatherSource | None, **history: bool
+    launches: DataFrame, capacities: Capacities, source: weather.WeatherSource | None, **history: bool
 ) -> DataFrame:
     """The base features, and launch-day weather at the busiest pads. Without a source no launch has any."""
     launches = stage(launches, *SOURCE_COLUMNS)
     if source is None:
         return weather.without_weather(with_base_features(launches, capacities, **history))
     flown = launches.where(F.col(LABEL).isNotNull())
-    features, pads = in_parallel(
+    features, pad_weather = in_parallel(
         launches.sparkSession,
-        [
-            lambda: with_base_features(launches, capacities, **history),
-            lambda: weather.top_launch_pads(flown, source.facilities).collect(),
-        ],
+        [lambda: with_base_features(launches, capacities, **history), lambda: source.for_busiest_pads(flown)],
     )
-    return weather.with_weather(weather.with_pad_facility(features, pads), source.days)
+    return pad_weather.add_to(features)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from riskframe.config import ASSUMED_SUCCESS_RATE, HISTORY_KEYS, ID, LABEL, TIME
 from riskframe.functions.dates import elapsed
 from riskframe.operators import ordering
-from riskframe.sources.tables import stage
+from riskframe.session import in_parallel
+from riskframe.sources.tables import stage, stored_rows
 
 ColdStart = Literal["overall", "prior"] | float | Column
 
@@ -68,7 +69,9 @@ def _cold_start(
     if not isinstance(choice, str):
         return F.lit(choice), {}
     if choice == "overall":
-        return overall_rate(events, outcome), {}
+        # The row count is needed next, and is remembered.
+        rate, _ = in_parallel(events.sparkSession, [lambda: overall_rate(events, outcome), lambda: stored_rows(events)])
+        return rate, {}
     if choice == "prior":
         earlier = {"_all_successes": ordering.sum_before(outcome), "_all_flights": ordering.sum_before(flight)}
         return F.coalesce(F.try_divide(*earlier), F.lit(ASSUMED_SUCCESS_RATE)), earlier
@@ -76,8 +79,8 @@ def _cold_start(
 
 
 def overall_rate(events: DataFrame, outcome: str = LABEL) -> Column:
-    """The mean outcome of all ``events``, as a scalar subquery."""
-    return events.agg(F.avg(outcome)).scalar()
+    """The mean outcome of all ``events``, as a constant."""
+    return F.lit(events.agg(F.avg(outcome)).first()[0]).cast("double")
 
 
 def leak_free_records(events: DataFrame, keys: Mapping[str, str] = HISTORY_KEYS, **columns: str) -> DataFrame:

@@ -70,13 +70,12 @@ class Capacities(PatternList):
 
     def add_to(self, frame: DataFrame, row_id: str = ID) -> DataFrame:
         """Add the capacity of each row's ``rocket_family``, whether it is known, and where it came from."""
-        return self.first_match(frame, "rocket_family", row_id).select(
-            *frame.columns,
-            "patterns_matched",
-            "_match.pattern",
-            F.coalesce("_match.capacity_kg", F.lit(self.fallback_kg)).alias("payload_capacity_kg"),
-            F.col("_match").isNotNull().alias("payload_capacity_known"),
-        )
+        found = {
+            "pattern": F.col("_match.pattern"),
+            "payload_capacity_kg": F.coalesce("_match.capacity_kg", F.lit(self.fallback_kg)),
+            "payload_capacity_known": F.col("_match").isNotNull(),
+        }
+        return self.first_match(frame, "rocket_family", row_id).withColumns(found).drop("_match")
 
 
 class Facilities(PatternList):

@@ -1,6 +1,6 @@
 """Daily weather: one record per facility and day, the chunks that are needed, and the launch join."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from riskframe.config import ID, TIME, WEATHER_MEASURES
 from riskframe.functions.dates import calendar_day, decade, parse_iso_day
 from riskframe.functions.launch import facility_field
-from riskframe.operators.joins import lookup_join
+from riskframe.operators.joins import fits_broadcast, lookup_join
 from riskframe.operators.lookup import Facilities
 from riskframe.operators.merging import Keep, one_per_key
 from riskframe.operators.ordering import top_ranked
+from riskframe.session import in_parallel
 from riskframe.sources import weather_files
+from riskframe.sources.tables import stage
 
 DAY_KEY = ("site_key", "date")
 CHUNK_KEY = ("site_key", "chunk_start", "chunk_end")
@@ -57,10 +59,34 @@ def top_launch_pads(launches: DataFrame, facilities: Facilities, top_n: int = TO
     return ranked.select("launch_site", "rank", "site_key", "lat", "lon", "launch_count")
 
 
-def with_pad_facility(launches: DataFrame, pads: Sequence[Row]) -> DataFrame:
-    """Add the ``site_key`` of a launch's pad if that is one of the rows of ``top_launch_pads``, else null."""
-    facility = F.create_map(*(F.lit(text) for pad in pads for text in (pad.launch_site, pad.site_key)))
-    return launches.withColumn("site_key", F.try_element_at(facility.cast("map<string, string>"), "launch_site"))
+@dataclass(frozen=True)
+class PadWeather:
+    """The rows of ``top_launch_pads``, and daily weather that covers their facilities."""
+
+    pads: list[Row]
+    days: DataFrame
+
+    def add_to(self, launches: DataFrame) -> DataFrame:
+        """Add the ``site_key`` of a launch's pad, if that is a selected one, and that facility's weather."""
+        facility = F.create_map(*(F.lit(text) for pad in self.pads for text in (pad.launch_site, pad.site_key)))
+        site_key = F.try_element_at(facility.cast("map<string, string>"), "launch_site")
+        return with_weather(launches.withColumn("site_key", site_key), self.days)
+
+
+@dataclass(frozen=True)
+class WeatherSource:
+    """Known facilities, and one weather row per facility and day."""
+
+    facilities: Facilities
+    days: DataFrame
+
+    def for_busiest_pads(self, launches: DataFrame, top_n: int = TOP_PADS) -> PadWeather:
+        """Select the pads. Of a large archive only their facilities are kept, so that it can be broadcast."""
+        days = stage(self.days)
+        pads, small = in_parallel(
+            days.sparkSession, [top_launch_pads(launches, self.facilities, top_n).collect, lambda: fits_broadcast(days)]
+        )
+        return PadWeather(pads, days if small else days.where(F.col("site_key").isin([pad.site_key for pad in pads])))
 
 
 def with_own_facility(launches: DataFrame, facilities: Facilities) -> DataFrame:

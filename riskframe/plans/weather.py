@@ -30,9 +30,10 @@ def union_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_weather_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's days, stored in partitions by facility and decade."""
+    """Archived and fetched days, stored in partitions by facility and decade."""
     data = Dataset(spark, data_dir)
-    days = jobs.store_weather_days(spark, data.path("weather_files"), data.output("days"))
+    archive, responses = map(data.path, ("weather_files", "weather_responses"))
+    days = jobs.store_weather_days(spark, archive, responses, data.output("days"))
     return days.select("site_key", "decade", "date", *WEATHER_MEASURES)
 
 

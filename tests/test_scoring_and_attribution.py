@@ -11,7 +11,8 @@ from pyspark.ml import Transformer
 from pyspark.sql import functions as F
 
 from riskframe.config import CATEGORICAL_INPUTS, INPUT_DEFAULTS, INPUT_TYPES, MODEL_INPUTS, PROBABILITY
-from riskframe.ml.tree_model import UNCALIBRATED, Condition, Leaf, TreeModel
+from riskframe.ml.leaves import UNCALIBRATED, Condition, Leaf
+from riskframe.ml.tree_model import TreeModel
 from riskframe.operators import attribution, scoring
 from riskframe.plans import explanations
 from riskframe.plans.sql import load_sql
