@@ -1,5 +1,6 @@
 """The whole project as one job that can be stopped and started again."""
 
+import functools
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from riskframe.config import ID, LABEL, PROBABILITY
 from riskframe.jobs import features, launches, training
 from riskframe.jobs.reporting import finished_at, read_report, report
 from riskframe.ml.tree_model import TreeModel
-from riskframe.operators import scoring, splits
+from riskframe.operators import scoring
 from riskframe.sources import schemas, storage
 from riskframe.sources.tables import read_table, stored_rows, write_table
 
@@ -39,6 +40,10 @@ def raw_log_to_risk(
             log.info("Reusing %s", stage)
         return not reusable
 
+    @functools.cache
+    def split_rows() -> DataFrame:
+        return training.read_split_features(spark, feature_table)
+
     if is_due(clean):
         launches.clean_launches(spark, raw_log, clean)
     clean_rows = read_table(spark, clean, schemas.LAUNCHES)
@@ -48,10 +53,9 @@ def raw_log_to_risk(
         sources = features.FeatureSources(weather_archive, capacity_patterns, facilities)
         features.write_features(sources.features(spark, lambda: clean_rows), feature_table)
     if is_due(model, feature_table):
-        training.train_calibrated_forest(spark, feature_table, model)
+        training.fit_final_model(split_rows(), model)
     if is_due(scores, model):
-        rows = splits.time_split(read_table(spark, feature_table, schemas.FEATURES))
-        scored = scoring.with_risk(rows, TreeModel.load(spark, model))
+        scored = scoring.with_risk(split_rows(), TreeModel.load(spark, model))
         table = write_table(scored.select(ID, "split", LABEL, PROBABILITY, scoring.RISK, scoring.BAND), scores)
         report(spark, scores, launches=stored_rows(table))
     return spark.read.parquet(scores)

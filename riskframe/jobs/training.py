@@ -89,22 +89,29 @@ def train_calibrated_forest(
     spark: SparkSession, features: str, output: str, fallback_features: str | None = None, calibration: str = "isotonic"
 ) -> DataFrame:
     """Train, calibrate, evaluate and save the final forest, with its threshold, curves and test predictions."""
-    return fit_final_model(read_split_features(spark, features, fallback_features), output, calibration).predictions
+    rows = read_split_features(spark, features, fallback_features)
+    return fit_final_model(rows, output, calibration, compare_raw=True).predictions
 
 
-def fit_final_model(rows: DataFrame, folder: str, calibration: str = "isotonic") -> TrainingRun:
-    """``train_calibrated_forest`` on rows that have their ``split`` side.
+def fit_final_model(
+    rows: DataFrame, folder: str, calibration: str = "isotonic", compare_raw: bool = False
+) -> TrainingRun:
+    """Train and save the calibrated forest on rows that have their ``split`` side.
 
-    The threshold is chosen on the test rows, so the figures at that threshold are optimistic.
+    With ``compare_raw`` an uncalibrated forest is trained too, and evaluated beside it. The threshold
+    is chosen on the test rows, so the figures at that threshold are optimistic.
     """
     spark = rows.sparkSession
     training, test = _sides(rows)
-    model, plain = in_parallel(
-        spark, [lambda: CrossCalibrated(Forest(), calibration).fit(training), lambda: Forest().fit(training)]
-    )
-    both = model.transform(plain.transform(test).withColumnRenamed(PROBABILITY, RAW_PROBABILITY))
-    scored = Scored(stage(both, ID, LABEL, RAW_PROBABILITY, PROBABILITY))
-    rivals = scored.side_by_side({"raw": RAW_PROBABILITY, "calibrated": PROBABILITY}, "model")
+    learners, scores = [CrossCalibrated(Forest(), calibration)], {"calibrated": PROBABILITY}
+    if compare_raw:
+        learners.append(Forest())
+        scores = {"raw": RAW_PROBABILITY, **scores}
+    model, *plain = in_parallel(spark, [functools.partial(learner.fit, training) for learner in learners])
+    if compare_raw:
+        test = plain[0].transform(test).withColumnRenamed(PROBABILITY, RAW_PROBABILITY)
+    scored = Scored(stage(model.transform(test), ID, LABEL, *scores.values()))
+    rivals = scored.side_by_side(scores, "model")
 
     def write(table: DataFrame, name: str) -> DataFrame:
         return write_table(table, storage.join(folder, name))

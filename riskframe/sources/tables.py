@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from riskframe.sources import storage
 
@@ -24,8 +24,7 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_CSV_TABLE = {**CSV_DIALECT, "lineSep": "\n"}
-_CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_CSV_OUTPUT = {**CSV_DIALECT, "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 # Names that Spark does not give to a table's files: all but "part-*", "_*" and ".*".
 _FOREIGN_NAMES = "{[^p_.]*,p[^a]*,pa[^r]*,par[^t]*,part[^-]*}"
@@ -55,9 +54,20 @@ def require_table(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"There is no table at {path}; run the job that writes it first")
 
 
-def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str, schema: StructType | None, line_end: str = "\n") -> DataFrame:
     # With a null marker that never occurs, an unquoted empty field is null and "" stays empty.
-    return spark.read.schema(schema).options(**_CSV_TABLE, nullValue=uuid.uuid4().hex).csv(path)
+    reader = spark.read.options(**CSV_DIALECT, lineSep=line_end, nullValue=uuid.uuid4().hex, mode="FAILFAST")
+    return reader.csv(path, schema)
+
+
+def _read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The file's own columns, typed as ``schema`` says, whatever their order and the file's line ends."""
+    # Left to detect the line end itself, the parser would also rewrite line breaks inside quotes.
+    first_lines = spark.read.text(path, lineSep="\n").take(1)
+    line_end = "\r\n" if first_lines and first_lines[0].value.endswith("\r") else "\n"
+    header = _read_csv(spark, path, None, line_end).schema
+    typed = StructType([schema[field.name] if field.name in schema.names else field for field in header])
+    return _read_csv(spark, path, typed, line_end)
 
 
 def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -77,12 +87,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType, required: Ite
     """
     path = str(path)
     require_table(spark, path)
-    found = spark.read.options(**_CSV_TABLE).csv(path) if is_csv(path) else spark.read.parquet(path)
+    if storage.exists(spark, storage.join(path, "_temporary")):
+        raise FileNotFoundError(f"The table at {path} is unfinished; run the job that writes it again")
+    found = _read_csv_by_name(spark, path, schema) if is_csv(path) else spark.read.parquet(path)
     require_columns(found, schema.names if required is None else required, f"The table at {path}")
-    if is_csv(path):
-        in_file = [schema[name] if name in schema.names else StructField(name, StringType()) for name in found.columns]
-        return _read_csv(spark, path, StructType(in_file)).to(schema)
-    return _read_parquet(spark, path, schema)
+    return found.to(schema) if is_csv(path) else _read_parquet(spark, path, schema)
 
 
 def read_first_table(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
@@ -123,7 +132,7 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     spark, path = frame.sparkSession, str(path)
     require_replaceable(spark, path)
     if is_csv(path):
-        frame.write.mode("overwrite").options(**_CSV_TABLE, timestampNTZFormat=_CSV_TIMESTAMP).csv(path)
+        frame.write.mode("overwrite").options(**_CSV_OUTPUT).csv(path)
         return _read_csv(spark, path, frame.schema)
     frame.write.mode("overwrite").parquet(path)
     return _read_parquet(spark, path, frame.schema)

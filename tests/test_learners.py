@@ -1,3 +1,4 @@
+import functools
 import random
 
 import numpy as np
@@ -10,6 +11,7 @@ from riskframe.config import INPUT_DEFAULTS, INPUT_TYPES, LABEL, PROBABILITY
 from riskframe.ml import encoding
 from riskframe.ml.calibrated import CrossCalibrated
 from riskframe.ml.learners import Boosted, Forest, Logistic, import_forest
+from riskframe.session import in_parallel
 from riskframe.sources import schemas
 from riskframe.sources.tables import stage
 from tests.support import as_tuples, assert_rows, frame, pairwise_auc
@@ -46,6 +48,18 @@ def unseen(spark):
     return stage(frame(spark, planted_rows(1000, ["", "Lark", "Never seen", None]), SCHEMA))
 
 
+@pytest.fixture(scope="module")
+def models(spark, training) -> dict:
+    learners = {
+        "logistic": Logistic(),
+        "isotonic forest": CrossCalibrated(Forest(trees=15, depth=4), folds=3),
+        "sigmoid forest": CrossCalibrated(Forest(trees=15, depth=4), "sigmoid", folds=3),
+        "isotonic boosted": CrossCalibrated(Boosted(trees=3), folds=3),
+    }
+    fits = [functools.partial(learner.fit, training) for learner in learners.values()]
+    return dict(zip(learners, in_parallel(spark, fits)))
+
+
 def predictions(model, rows) -> np.ndarray:
     return np.array(as_tuples(model.transform(rows).select(PROBABILITY, LABEL)), dtype=float).T
 
@@ -72,8 +86,8 @@ def test_an_imported_forest_scores_like_the_original(spark, training, unseen, tm
     assert both.agg(F.max(F.abs(F.col("prediction") - F.col(PROBABILITY)))).first()[0] < 1e-12
 
 
-def test_logistic_regression_reaches_the_penalised_optimum(training):
-    model = Logistic().fit(training)
+def test_logistic_regression_reaches_the_penalised_optimum(models, training):
+    model = models["logistic"]
     encoded = model.encoding.transform(model.transform(training))
     rows = as_tuples(encoded.select(vector_to_array("features"), LABEL, PROBABILITY))
     vectors, outcomes, fitted = map(np.array, zip(*rows))
@@ -87,17 +101,9 @@ def test_logistic_regression_reaches_the_penalised_optimum(training):
     assert np.abs(fitted - best).max() < 0.005
 
 
-@pytest.mark.parametrize(
-    "learner",
-    [
-        CrossCalibrated(Forest(trees=15, depth=4), folds=3),
-        CrossCalibrated(Forest(trees=15, depth=4), "sigmoid", folds=3),
-        CrossCalibrated(Boosted(trees=3), folds=3),
-    ],
-    ids=["isotonic forest", "sigmoid forest", "isotonic boosted"],
-)
-def test_calibrated_models_learn_the_signal_and_its_rate(training, unseen, learner):
-    scores, outcomes = predictions(learner.fit(training), unseen)
+@pytest.mark.parametrize("name", ["isotonic forest", "sigmoid forest", "isotonic boosted"])
+def test_calibrated_models_learn_the_signal_and_its_rate(models, unseen, name):
+    scores, outcomes = predictions(models[name], unseen)
     assert 0 <= scores.min() and scores.max() <= 1
     assert pairwise_auc(scores, outcomes) > 0.75
     assert scores.mean() == pytest.approx(outcomes.mean(), abs=0.04)

@@ -29,6 +29,19 @@ def test_csv_tables_give_back_every_value(spark, tmp_path):
     assert_rows(tables.read_table(spark, path, schemas.columns(b="string", id="bigint")), [(r[4], r[0]) for r in rows])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_hand_written_csv_is_read_by_column_name(spark, tmp_path, line_end):
+    path, schema = tmp_path / "table.csv", schemas.columns(rate="double", id="bigint")
+    path.write_bytes(line_end.join(["\ufeffid,note,rate", '1,"a,b",0.5', "2,,", ""]).encode())
+    assert_rows(tables.read_table(spark, path, schema), [(0.5, 1), (None, 2)])
+
+
+def test_a_csv_value_of_the_wrong_type_is_an_error(spark, tmp_path):
+    (tmp_path / "table.csv").write_text("rate\nhigh\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        tables.read_table(spark, tmp_path / "table.csv", schemas.columns(rate="double")).collect()
+
+
 @pytest.mark.parametrize("name", ["table.csv", "table"])
 def test_missing_tables_and_columns_are_named(spark, tmp_path, name):
     path, wider = tmp_path / name, schemas.columns(id="bigint", note="string")
@@ -38,6 +51,9 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path, name):
     with pytest.raises(ValueError, match="note"):
         tables.read_table(spark, path, wider)
     assert_rows(tables.read_table(spark, path, wider, required=["id"]), [(0, None)])
+    (path / "_temporary").mkdir()
+    with pytest.raises(FileNotFoundError, match="unfinished"):
+        tables.read_table(spark, path, wider, required=["id"])
 
 
 def test_only_an_earlier_table_is_replaced(spark, tmp_path):

@@ -34,7 +34,8 @@ def results(spark, small_data, small_features, folder, whole_run) -> dict:
     jobs = {
         "selection": lambda: training.model_selection(spark, small_features, folder / "selection"),
         "run": whole_run,
-        "trip": lambda: scoring.model_round_trip(spark, small_features, scenarios, folder / "model", folder / "trip"),
+        "final": lambda: training.train_calibrated_forest(spark, folder / "absent", folder / "model", small_features),
+        "trip": lambda: scoring.model_round_trip(spark, small_features, scenarios, folder / "saved", folder / "trip"),
         "windows": lambda: training.time_series_cv(spark, small_features, folder / "windows"),
         "logistic": lambda: training.train_logistic(spark, small_features, folder / "logistic"),
         "boosted": lambda: training.train_boosted(spark, small_features, folder / "boosted"),
@@ -64,7 +65,7 @@ def test_boosted_trees_score_every_test_launch(results, split):
 
 
 def test_the_final_model_is_calibrated_and_has_the_best_threshold(spark, results, folder):
-    rows = spark.read.parquet(str(folder / "model" / "predictions")).toArrow().to_pandas()
+    rows = results["final"]
     failed, risks = rows.mission_success == 0, 1 - rows.success_probability
     f1 = {cut: 2 * (failed & (risks >= cut)).sum() / ((risks >= cut).sum() + failed.sum()) for cut in sorted(risks)}
     best = max(f1, key=f1.get)
@@ -133,7 +134,7 @@ def test_a_restart_redoes_only_the_unfinished_stage(results, folder, whole_run,
 
     monkeypatch.setattr(end_to_end.launches, "clean_launches", forbidden)
     monkeypatch.setattr(end_to_end.features, "write_features", forbidden)
-    monkeypatch.setattr(end_to_end.training, "train_calibrated_forest", forbidden)
+    monkeypatch.setattr(end_to_end.training, "fit_final_model", forbidden)
     (folder / "run" / "scores" / REPORT_FILE).unlink()
     # Made up for the test: what a stopped write leaves behind.
     (folder / "run" / "scores" / "part-half.parquet").write_text("PAR1")
