@@ -158,7 +158,10 @@ def fit_sigmoid(scored: Scored) -> DataFrame:
     # The table of parameters keeps its size, so it is measured only once.
     small, step = fits_broadcast(fits), _newton_step(fits.columns)
     for _ in range(_MAX_NEWTON_STEPS):
-        fits = stage(step(points.join(F.broadcast(fits), by) if small else lookup_join(points, fits, by, "score")))
+        if small:
+            fits = points.sparkSession.createDataFrame(step(points.join(F.broadcast(fits), by)).toArrow())
+        else:
+            fits = stage(step(lookup_join(points, fits, by, "score")))
         if fits.where(F.greatest(F.abs("slope_step"), F.abs("intercept_step")) > _LAST_STEP).isEmpty():
             return fits.select(*scored.by, "centre", "width", "slope", "intercept")
     raise ArithmeticError(f"The sigmoid fit did not converge in {_MAX_NEWTON_STEPS} steps")

@@ -95,7 +95,7 @@ def accumulate(frame: DataFrame, order_by: Sequence[str], tallies: Mapping[str,
 
 
 def accumulate_strictly(frame: DataFrame, time: str, spread_by: str, tallies: Mapping[str, Tally]) -> DataFrame:
-    """Like ``accumulate``, but a row sees only rows whose ``time`` is strictly earlier.
+    """Like ``accumulate``, but a row sees only rows whose ``time``, never null, is strictly earlier.
 
     ``spread_by`` never affects the result. It spreads a very frequent time over several ranges.
     """

@@ -11,6 +11,11 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Stream state never expires, so it is kept on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The jobs share many stages, so generated code is kept, and is not compiled again per class loader.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",

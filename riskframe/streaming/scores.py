@@ -28,7 +28,7 @@ def stream_forecast_monitor(spark: SparkSession, forecasts: str, output: str, ru
     """Keep each forecaster's monthly error and alarm counts current.
 
     A copy may come any time after its original, so every forecast id stays in the stream's state.
-    Use the RocksDB state store for a long history.
+    ``session.SETTINGS`` keeps that state in RocksDB; a session of your own should do the same.
     """
 
     def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

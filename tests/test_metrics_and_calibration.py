@@ -7,7 +7,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from riskframe.operators import calibration, metrics
+from riskframe.operators import calibration, joins, metrics
 from riskframe.operators.metrics import Scored
 from riskframe.plans import evaluation
 from riskframe.plans.sql import load_sql
@@ -121,6 +121,13 @@ def test_sigmoid_fit_has_no_gradient_left(spark, odd_forecasts):
         assert design @ np.linalg.lstsq(design, log_odds)[0] == pytest.approx(log_odds, abs=1e-6), name
 
 
+def test_sigmoid_parameters_may_be_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    rows = scored(spark, {"two scores": [(0.2, 0), (0.8, 1)], "one class": [(0.1, 1), (0.9, 1)]})
+    fitted = calibration.apply_sigmoid(rows, calibration.fit_sigmoid(rows))
+    assert_rows(fitted.select("launch_id", calibration.CALIBRATED), enumerate([1 / 3, 2 / 3, 0.75, 0.75]))
+
+
 def test_holdout_check_equals_a_fit_by_hand(spark, many_ranges, odd_forecasts):
     expected = []
     for name, pairs in by_model(odd_forecasts).items():
