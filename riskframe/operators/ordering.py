@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, TimestampType
 
 from riskframe.functions.columns import as_column
 from riskframe.functions.dates import epoch_micros
@@ -101,7 +101,8 @@ def accumulate_strictly(frame: DataFrame, time: str, spread_by: str, tallies: Ma
     """
     table = stage(frame)
     salt = F.pmod(F.xxhash64(spread_by), F.lit(_SALTS))
-    points = table.withColumn(_INSTANT, epoch_micros(time)).withColumn(_POINT, F.struct(_INSTANT, salt.alias("salt")))
+    instant = F.unix_micros(time) if table.schema[time].dataType == TimestampType() else epoch_micros(time)
+    points = table.withColumn(_INSTANT, instant).withColumn(_POINT, F.struct(_INSTANT, salt.alias("salt")))
     borders = _isolate_frequent_times(_borders(points, stored_rows(table)))
 
     def earlier(window: WindowSpec) -> WindowSpec:

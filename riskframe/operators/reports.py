@@ -152,7 +152,7 @@ def in_cohorts(frame: DataFrame, cohorts: Mapping[str, Column]) -> DataFrame:
     return frame.withColumn("cohort", F.explode(met))
 
 
-def spot_checks(
+def pick_rows(
     numbered: DataFrame, first: int = 15, youngest: int = 5, positions: Sequence[int] = (0, 100, 500, 1000, -1)
 ) -> DataFrame:
     """Rows to check by eye: the ``first``, those of the ``youngest`` vehicles, and those at ``positions``.

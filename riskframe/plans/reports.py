@@ -89,7 +89,7 @@ def rate_by_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
 def pick_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Launches for spot checks: the first, those of the youngest vehicles, and some by position."""
     records = _vehicle_records(spark, data_dir, numbered=True)
-    return reports.spot_checks(stage(records, "position", ID, TIME, "rocket_family", "vehicle_age_days", "row_count"))
+    return reports.pick_rows(stage(records, "position", ID, TIME, "rocket_family", "vehicle_age_days", "row_count"))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:

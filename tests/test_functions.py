@@ -47,7 +47,7 @@ def test_elapsed_days_are_whole_24_hour_periods(spark):
 def test_rocket_families(spark):
     cases = {
         "Lark 9 Block 5 | A | B": "Lark 9",
-        "　Lark\xa09\tBLOCK  12 heavy\n|x": "Lark 9 heavy",
+        "\u3000Lark\xa09\tBLOCK\u2003 12 heavy\n|x": "Lark 9 heavy",
         "Lark block1 Block 2": "Lark",
         "Lark-Block 5-X": "Lark--X",
         "Lark/Block D": "Lark/Block D",
@@ -68,7 +68,7 @@ def test_payloads(spark):
 
 def test_location_fields(spark):
     cases = {
-        "\xa0Pad 1 , Base\t, Region,Land　": ["Pad 1", "Base", "Land"],
+        "\xa0Pad 1 , Base\t, Region,Land\u3000": ["Pad 1", "Base", "Land"],
         "Sea": ["Sea", None, "Sea"],
         " ,": ["", "", ""],
         None: ["unknown", None, "unknown"],

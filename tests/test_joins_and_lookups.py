@@ -51,7 +51,7 @@ def test_the_first_pattern_by_priority_gives_the_capacity(spark, matching):
         ("SuperÉTOILE", 1, "étoile", 0, True),
         ("x.4'\\", 1, "X.4'\\", 7, True),
         ("X-4'\\", 0, None, 1, False),
-        ("étoile", 0, None, 1, False),
+        ("e\u0301toile", 0, None, 1, False),
         ("", 0, None, 1, False),
         (None, 0, None, 1, False),
     ]

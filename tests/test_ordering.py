@@ -1,5 +1,5 @@
 import random
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +74,13 @@ def test_a_hot_key_and_a_hot_moment_are_spread_evenly(spark, many_ranges, strict
     assert max(task.rows for task in tasks) < 8000 / 4
 
 
+def test_zoned_times_keep_their_order_when_the_clocks_go_back(spark):
+    rows = [(n, datetime(2020, 11, 1, 8, 30, tzinfo=UTC) + timedelta(minutes=30 * n)) for n in range(3)]
+    times = frame(spark, rows, "id int, time timestamp")
+    tallied = ordering.accumulate_strictly(times, "time", "id", {"before": ordering.count_before()})
+    assert_rows(tallied.drop("time"), [(0, 0), (1, 1), (2, 2)])
+
+
 def test_an_empty_table_stays_empty(spark, many_ranges):
     assert ordering.accumulate(frame(spark, [], SCHEMA), ["time", "id"], TALLIES).isEmpty()
 

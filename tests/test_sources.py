@@ -128,7 +128,7 @@ def test_an_exported_log_is_read_with_clean_names(spark, tmp_path):
     path.write_bytes(f',Unnamed: 0{HEADER}\n4,4,Acme,"Pad, Land",NA,"a ""b""\nc",,"1,5 ",x\n5,5,'.encode() + b"\xff")
     assert_rows(
         launch_files.read_raw_log(spark, path),
-        [(4, "Acme", "Pad, Land", None, 'a "b"\nc', None, "1,5 ", "x"), (5, "�", *[None] * 6)],
+        [(4, "Acme", "Pad, Land", None, 'a "b"\nc', None, "1,5 ", "x"), (5, "\ufffd", *[None] * 6)],
     )
 
 
