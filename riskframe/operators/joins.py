@@ -37,6 +37,12 @@ def lookup_join(
     return joined.fillna(False, [found]) if found else joined
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table``, stored and measured, for a join without frequent keys: broadcast if it fits, else shuffled."""
+    stored = stage(table)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table, measured row by row, is small enough to send to every executor."""
     return _size_in_memory(table) <= MAX_BROADCAST_BYTES
