@@ -83,11 +83,14 @@ def flatten_weather(spark: SparkSession, responses: str, output: str, rejects: s
 
 
 def store_weather_days(spark: SparkSession, weather_archive: str, responses: str, output: str) -> DataFrame:
-    """Store archived and fetched days partitioned by facility and decade; other partitions stay as they are."""
+    """Store archived and fetched days partitioned by facility and decade; other partitions stay as they are.
+
+    A partition is named by ``site_hash``, the MD5 of ``site_key``, as a folder name cannot hold every key.
+    """
     files, landed = weather_files.read_archive(spark, weather_archive), weather_files.read_responses(spark, responses)
-    days = weather.current_days(files, landed)
-    days = days.select("date", *WEATHER_MEASURES, "site_key", decade(F.year("date")).alias("decade"))
-    writer = days.hint("rebalance", "site_key", "decade").write.partitionBy("site_key", "decade")
+    partition = {"site_hash": F.md5("site_key"), "decade": decade(F.year("date"))}
+    days = weather.current_days(files, landed).withColumns(partition)
+    writer = days.hint("rebalance", *partition).write.partitionBy(*partition)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(str(output))
     return spark.read.schema(days.schema).parquet(str(output))
 

@@ -1,5 +1,7 @@
 """Weather in JSON: the archive's files of daily records, and the weather service's responses."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from riskframe.sources import schemas, storage, tables
 # The service's names for the three measures, in the order of WEATHER_MEASURES.
 RESPONSE_MEASURES = ("windspeed_10m_max", "temperature_2m_max", "precipitation_sum")
 
+_END_MARKER = uuid.uuid4().hex
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _FILE_NAME = r"(?s)\A(.+)_(\d{4})s\.json\z"
 _RECORDS = f"array<struct<date: string, {', '.join(f'{name}: double' for name in WEATHER_MEASURES)}>>"
 
@@ -43,8 +47,11 @@ def describe_files(files: DataFrame) -> DataFrame:
 
 
 def _followed_by_marker(text: str) -> Column:
-    """``[<text>, []]``. Spark's JSON parsers ignore whatever trails the first value; here it cannot."""
-    return F.concat(F.lit("["), text, F.lit(",[]]"))
+    """A JSON array of the text and an end marker. Spark's parsers ignore whatever trails the first value.
+
+    The marker is read as the second element only if the text is exactly one value, since no text can guess it.
+    """
+    return F.concat(F.lit("["), text, F.lit(f',[{{"date":"{_END_MARKER}"}}]]'))
 
 
 def parse_archive(files: DataFrame) -> DataFrame:
@@ -52,9 +59,9 @@ def parse_archive(files: DataFrame) -> DataFrame:
 
     A readable file has a chunk's name and holds one complete JSON array of objects.
     """
-    pair = F.from_json(_followed_by_marker("content"), f"array<{_RECORDS}>", {"allowSingleQuotes": "false"})
-    records = F.get("pair", 0)
-    readable = F.col("site_key").isNotNull() & (F.size("pair") == 2) & F.forall(records, lambda day: day.isNotNull())
+    pair = F.from_json(_followed_by_marker("content"), f"array<{_RECORDS}>", _STRICT_JSON)
+    records, complete = F.get("pair", 0), F.get(F.get("pair", 1), 0)["date"] == _END_MARKER
+    readable = F.col("site_key").isNotNull() & complete & F.forall(records, lambda day: day.isNotNull())
     parsed = describe_files(files).withColumn("pair", pair)
     return parsed.withColumn("records", F.when(readable, records)).drop("content", "pair")
 
@@ -79,7 +86,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     for measure, name in zip(WEATHER_MEASURES, RESPONSE_MEASURES):
         arrays[measure] = F.transform(series(name, "variant"), number)
     sizes = [F.size(name) for name in arrays]
-    usable = (F.size("pair") == 2) & (F.least(*sizes) == F.greatest(*sizes))
+    complete = F.try_variant_get(F.get("pair", 1), "$[0].date", "string") == _END_MARKER
+    usable = complete & (F.least(*sizes) == F.greatest(*sizes))
     parsed = responses.withColumn("pair", pair).withColumns(arrays)
     return parsed.withColumn("records", F.when(usable, F.arrays_zip(*arrays))).drop("body", "pair", *arrays)
 

@@ -19,6 +19,8 @@ def test_archive_folder_with_odd_files(spark, tmp_path):
         "A_1970s.json": f'[{day}, {{"date": "19',
         "A_1980s.json": f"[{day}] trailing",
         "A_1981s.json": f"[{day}]]",
+        "A_1982s.json": f"[{day}],[]] junk",
+        "A_1983s.json": '[{"date": "1960-01-01", "temp_max_c": NaN}]',
         "A_1990s.json": day,
         "A_2000s.json": f"[{day}, 3]",
         "A_2001s.json": f"[{day}, null]",
@@ -41,6 +43,7 @@ def test_only_usable_responses_give_days(spark, tmp_path):
     good = weather_body({"1999-01-01": 1e-3, "soon": "8", "1999-01-02": True})
     # Made up for the test: bodies that are cut off, uneven or not one object.
     unusable = [None, "<html>", good[:-9], good + "}", f"[{good}]", '{"daily": {"time": ["1999-01-01"]}}']
+    unusable += [good + ",1]", good + ",[]] junk"]
     bodies = [(200, good), (200, "{}"), (429, good), (None, good), *((200, body) for body in unusable)]
     rows = [(number, "A", 1999, 1999, NOON, *answer) for number, answer in enumerate(bodies)]
     path = write_parquet(tmp_path / "responses", rows * 2, schemas.WEATHER_RESPONSES)
@@ -122,3 +125,17 @@ def test_merging_responses_in_any_order_gives_the_same_days(spark, tmp_path):
         merged.selectExpr("day(date)", "wind_speed_max_kmh", "response_id", "action"),
         [(1, 0.0, None, "kept"), (2, None, 2, "replaced"), (3, 2.0, 2, "inserted"), (4, 1.0, 1, "inserted")],
     )
+
+
+def test_stored_days_keep_odd_site_keys_and_other_partitions(spark, tmp_path):
+    (tmp_path / "archive").mkdir()
+
+    def store(name: str, *answers: tuple[str, dict]):
+        rows = [(no, site, 1999, 2000, NOON, 200, weather_body(winds)) for no, (site, winds) in enumerate(answers)]
+        responses = write_parquet(tmp_path / name, rows, schemas.WEATHER_RESPONSES)
+        days = jobs.store_weather_days(spark, tmp_path / "archive", responses, tmp_path / "days")
+        return days.select("site_key", "decade", "wind_speed_max_kmh")
+
+    store("first", ("", {"1999-01-01": 1}), ("x" * 300, {"1999-01-01": 2}), ("A", {"1999-01-01": 3, "2000-01-01": 4}))
+    expected = [("", 1990, 1.0), ("x" * 300, 1990, 2.0), ("A", 1990, 3.0), ("A", 2000, 5.0)]
+    assert_rows(store("second", ("A", {"2000-01-01": 5})), expected)
