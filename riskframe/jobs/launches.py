@@ -9,13 +9,21 @@ from riskframe.operators import cleaning, merging, profiling
 from riskframe.session import in_parallel
 from riskframe.sources import schemas
 from riskframe.sources.keyed_table import KeyedTable
-from riskframe.sources.launch_files import parse_deliveries, read_deliveries, read_raw_log
+from riskframe.sources.launch_files import parse_deliveries, read_csv_log, read_deliveries, read_raw_log
 from riskframe.sources.tables import stage, write_table
 
 DELIVERED_RECORDS = schemas.columns(schemas.RAW_LAUNCHES, landed_at="timestamp", file_id="bigint", record_no="int")
 MERGED_LOG = schemas.columns(DELIVERED_RECORDS, action="string")
 
 
+def import_launch_log(spark: SparkSession, export: str, output: str, single_line_records: bool = False) -> DataFrame:
+    """Turn a CSV export into a raw log that every job can read in parallel.
+
+    If no field holds a line break, say ``single_line_records``, and one large file is split among many tasks.
+    """
+    return write_table(read_csv_log(spark, export, single_line_records), output)
+
+
 def ingest_launch_files(spark: SparkSession, deliveries: str, output: str) -> DataFrame:
     """Read delivered CSV files, from a landing folder or a table of files, into one raw table."""
     return write_table(parse_deliveries(read_deliveries(spark, deliveries)).drop("landed_at"), output)

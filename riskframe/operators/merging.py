@@ -26,6 +26,19 @@ def one_per_key(frame: DataFrame, key: Sequence[str], version: Sequence[str], ke
     return frame.groupBy(*key).agg(best.alias("_best")).select(*key, "_best.*").select(*frame.columns)
 
 
+def apply_changes(
+    table: DataFrame, changes: DataFrame, key: Sequence[str], version: Sequence[str], keep: Keep
+) -> DataFrame:
+    """``one_per_key`` of two tables that each have one row per key. Only the keys of ``table`` are read twice."""
+    key = list(key)
+    content = F.struct(*version, *(name for name in table.columns if name not in (*key, *version)))
+    paired = table.join(changes.select(*key, content.alias("_change")), key, "left")
+    better = {"first": F.least, "last": F.greatest}[keep](content, "_change")
+    updated = paired.select(*key, F.inline(F.array(better)))
+    inserted = changes.join(table.select(*key).join(changes, key, "left_semi"), key, "left_anti")
+    return updated.unionByName(inserted).select(*table.columns)
+
+
 def standing_records(records: DataFrame) -> DataFrame:
     """The last delivered record of each launch; records without a launch id are left out."""
     return one_per_key(records.where(F.col(ID).isNotNull()), [ID], DELIVERY_ORDER, "last")

@@ -22,13 +22,15 @@ def _null_if_missing(value: Column) -> Column:
     return F.when(~value.isin(*MISSING_TOKENS), value)
 
 
-def read_csv_log(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_log(spark: SparkSession, path: str, single_line_records: bool = False) -> DataFrame:
     """An exported log: CSV files that share one header, with the launch id in a leading index column.
 
     Bad bytes become U+FFFD, index columns are dropped and the other names are normalised.
+    A quoted field may hold line breaks, so each file is read by one task. ``single_line_records``
+    promises that none does, and lets Spark split a large file among many.
     """
     tables.require_table(spark, path)
-    scan = spark.read.options(**tables.CSV_DIALECT).csv(str(path))
+    scan = spark.read.options(**tables.CSV_DIALECT).csv(str(path), multiLine=not single_line_records)
     scan = scan.toDF(*(name.replace(".", "_") for name in scan.columns))
     if scan.columns and is_index_column(scan.columns[0]) and ID not in scan.columns:
         scan = scan.withColumn(ID, scan[0])

@@ -44,13 +44,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def fingerprint(spark: SparkSession, path: str | None) -> str | None:
+    """Changes whenever a data file under ``path`` is added, removed or rewritten. No content is read."""
+    if path is None:
+        return None
+    if not exists(spark, path):
+        raise FileNotFoundError(f"There is no table at {path}")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
+    return f"{path}#{files.selectExpr('bit_xor(xxhash64(path, length, modificationTime))').first()[0]}"
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, location = _locate(spark, folder)
     system.mkdirs(location)
 
 
 def publish(spark: SparkSession, draft: str, target: str) -> None:
-    """Give a finished file its final name. A file that already has that name stays as it is."""
+    """Give a finished file or folder its final name. One that already has that name stays as it is."""
     system, destination = _locate(spark, target)
     if not system.exists(destination) and not system.rename(_locate(spark, draft)[1], destination):
         raise OSError(f"Could not publish {draft} as {target}")
@@ -76,6 +91,20 @@ def read_json(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
+class OwnFolder:
+    """A folder that did not exist until this object made it, which is the only kind that may be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, name: str) -> None:
+        self.path = join(parent, name)
+        self._system, self._location = _locate(spark, self.path)
+        if self._system.exists(self._location):
+            raise FileExistsError(f"{self.path} exists already")
+        self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+
 def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new, uniquely named folder in ``parent``; it alone is removed when Spark exits."""
     folder = join(parent, f"{prefix}-{uuid.uuid4().hex}")
@@ -86,15 +115,14 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``."""
+    """The folder that all executors can reach: ``spark.checkpoint.dir``, which only a local master can do without."""
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="riskframe-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

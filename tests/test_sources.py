@@ -151,3 +151,32 @@ def test_an_unfinished_merge_is_not_read(spark, tmp_path):
     write_parquet(tmp_path / "0000000001-full" / "part-0.parquet", [("a", 9, "half-written")], VERSIONED)
     table.merge(frame(spark, [("b", 1, "whole")], VERSIONED))
     assert_rows(table.read(), [("a", 1, "whole"), ("b", 1, "whole")])
+
+
+def test_many_small_merges_leave_the_full_copy_alone_and_few_parts(spark, tmp_path):
+    rows = [(str(number), 0, str(number**3)) for number in range(5000)]
+    KeyedTable(spark, str(tmp_path), VERSIONED, ["key"], ["version"]).replace(frame(spark, rows, VERSIONED))
+    table = KeyedTable(spark, str(tmp_path), VERSIONED, ["key"], ["version"], max_changes=5)
+    for number in range(40):
+        rows[number % 25] = (str(number % 25), number + 1, "changed")
+        table.merge(frame(spark, [rows[number % 25]], VERSIONED))
+        assert len(list(tmp_path.iterdir())) <= 2 * table.max_changes
+    assert [part.name for part in tmp_path.glob("*-full")] == ["0000000000-full"]
+    assert_rows(table.read(), rows)
+
+
+def test_parts_of_an_earlier_run_are_listed_but_never_removed(spark, tmp_path):
+    earlier, later = (KeyedTable(spark, str(tmp_path), VERSIONED, ["key"], ["version"]) for _ in range(2))
+    for table in (earlier, later, later, later):
+        table.replace(frame(spark, [("a", 1, "x")], VERSIONED))
+    assert later.superseded() == [str(tmp_path / "0000000000-full"), str(tmp_path / "0000000002-full")]
+
+
+def test_an_export_without_quoted_line_breaks_is_split_among_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    records = (f'{number},Acme,"Pad, Land",soon,"a ""b""",Active,,Success' for number in range(2000))
+    (tmp_path / "log.csv").write_text("\n".join([HEADER, *records]))
+    whole, split = (launch_files.read_csv_log(session, tmp_path / "log.csv", promise) for promise in (False, True))
+    assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 4
+    assert sorted(split.collect()) == sorted(whole.collect())
