@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.config import HISTORY_KEYS, ID, LABEL, TIME
-from riskframe.jobs.reporting import report
 from riskframe.operators import cleaning, merging
 from riskframe.sources import launch_files, schemas
 from riskframe.sources.keyed_table import KeyedTable
@@ -15,15 +14,17 @@ _TYPED_LAUNCHES = [field for field in schemas.LAUNCHES if field.name not in sche
 VERSIONED_LAUNCHES = schemas.columns(_TYPED_LAUNCHES, landed_at="timestamp", file_id="bigint", record_no="int")
 
 
-def _launches(spark: SparkSession, raw_log: str, run: StreamRun, counts: str | None = None) -> DataFrame:
-    return cleaning.clean_launches(run.read(spark, raw_log, schemas.RAW_LAUNCHES), counts)
+def _launches(spark: SparkSession, raw_log: str, run: StreamRun) -> DataFrame:
+    return cleaning.clean_launches(run.read(spark, raw_log, schemas.RAW_LAUNCHES))
 
 
 def stream_clean_launches(spark: SparkSession, raw_log: str, output: str, run: StreamRun) -> DataFrame:
-    """Clean raw records as they arrive and append them to the launch table exactly once."""
-    counts = run.append(_launches(spark, raw_log, run, "cleaning"), output)
-    report(spark, output, rows_read=counts["rows_read"], rows_dropped=counts["rows_dropped"])
-    return spark.read.schema(schemas.LAUNCHES).parquet(str(output))
+    """Clean raw records as they arrive and append them to the launch table exactly once.
+
+    After every batch, the report holds the rows read and dropped since the table was begun.
+    """
+    run.append_counted(run.read(spark, raw_log, schemas.RAW_LAUNCHES), cleaning.clean_launches, output)
+    return spark.read.schema(schemas.LAUNCHES).parquet(str(output)).drop("batch")
 
 
 def stream_success_rates(spark: SparkSession, raw_log: str, output: str, run: StreamRun) -> DataFrame:

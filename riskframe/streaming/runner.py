@@ -4,17 +4,18 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from riskframe.jobs.reporting import log
-from riskframe.sources import schemas
+from riskframe.jobs.reporting import log, report
+from riskframe.sources import schemas, storage
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.tables import read_stream
 
 _POLL_SECONDS = 2
+_TOTALS = "_totals.json"
 
 
 @dataclass(frozen=True)
@@ -31,9 +32,33 @@ class StreamRun:
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         return read_stream(spark, path, schema, self.files_per_batch)
 
-    def append(self, stream: DataFrame, output: str) -> Counter:
-        """Append the stream to a Parquet table exactly once; returns the sums of its observed counts."""
-        return self._run(stream.writeStream.format("parquet").option("path", str(output)))
+    def append(self, stream: DataFrame, output: str) -> None:
+        """Append the stream to a Parquet table exactly once."""
+        self._run(stream.writeStream.format("parquet").option("path", str(output)))
+
+    def append_counted(
+        self, stream: DataFrame, transform: Callable[[DataFrame, Observation], DataFrame], output: str
+    ) -> None:
+        """Append each transformed batch exactly once, and keep the sums of its observed counts in the report.
+
+        A batch becomes the partition ``batch=<id>`` by one rename, together with the totals up to it.
+        So rows and counts cannot part ways in a crash, and a replayed batch changes neither.
+        """
+        spark = stream.sparkSession
+        drafts = storage.temporary_folder(spark, output, "_incoming")
+
+        def store(batch: DataFrame, number: int) -> None:
+            before, folder = (storage.join(output, f"batch={which}") for which in (number - 1, number))
+            if not storage.exists(spark, folder):
+                draft, counts = storage.join(drafts, str(number)), Observation()
+                transform(batch, counts).write.parquet(draft)
+                totals = Counter(storage.read_json(spark, storage.join(before, _TOTALS)) if number else {})
+                totals.update(counts.get)
+                storage.write_json(spark, storage.join(draft, _TOTALS), totals)
+                storage.publish(spark, draft, folder)
+            report(spark, output, **storage.read_json(spark, storage.join(folder, _TOTALS)))
+
+        self._run(stream.writeStream.foreachBatch(store))
 
     def merge(self, stream: DataFrame, table: KeyedTable, changes: Callable[[DataFrame], DataFrame]) -> None:
         """Merge the ``changes`` of each batch into ``table``, where a replayed batch alters nothing."""
@@ -49,20 +74,17 @@ class StreamRun:
         self._run(totals.writeStream.outputMode("update").foreachBatch(store))
         return table.read().drop("batch")
 
-    def _run(self, writer: DataStreamWriter) -> Counter:
+    def _run(self, writer: DataStreamWriter) -> None:
         interval = self.interval_seconds
         pace = {"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}
         query = writer.option("checkpointLocation", str(self.checkpoint)).trigger(**pace).start()
-        totals, last_batch, stopped = Counter(), -1, False
+        last_batch, stopped = -1, False
         try:
             while not stopped:
                 stopped = query.awaitTermination(_POLL_SECONDS)
                 for progress in query.recentProgress:
                     if progress.batchId > last_batch and progress.numInputRows:
                         last_batch = progress.batchId
-                        for counts in progress.observedMetrics.values():
-                            totals.update(counts.asDict())
-                        log.info("Batch %d took in %d rows %s", last_batch, progress.numInputRows, dict(totals) or "")
+                        log.info("Batch %d took in %d rows", last_batch, progress.numInputRows)
         finally:
             query.stop()
-        return totals

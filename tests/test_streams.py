@@ -58,13 +58,23 @@ def test_batches_and_a_crash_do_not_change_the_result(final_tables, small_data,
     assert_matches_sql(final_tables[name], load_sql(name), small_data)
 
 
-def test_dropped_rows_are_counted_over_all_batches(spark, tmp_path):
-    for number in range(2):
+def test_dropped_rows_are_counted_once_over_restarts_replays_and_idle_runs(spark, tmp_path):
+    def arrive(number: int) -> None:
         rows = [raw_launch(number, "Jan 01, 1960"), raw_launch(number + 10, "Feb 30, 1960")]
         write_parquet(tmp_path / "in" / f"{number}.parquet", rows, schemas.RAW_LAUNCHES)
-    launches.stream_clean_launches(spark, tmp_path / "in", tmp_path / "out", StreamRun(tmp_path / "run", 1))
-    report = read_report(spark, tmp_path / "out")
-    assert (report["rows_read"], report["rows_dropped"]) == (4, 2)
+
+    def run() -> tuple[int, int, int]:
+        table = launches.stream_clean_launches(spark, tmp_path / "in", tmp_path / "out", StreamRun(tmp_path / "run", 1))
+        report = read_report(spark, tmp_path / "out")
+        return report["rows_read"], report["rows_dropped"], table.count()
+
+    arrive(0)
+    arrive(1)
+    assert run() == run() == (4, 2, 2)
+    forget_last_commit(tmp_path / "run")
+    assert run() == (4, 2, 2)
+    arrive(2)
+    assert run() == (6, 3, 3)
 
 
 def test_an_older_file_neither_revives_nor_overwrites_a_launch(spark, tmp_path):
