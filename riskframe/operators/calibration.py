@@ -1,21 +1,28 @@
 """Fitting maps from raw scores to probabilities, per group: isotonic regression and Platt scaling."""
 
+import itertools
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.columns import whole_quotient
 from riskframe.functions.risk import round_even
 from riskframe.operators import metrics, ordering, splits
 from riskframe.operators.joins import fits_broadcast, lookup_join
 from riskframe.operators.metrics import Scored
 from riskframe.sources.tables import stage, stored_rows
 
+# Tasks receive the pooling code with their closure, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CALIBRATED = "calibrated_probability"
 
-# Blocks are pooled range by range until no more than this many are left for the last merge.
+# The most blocks that one task merges at a time; at least two.
 MAX_MERGE_BLOCKS = 1_000_000
 # Up to this many knots are sent to every task; more are merged with the rows in score order.
 MAX_SHIPPED_KNOTS = 200_000
@@ -25,20 +32,34 @@ _MAX_NEWTON_STEPS = 100
 _LAST_STEP = 1e-5
 
 
+def _pool_starts(groups: np.ndarray, rows: np.ndarray, successes: np.ndarray) -> np.ndarray:
+    """Which of the sorted blocks start a pool, once neighbours are merged until each group's rates strictly rise."""
+    starts, before = np.arange(len(rows)), np.inf
+    # Merging all falling runs at once is quick while it removes many blocks. A stack finishes the rest.
+    while len(starts) < 0.9 * before:
+        rates, before = successes / rows, len(starts)
+        rising = np.flatnonzero((np.diff(rates, prepend=-1) > 0) | (np.diff(groups, prepend=-1) != 0))
+        starts, groups = starts[rising], groups[rising]
+        rows, successes = np.add.reduceat(rows, rising), np.add.reduceat(successes, rising)
+    pools: list[tuple[int, int, int, int]] = []
+    for start, group, count, wins in zip(*(values.tolist() for values in (starts, groups, rows, successes))):
+        while pools and pools[-1][1] == group and pools[-1][3] * count >= wins * pools[-1][2]:
+            start, _, more_rows, more_wins = pools.pop()
+            count, wins = count + more_rows, wins + more_wins
+        pools.append((start, group, count, wins))
+    return np.array([pool[0] for pool in pools], dtype=np.int64)
+
+
 def _pooler(by: list[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def pool(blocks: pd.DataFrame) -> pd.DataFrame:
-        """Merge neighbouring blocks of a group until their success rates strictly rise."""
         blocks = blocks.assign(group=blocks.groupby(by, dropna=False).ngroup()).sort_values(["group", "low"])
-        kept = []
-        for last, (group, rows, successes) in enumerate(blocks[["group", "rows", "successes"]].to_numpy().tolist()):
-            first = last
-            while kept and kept[-1][0] == group and kept[-1][2] * rows >= successes * kept[-1][1]:
-                _, more_rows, more_successes, first, _ = kept.pop()
-                rows, successes = rows + more_rows, successes + more_successes
-            kept.append((group, rows, successes, first, last))
-        _, rows, successes, first, last = np.array(kept, dtype=np.int64).reshape(-1, 5).T
-        pooled = blocks.iloc[first].drop(columns="group")
-        return pooled.assign(high=blocks["high"].to_numpy()[last], rows=rows, successes=successes)
+        groups, rows, successes, high = (blocks[name].to_numpy() for name in ("group", "rows", "successes", "high"))
+        starts = _pool_starts(groups, rows, successes)
+        return blocks.iloc[starts][[*by, "low"]].assign(
+            high=np.maximum.reduceat(high, starts),
+            rows=np.add.reduceat(rows, starts),
+            successes=np.add.reduceat(successes, starts),
+        )
 
     return pool
 
@@ -47,7 +68,7 @@ def fit_isotonic(scored: Scored) -> DataFrame:
     """Knots ``(knot_x, knot_y)`` of each group's least-squares map that never decreases.
 
     Pooling adjacent violators gives the same fit in any order. So tasks first pool their own ranges
-    of scores, and only the few blocks that survive meet in a last merge.
+    of scores, and the blocks that survive are merged in stretches of bounded length.
     """
     by = [*scored.by, "_all"]
     pool = _pooler(by)
@@ -59,18 +80,28 @@ def fit_isotonic(scored: Scored) -> DataFrame:
     blocks = scored.per_score().select(
         *scored.by, F.lit(0).alias("_all"), score.alias("low"), score.alias("high"), rows.alias("rows"), "successes"
     )
-    before = float("inf")
-    while True:
-        ranges = blocks.repartitionByRange(*scored.by, "low").sortWithinPartitions(*scored.by, "low")
-        blocks = stage(ranges.mapInPandas(pool_batches, blocks.schema))
-        if stored_rows(blocks) <= MAX_MERGE_BLOCKS or stored_rows(blocks) > before / 2:
-            break
-        before = stored_rows(blocks)
-    fit = blocks.groupBy(*by).applyInPandas(pool, blocks.schema)
+    ranges = blocks.repartitionByRange(*scored.by, "low").sortWithinPartitions(*scored.by, "low")
+    fit = _merge_stretches(stage(ranges.mapInPandas(pool_batches, blocks.schema)), by)
     ends = F.explode(F.array_distinct(F.array("low", "high")))
     return fit.select(*scored.by, ends.alias("knot_x"), (F.col("successes") / F.col("rows")).alias("knot_y"))
 
 
+def _merge_stretches(blocks: DataFrame, by: list[str]) -> DataFrame:
+    """Pool stretches of neighbouring blocks, shifting the borders by half a stretch in every other pass.
+
+    Two passes in a row that merge nothing have compared every block with its neighbours.
+    """
+    shifts, idle_passes = itertools.cycle((0, MAX_MERGE_BLOCKS // 2)), 0
+    while stored_rows(blocks) > MAX_MERGE_BLOCKS:
+        stretch = whole_quotient(F.col("position") + next(shifts), MAX_MERGE_BLOCKS)
+        stretches = ordering.with_position(blocks, ["low"], by).withColumn("_stretch", stretch).groupBy(*by, "_stretch")
+        before, blocks = stored_rows(blocks), stage(stretches.applyInPandas(_pooler(by), blocks.schema))
+        idle_passes = idle_passes + 1 if stored_rows(blocks) == before else 0
+        if idle_passes == 2:
+            return blocks
+    return blocks.groupBy(*by).applyInPandas(_pooler(by), blocks.schema)
+
+
 def apply_knots(scored: Scored, knots: DataFrame) -> DataFrame:
     """Add the ``calibrated_probability``: linear between the group's knots, constant beyond its ends."""
     knots = stage(knots)
@@ -98,21 +129,24 @@ def _shipped_map(scored: Scored, knots: DataFrame) -> Column:
 def _merged_map(scored: Scored, knots: DataFrame) -> DataFrame:
     """Sort the knots in among the rows; a map never falls, so running maxima find a row's segment."""
     by, score = list(scored.by), F.col(scored.score)
-    along = Window.partitionBy(*by).orderBy("knot_x")
+    following = {"_x1": ordering.min_before("knot_x", *by), "_y1": ordering.min_before("knot_y", *by)}
+    knots = ordering.accumulate(knots.withColumn("_descending", -F.col("knot_x")), ["_descending"], following)
     ends = {
         "_x0": F.col("knot_x"),
         "_y0": F.col("knot_y"),
-        "_x1": F.coalesce(F.lead("knot_x").over(along), "knot_x"),
-        "_y1": F.coalesce(F.lead("knot_y").over(along), "knot_y"),
+        "_x1": F.coalesce("_x1", "knot_x"),
+        "_y1": F.coalesce("_y1", "knot_y"),
     }
-    segments = knots.withColumns({scored.score: F.col("knot_x"), **ends}).drop("knot_x", "knot_y")
-    both = scored.rows.withColumn("_scored", F.lit(True)).unionByName(segments, allowMissingColumns=True)
+    segments = knots.withColumns({scored.score: F.col("knot_x"), **ends}).select(*by, scored.score, *ends)
+    # The number only spreads equal scores over ranges, and sorts a row after the knots, which have none.
+    numbered = scored.rows.withColumn("_row", F.monotonically_increasing_id())
     tallies = {name: ordering.max_before(name, *by) for name in ends}
     tallies["_lowest"] = ordering.Tally(F.min, "_y0", tuple(by), whole=True)
-    placed = ordering.accumulate(both, [scored.score, "_scored", scored.row_id], tallies).where(F.col("_scored"))
+    both = numbered.unionByName(segments, allowMissingColumns=True)
+    placed = ordering.accumulate(both, [scored.score, "_row"], tallies).dropna(subset="_row")
     x0, y0, x1, y1 = map(F.col, ends)
     value = F.coalesce(F.try_divide(y1 - y0, x1 - x0) * (score - x0) + y0, y0, "_lowest")
-    return placed.select(*scored.rows.columns, value.alias(CALIBRATED))
+    return placed.select(*scored.rows.columns, F.when(score.isNotNull(), value).alias(CALIBRATED))
 
 
 def holdout_check(scored: Scored, time: str) -> DataFrame:

@@ -88,7 +88,7 @@ def isotonic_by_hand(pairs: list[tuple[float, int]]) -> dict[float, float]:
 @pytest.fixture(params=["small", "large"])
 def map_size(request, monkeypatch, many_ranges):
     if request.param == "large":
-        monkeypatch.setattr(calibration, "MAX_MERGE_BLOCKS", 1)
+        monkeypatch.setattr(calibration, "MAX_MERGE_BLOCKS", 16)
         monkeypatch.setattr(calibration, "MAX_SHIPPED_KNOTS", 1)
 
 
@@ -101,6 +101,22 @@ def test_isotonic_fit_is_exact_when_pooled_in_pieces(spark, map_size, odd_foreca
     assert_rows(evaluation.calibrate_isotonic(session, odd_forecasts).drop("forecast_id"), expected)
 
 
+def test_a_fit_that_barely_pools_stays_exact_while_no_task_holds_all_blocks(spark, monkeypatch):
+    session, pooler = spark.newSession(), calibration._pooler
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 8)
+
+    def watched(by: list[str]):
+        pool = pooler(by)
+        return lambda blocks: pool(blocks) if len(blocks) <= 8 else pytest.fail("a task got too many blocks")
+
+    monkeypatch.setattr(calibration, "MAX_MERGE_BLOCKS", 8)
+    monkeypatch.setattr(calibration, "_pooler", watched)
+    pairs = [(step / 40, int(row < step)) for step in range(40) for row in range(40)] + [(1.0, 0)] * 50
+    fit = isotonic_by_hand(pairs)
+    knots = dict(as_tuples(calibration.fit_isotonic(scored(session, {"m": pairs})).drop("model")))
+    assert len(knots) > 24 and np.interp(list(fit), *zip(*sorted(knots.items()))) == pytest.approx(list(fit.values()))
+
+
 def test_new_scores_are_interpolated_and_clipped(spark, map_size):
     knots = calibration.fit_isotonic(scored(spark, {"m": [(0.1, 0), (0.2, 1), (0.3, 0), (0.4, 1), (0.4, 0), (0.8, 1)]}))
     new = scored(spark, {"m": [(score, 1) for score in (0.0, 0.15, 0.3, 0.6, 1.0)], "unfitted": [(0.5, 1)]})
