@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.config import LABEL
 from riskframe.operators import cleaning, metrics, reports
 from riskframe.sources import schemas
 from riskframe.sources.launch_files import read_raw_log
-from riskframe.sources.tables import read_table, require_replaceable, stage, write_table
+from riskframe.sources.tables import read_table, require_replaceable, write_table
 
 
 def eda_report(spark: SparkSession, raw_log: str, output: str) -> DataFrame:
     """Write raw status counts, and volume and success rate by period, family and country."""
     raw = read_raw_log(spark, raw_log)
-    launches = stage(cleaning.clean_launches(raw), "year", "decade", "rocket_family", "country", LABEL)
-    return write_table(reports.eda_report(raw, launches), output)
+    return write_table(reports.eda_report(raw, cleaning.clean_launches(raw)), output)
 
 
 def historical_dashboard(spark: SparkSession, features: str, output: str) -> DataFrame:

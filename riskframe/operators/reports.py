@@ -10,6 +10,8 @@ from riskframe.config import LABEL, MIN_CATEGORY_COUNT, OTHER, WEATHER_MEASURES
 from riskframe.functions import launch
 from riskframe.operators.categories import keep_if_frequent
 from riskframe.operators.ordering import top_ranked, with_rank
+from riskframe.session import in_parallel
+from riskframe.sources.tables import stage
 
 _MIN_DECADE_LAUNCHES = 5
 
@@ -34,36 +36,71 @@ def volume_by_period(launches: DataFrame) -> DataFrame:
     return periods.agg(F.count("*").alias("launches"))
 
 
-def rate_by_period(launches: DataFrame, period: str, min_launches: int = 1) -> DataFrame:
-    """Launches and success rate per year or decade, ranked from the earliest."""
-    rates = launches.groupBy(period).agg(*_rate()).where(F.col("launches") >= min_launches)
+def _rates(launches: DataFrame, key: str) -> DataFrame:
+    return launches.groupBy(key).agg(*_rate())
+
+
+def _rates_by_each(launches: DataFrame, *keys: str) -> list[DataFrame]:
+    """What ``_rates`` gives for each key, from one pass over the launches."""
+    grouped = launches.groupingSets([[key] for key in keys], *keys)
+    rates = stage(grouped.agg(F.array(*map(F.grouping, keys)).alias("summed_over"), *_rate()))
+    return [
+        rates.where(rates.summed_over[place] == 0).select(key, "launches", "success_rate")
+        for place, key in enumerate(keys)
+    ]
+
+
+def _earliest_first(rates: DataFrame, min_launches: int = 1) -> DataFrame:
     # Years have four digits, so this window ranks a few thousand rows at most.
-    return rates.withColumn("rank", F.row_number().over(Window.orderBy(period)))
+    rank = F.row_number().over(Window.orderBy(rates.columns[0]))
+    return rates.where(F.col("launches") >= min_launches).withColumn("rank", rank)
+
+
+def _most_launches(rates: DataFrame, k: int, min_launches: int = 1) -> DataFrame:
+    return top_ranked(rates.where(F.col("launches") >= min_launches), _busiest_first(rates.columns[0]), k)
+
+
+def _decade_slice(rates: DataFrame) -> DataFrame:
+    return _earliest_first(rates, _MIN_DECADE_LAUNCHES)
+
+
+def _country_slice(rates: DataFrame) -> DataFrame:
+    return _most_launches(rates, 8, MIN_CATEGORY_COUNT)
+
+
+def _family_slice(rates: DataFrame) -> DataFrame:
+    return _most_launches(rates.where(F.col("rocket_family_grouped") != OTHER), 10)
+
+
+def _payload_slice(rates: DataFrame) -> DataFrame:
+    ranked = top_ranked(rates.dropna(subset="payload_class"), ["payload_class"], len(launch.PAYLOAD_CLASSES))
+    return ranked.withColumn("payload_class", launch.payload_class_name("payload_class"))
+
+
+def _with_payload_class(features: DataFrame) -> DataFrame:
+    return features.withColumn("payload_class", launch.payload_class_no("payload_capacity_kg"))
 
 
 def busiest(launches: DataFrame, key: str, k: int, min_launches: int = 1) -> DataFrame:
     """Launches and success rate of the ``k`` most frequent values of ``key``, ranked; ties go by value."""
-    rates = launches.groupBy(key).agg(*_rate()).where(F.col("launches") >= min_launches)
-    return top_ranked(rates, _busiest_first(key), k)
+    return _most_launches(_rates(launches, key), k, min_launches)
 
 
 def rate_by_decade(features: DataFrame) -> DataFrame:
-    return rate_by_period(features, "decade", _MIN_DECADE_LAUNCHES)
+    return _decade_slice(_rates(features, "decade"))
 
 
 def rate_by_country(features: DataFrame) -> DataFrame:
-    return busiest(features, "country_grouped", 8, MIN_CATEGORY_COUNT)
+    return _country_slice(_rates(features, "country_grouped"))
 
 
 def rate_by_family(features: DataFrame) -> DataFrame:
-    return busiest(features.where(F.col("rocket_family_grouped") != OTHER), "rocket_family_grouped", 10)
+    return _family_slice(_rates(features, "rocket_family_grouped"))
 
 
 def rate_by_payload(features: DataFrame) -> DataFrame:
     """Launches and success rate per payload class, ranked from the lightest."""
-    rates = features.groupBy(launch.payload_class_no("payload_capacity_kg").alias("payload_class")).agg(*_rate())
-    ranked = top_ranked(rates.dropna(subset="payload_class"), ["payload_class"], len(launch.PAYLOAD_CLASSES))
-    return ranked.withColumn("payload_class", launch.payload_class_name("payload_class"))
+    return _payload_slice(_rates(_with_payload_class(features), "payload_class"))
 
 
 def rate_by_group(launches: DataFrame, column: str, min_count: int = MIN_CATEGORY_COUNT) -> DataFrame:
@@ -88,31 +125,41 @@ def _stack(tables: Mapping[str, DataFrame], heading: str) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, labelled)
 
 
+def _top_groups(families: DataFrame, countries: DataFrame) -> dict[str, DataFrame]:
+    return {"family": _most_launches(families, 15), "country": _most_launches(countries, 10)}
+
+
 def top_group_rates(launches: DataFrame) -> DataFrame:
     """Volume and success rate of the busiest ungrouped families and countries."""
-    sections = {"family": busiest(launches, "rocket_family", 15), "country": busiest(launches, "country", 10)}
-    return _stack(sections, "section")
+    return _stack(_top_groups(*_rates_by_each(launches, "rocket_family", "country")), "section")
 
 
 def eda_report(raw: DataFrame, launches: DataFrame) -> DataFrame:
     """Raw status counts, then volume and success rate by year, decade, family and country."""
+    statuses, (years, decades, families, countries) = in_parallel(
+        raw.sparkSession,
+        [lambda: status_counts(raw), lambda: _rates_by_each(launches, "year", "decade", "rocket_family", "country")],
+    )
     sections = {
-        "status": status_counts(raw).withColumn("success_rate", F.lit(None).cast("double")),
-        "year": rate_by_period(launches, "year"),
-        "decade": rate_by_period(launches, "decade"),
+        "status": statuses.withColumn("success_rate", F.lit(None).cast("double")),
+        "year": _earliest_first(years),
+        "decade": _earliest_first(decades),
     }
-    return _stack(sections, "section").unionByName(top_group_rates(launches))
+    return _stack(sections | _top_groups(families, countries), "section")
 
 
 def dashboard(features: DataFrame) -> DataFrame:
     """Success rates by decade, country, rocket family and payload class."""
+    decades, countries, families, payloads = _rates_by_each(
+        _with_payload_class(features), "decade", "country_grouped", "rocket_family_grouped", "payload_class"
+    )
     slices = {
-        "decade": rate_by_decade,
-        "country": rate_by_country,
-        "family": rate_by_family,
-        "payload": rate_by_payload,
+        "decade": _decade_slice(decades),
+        "country": _country_slice(countries),
+        "family": _family_slice(families),
+        "payload": _payload_slice(payloads),
     }
-    return _stack({name: rates(features) for name, rates in slices.items()}, "slice")
+    return _stack(slices, "slice")
 
 
 def rate_by_wind(launches: DataFrame, band_kmh: int = 10) -> DataFrame:

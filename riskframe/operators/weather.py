@@ -51,10 +51,11 @@ def current_days(files: DataFrame, responses: DataFrame) -> DataFrame:
 def top_launch_pads(launches: DataFrame, facilities: Facilities, top_n: int = TOP_PADS) -> DataFrame:
     """The ``top_n`` busiest pads whose earliest launch names a known facility, with their ``rank``."""
     busiest = [F.desc("launch_count"), "launch_site"]
-    pads = launches.groupBy("launch_site").agg(
-        F.count("*").alias("launch_count"), F.min(F.struct(TIME, ID, "location"))["location"].alias("location")
-    )
-    candidates = facilities.add_to(pads.orderBy(*busiest).limit(_CANDIDATES_PER_PAD * top_n), "launch_site")
+    # Counts and times fit a hash aggregate. Locations need a sort, so only the first launches of a few pads get one.
+    pads = launches.groupBy("launch_site").agg(F.count("*").alias("launch_count"), F.min(TIME).alias(TIME))
+    few_pads = F.broadcast(pads.orderBy(*busiest).limit(_CANDIDATES_PER_PAD * top_n))
+    debuts = launches.join(few_pads, ["launch_site", TIME]).groupBy("launch_site", "launch_count")
+    candidates = facilities.add_to(debuts.agg(F.min_by("location", ID).alias("location")), "launch_site")
     ranked = top_ranked(candidates.where(F.col("site_key").isNotNull()), busiest, top_n)
     return ranked.select("launch_site", "rank", "site_key", "lat", "lon", "launch_count")
 

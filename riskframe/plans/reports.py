@@ -43,7 +43,7 @@ def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_group_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Success rates of the 15 busiest families and the 10 busiest countries, ungrouped."""
-    return reports.top_group_rates(stage(Dataset(spark, data_dir).launches("rocket_family", "country", LABEL)))
+    return reports.top_group_rates(Dataset(spark, data_dir).launches())
 
 
 def rate_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
