@@ -1,6 +1,7 @@
 """The command line: ``python -m riskframe <job> --<path> ...``. A job's parameters are its options."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
 import typing
@@ -8,14 +9,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from riskframe.jobs import end_to_end, features, launches, reports, scoring, training, weather
+from riskframe.jobs import end_to_end, explanations, features, launches, reports, scoring, selection, training, weather
 from riskframe.plans.catalog import all_queries
 from riskframe.session import get_session
 from riskframe.sources.tables import write_table
 from riskframe.streaming import launches as launch_streams
 from riskframe.streaming import scores as score_streams
 from riskframe.streaming import weather as weather_streams
-from riskframe.streaming.runner import StreamRun
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
@@ -32,6 +32,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
 
 JOBS = (
     query,
+    launches.import_launch_log,
     launches.ingest_launch_files,
     launches.upsert_launches,
     launches.clean_launches,
@@ -54,13 +55,20 @@ JOBS = (
     training.train_forest,
     training.train_calibrated_forest,
     training.time_series_cv,
-    training.model_selection,
+    selection.model_selection,
+    selection.deploy_candidates,
+    selection.tune_grouping,
     scoring.model_round_trip,
     scoring.score_batch,
     scoring.score_scenarios,
-    scoring.top_reasons,
-    scoring.explain_flagged,
+    scoring.screen_scenarios,
     scoring.describe_model,
+    explanations.top_reasons,
+    explanations.explain_flagged,
+    explanations.global_importance,
+    explanations.failure_factors,
+    explanations.scenario_reasons,
+    explanations.explanation_report,
     end_to_end.raw_log_to_risk,
     launch_streams.stream_clean_launches,
     launch_streams.stream_upsert_launches,
@@ -80,8 +88,10 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
     for parameter in _parameters(function):
         option = f"--{parameter.name.replace('_', '-')}"
         kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
-        if kind is StreamRun:
-            _add_options(parser, StreamRun)
+        if dataclasses.is_dataclass(kind):
+            _add_options(parser, kind)
+        elif typing.get_origin(parameter.annotation) is Sequence:
+            parser.add_argument(option, type=kind, nargs="+", default=parameter.default)
         elif kind is bool:
             parser.add_argument(option, action="store_true")
         elif parameter.default is parameter.empty:
@@ -92,8 +102,8 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
 
 def _arguments(function: Callable, options: argparse.Namespace) -> dict:
     return {
-        parameter.name: StreamRun(**_arguments(StreamRun, options))
-        if parameter.annotation is StreamRun
+        parameter.name: parameter.annotation(**_arguments(parameter.annotation, options))
+        if dataclasses.is_dataclass(parameter.annotation)
         else getattr(options, parameter.name)
         for parameter in _parameters(function)
     }

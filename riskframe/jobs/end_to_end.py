@@ -1,20 +1,19 @@
 """The whole project as one job that can be stopped and started again."""
 
+import dataclasses
 import functools
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.config import ID, LABEL, PROBABILITY
+from riskframe.config import ID, LABEL, MIN_CATEGORY_COUNT, PROBABILITY
 from riskframe.jobs import features, launches, training
-from riskframe.jobs.reporting import finished_at, read_report, report
-from riskframe.ml.tree_model import TreeModel
+from riskframe.jobs.reporting import read_report, report, run_unless_done
+from riskframe.jobs.training import TrainingOptions
+from riskframe.ml.store import load_model
 from riskframe.operators import scoring
 from riskframe.sources import schemas, storage
 from riskframe.sources.tables import read_table, stored_rows, write_table
 
-log = logging.getLogger(__name__)
-
 
 def raw_log_to_risk(
     spark: SparkSession,
@@ -23,39 +22,45 @@ def raw_log_to_risk(
     weather_archive: str | None = None,
     capacity_patterns: str | None = None,
     facilities: str | None = None,
+    min_count: int = MIN_CATEGORY_COUNT,
+    options: TrainingOptions = TrainingOptions(),
 ) -> DataFrame:
     """Clean the log, build features, train and calibrate the model, then score every launch.
 
-    Each stage has its own folder under ``output``. A second run into the same ``output`` reuses a
-    stage if its report, which is written last, is there and is no older than that of its input.
+    Each stage has its own folder under ``output``. Its report, which is written last, records the
+    files, settings and earlier stage that it was made from. A second run reuses a stage only if all
+    of these are still the same.
     """
     clean, quality, feature_table, model, scores = (
         storage.join(output, name) for name in ("launches", "quality", "features", "model", "scores")
     )
+    lookups, once = (weather_archive, capacity_patterns, facilities), functools.partial(run_unless_done, spark)
 
-    def is_due(stage: str, source: str | None = None) -> bool:
-        finished = finished_at(spark, stage)
-        reusable = finished is not None and (source is None or finished >= finished_at(spark, source))
-        if reusable:
-            log.info("Reusing %s", stage)
-        return not reusable
+    def clean_rows() -> DataFrame:
+        return read_table(spark, clean, schemas.LAUNCHES)
 
     @functools.cache
     def split_rows() -> DataFrame:
-        return training.read_split_features(spark, feature_table)
-
-    if is_due(clean):
-        launches.clean_launches(spark, raw_log, clean)
-    clean_rows = read_table(spark, clean, schemas.LAUNCHES)
-    if is_due(quality, clean):
-        launches.write_quality_report(clean_rows, read_report(spark, clean)["rows_read"], quality)
-    if is_due(feature_table, clean):
-        sources = features.FeatureSources(weather_archive, capacity_patterns, facilities)
-        features.write_features(sources.features(spark, lambda: clean_rows), feature_table)
-    if is_due(model, feature_table):
-        training.fit_final_model(split_rows(), model)
-    if is_due(scores, model):
-        scored = scoring.with_risk(split_rows(), TreeModel.load(spark, model))
+        return training.read_split_features(spark, feature_table, test_share=options.test_share)
+
+    def check_quality() -> None:
+        launches.write_quality_report(clean_rows(), read_report(spark, clean)["rows_read"], quality)
+
+    def build_features() -> None:
+        features.write_features(features.FeatureSources(*lookups, min_count).features(spark, clean_rows), feature_table)
+
+    def train() -> None:
+        training.fit_final_model(split_rows(), model, options=options)
+
+    def score() -> None:
+        scored = scoring.with_risk(split_rows(), load_model(spark, model))
         table = write_table(scored.select(ID, "split", LABEL, PROBABILITY, scoring.RISK, scoring.BAND), scores)
         report(spark, scores, launches=stored_rows(table))
+
+    log_files, *lookup_files = (storage.fingerprint(spark, path) for path in (raw_log, *lookups))
+    cleaned = once(clean, {"raw_log": log_files}, lambda: launches.clean_launches(spark, raw_log, clean))
+    once(quality, {"launches": cleaned}, check_quality)
+    built = once(feature_table, {"launches": cleaned, "lookups": lookup_files, "min_count": min_count}, build_features)
+    trained = once(model, {"features": built, **dataclasses.asdict(options)}, train)
+    once(scores, {"model": trained}, score)
     return spark.read.parquet(scores)

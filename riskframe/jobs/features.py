@@ -6,20 +6,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.config import HISTORY_KEYS, ID, OTHER
+from riskframe.config import CATEGORIES, HISTORY_KEYS, ID, LABEL, MIN_CATEGORY_COUNT, OTHER
 from riskframe.jobs.launches import clean_launches
-from riskframe.jobs.reporting import report
+from riskframe.jobs.reporting import report, run_unless_done
 from riskframe.jobs.weather import load_weather
 from riskframe.operators import cleaning, merging, profiling
 from riskframe.operators.features import HISTORY_COLUMNS, SOURCE_COLUMNS, with_base_features, with_features
 from riskframe.operators.lookup import Capacities
 from riskframe.session import in_parallel
-from riskframe.sources import lookups, schemas
+from riskframe.sources import lookups, schemas, storage
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.launch_files import parse_deliveries, read_deliveries, read_raw_log
-from riskframe.sources.tables import read_table, stage, write_table
+from riskframe.sources.tables import read_table, stage, stored_rows, write_table
 
 REFRESHED_FEATURES = schemas.columns(schemas.BASE_FEATURES, is_new="boolean")
+# The stored table also keeps what the features are made from. A launch that became invalid stays, without a label.
+_STORED_FEATURES = schemas.columns(REFRESHED_FEATURES, **dict.fromkeys(CATEGORIES, "string"), revision="int")
 
 
 def load_capacities(spark: SparkSession, capacity_patterns: str | None) -> Capacities:
@@ -28,11 +30,15 @@ def load_capacities(spark: SparkSession, capacity_patterns: str | None) -> Capac
 
 @dataclass(frozen=True)
 class FeatureSources:
-    """Where the feature table's other inputs lie. Without a path, a lookup is the built-in one."""
+    """Where the feature table's other inputs lie, and from how many launches a category keeps its name.
+
+    Without a path, a lookup is the built-in one.
+    """
 
     weather_archive: str | None = None
     capacity_patterns: str | None = None
     facilities: str | None = None
+    min_count: int = MIN_CATEGORY_COUNT
 
     def features(self, spark: SparkSession, make_launches: Callable[[], DataFrame], **history: bool) -> DataFrame:
         """All features of the launches, which are made while the other inputs are being loaded."""
@@ -44,11 +50,15 @@ class FeatureSources:
                 lambda: load_weather(spark, self.weather_archive, self.facilities) if self.weather_archive else None,
             ],
         )
-        return with_features(*inputs, **history)
+        return with_features(*inputs, self.min_count, **history)
 
 
 def build_base_features(
-    spark: SparkSession, clean_table: str, output: str, capacity_patterns: str | None = None
+    spark: SparkSession,
+    clean_table: str,
+    output: str,
+    capacity_patterns: str | None = None,
+    min_count: int = MIN_CATEGORY_COUNT,
 ) -> DataFrame:
     """Write capacity, track-record and grouped-category features for a stored clean table."""
     launches, capacities = in_parallel(
@@ -58,7 +68,7 @@ def build_base_features(
             lambda: load_capacities(spark, capacity_patterns),
         ],
     )
-    return _write_checked(with_base_features(launches, capacities), schemas.BASE_FEATURES.names, output)
+    return _write_checked(with_base_features(launches, capacities, min_count), schemas.BASE_FEATURES.names, output)
 
 
 def build_features(
@@ -69,9 +79,10 @@ def build_features(
     weather_archive: str | None = None,
     capacity_patterns: str | None = None,
     facilities: str | None = None,
+    min_count: int = MIN_CATEGORY_COUNT,
 ) -> DataFrame:
     """Go from the raw log and the weather archive to the clean table and the full feature table."""
-    sources = FeatureSources(weather_archive, capacity_patterns, facilities)
+    sources = FeatureSources(weather_archive, capacity_patterns, facilities, min_count)
     return write_features(sources.features(spark, lambda: clean_launches(spark, raw_log, clean_table)), output)
 
 
@@ -110,30 +121,40 @@ def refresh_features(
 ) -> DataFrame:
     """Bring the stored features of ``raw_log`` up to date with all delivered launches and corrections.
 
-    One late launch moves the record of every later launch of its country, and the mean that first
-    flights get. So features are computed afresh and published as a whole new version of the table.
+    The log is cleaned only when it is new to ``output``. If the deliveries change no launch, nothing
+    more is done. Otherwise track records are counted again, since one late launch moves those of all
+    later launches of its country, and only the rows whose features differ are written.
     ``is_new`` marks the launches that had no features before the deliveries.
     """
-    table = KeyedTable(spark, output, REFRESHED_FEATURES, [ID])
-    capacities, before, delivered = in_parallel(
+    table = KeyedTable(spark, output, _STORED_FEATURES, [ID], ["revision"])
+    capacities = load_capacities(spark, capacity_patterns)
+
+    def store_earlier_features() -> None:
+        launches = stage(cleaning.clean_launches(read_raw_log(spark, raw_log)), *HISTORY_COLUMNS)
+        table.replace(with_base_features(launches, capacities).withColumn("is_new", F.lit(False)).to(_STORED_FEATURES))
+
+    inputs = {"files": [storage.fingerprint(spark, path) for path in (raw_log, capacity_patterns)]}
+    _, delivered = in_parallel(
         spark,
         [
-            lambda: load_capacities(spark, capacity_patterns),
-            lambda: stage(cleaning.clean_launches(read_raw_log(spark, raw_log)), *HISTORY_COLUMNS),
+            lambda: run_unless_done(spark, output, inputs, store_earlier_features),
             lambda: stage(merging.standing_records(parse_deliveries(read_deliveries(spark, deliveries)))),
         ],
     )
-
-    def store_earlier_features() -> None:
-        if not table.exists():
-            table.replace(with_base_features(before, capacities).withColumn("is_new", F.lit(False)))
-
-    def merged_features() -> DataFrame:
-        known = before.join(delivered, ID, "left_semi").select(ID, F.lit(False).alias("is_new"))
-        arrived = cleaning.clean_launches(delivered).select(*HISTORY_COLUMNS).join(known, ID, "left").fillna(True)
-        untouched = before.join(delivered, ID, "left_anti").withColumn("is_new", F.lit(False))
-        return with_base_features(untouched.unionByName(arrived), capacities)
-
-    _, refreshed = in_parallel(spark, [store_earlier_features, merged_features])
-    table.replace(refreshed)
-    return table.read()
+    _take_in(table, delivered, capacities)
+    return table.read().dropna(subset=LABEL).select(*REFRESHED_FEATURES.names)
+
+
+def _take_in(table: KeyedTable, delivered: DataFrame, capacities: Capacities) -> None:
+    stored, valid = table.read(), cleaning.clean_launches(delivered).select(*HISTORY_COLUMNS)
+    affected = stage(stored.join(delivered, ID, "left_semi").select(*HISTORY_COLUMNS, "is_new"))
+    invalid = affected.select(ID).join(valid, ID, "left_anti")
+    latest = valid.unionByName(invalid, allowMissingColumns=True).join(affected.select(ID, "is_new"), ID, "left")
+    changed = stage(latest.fillna(True, ["is_new"]).subtract(affected))
+    if not stored_rows(changed):
+        return
+    merged = stored.select(*changed.columns).join(changed, ID, "left_anti").union(changed)
+    fresh = with_base_features(merged.dropna(subset=LABEL), capacities).to(_STORED_FEATURES).drop("revision")
+    differing = fresh.join(stored, fresh.columns, "left_anti")
+    rewritten = differing.unionByName(changed.where(F.col(LABEL).isNull()), allowMissingColumns=True)
+    table.merge(rewritten.withColumn("revision", F.lit(table.next_part())))

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +31,19 @@ def read_report(spark: SparkSession, folder: str) -> dict | None:
         return None
 
 
-def finished_at(spark: SparkSession, folder: str) -> datetime | None:
-    """When a job last finished in ``folder``, if one has."""
-    found = read_report(spark, folder)
-    return datetime.fromisoformat(found["finished_at"]) if found else None
+def run_unless_done(spark: SparkSession, folder: str, inputs: dict, work: Callable[[], object]) -> str:
+    """Do ``work`` unless the report in ``folder`` says that it was finished for the same ``inputs``.
+
+    Returns when it was finished, for work that reads ``folder`` to list among its own inputs.
+    """
+    if (read_report(spark, folder) or {}).get("inputs") == inputs:
+        log.info("Reusing %s", folder)
+    else:
+        storage.write_json(spark, storage.join(folder, REPORT_FILE), {})
+        work()
+        finished = {**(read_report(spark, folder) or {}), "inputs": inputs, "finished_at": datetime.now(UTC)}
+        storage.write_json(spark, storage.join(folder, REPORT_FILE), finished)
+    return read_report(spark, folder)["finished_at"]
 
 
 def as_records(summary: DataFrame) -> list[dict]:

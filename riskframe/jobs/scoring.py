@@ -1,24 +1,20 @@
-"""Jobs that score and explain with a stored model."""
+"""Jobs that screen scenarios, and that score with a stored model of any kind."""
 
-import logging
-
-from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.config import ID, LABEL, MODEL_INPUTS, PROBABILITY, TIME
-from riskframe.functions.risk import is_flagged
+from riskframe.config import CATEGORIES, ID, LABEL, MIN_CATEGORY_COUNT, MODEL_INPUTS, PROBABILITY, TEST_SHARE, TIME
 from riskframe.jobs import training
 from riskframe.jobs.reporting import report
-from riskframe.ml.metadata import FOREST, ModelMetadata, metadata_table, operating_threshold
-from riskframe.ml.tree_model import TreeModel
-from riskframe.operators import attribution, metrics, scoring, splits
+from riskframe.jobs.training import TrainingOptions
+from riskframe.ml.metadata import ModelMetadata, metadata_table, operating_threshold
+from riskframe.ml.store import Model, load_model
+from riskframe.operators import categories, cleaning, metrics, scoring, screening
 from riskframe.operators.scoring import RISK, SCENARIO_ID
 from riskframe.session import in_parallel
-from riskframe.sources import lookups, schemas
-from riskframe.sources.tables import read_table, spread, stage, write_table
-
-log = logging.getLogger(__name__)
+from riskframe.sources import schemas
+from riskframe.sources.launch_files import read_raw_log
+from riskframe.sources.tables import read_all_columns, read_table, stage, stored_rows, write_table
 
 # Two vehicles that any usable model tells apart: earlier flights, their success rate, and age in days.
 _SANITY_VEHICLES = (("mature", 150, 0.98, 3600), ("unproven", 2, 0.5, 60))
@@ -32,7 +28,7 @@ def read_scenarios(spark: SparkSession, path: str) -> DataFrame:
 
 def score_batch(spark: SparkSession, features: str, model: str, output: str) -> DataFrame:
     """Write the success probability and risk score of every launch in a stored feature table."""
-    scored = scoring.with_risk(read_table(spark, features, schemas.FEATURES), TreeModel.load(spark, model))
+    scored = scoring.with_risk(read_table(spark, features, schemas.FEATURES), load_model(spark, model))
     return write_table(scored.select(ID, TIME, LABEL, PROBABILITY, RISK), output)
 
 
@@ -42,76 +38,86 @@ def score_scenarios(
     """Write hypothetical launches with their completed inputs, probabilities, risk, band and label."""
     scored = scoring.score_scenarios(
         read_scenarios(spark, scenarios),
-        TreeModel.load(spark, model),
+        load_model(spark, model),
         operating_threshold(spark, model),
         country_like_site,
     )
     return write_table(scored.select(SCENARIO_ID, *MODEL_INPUTS, *scoring.VERDICT_COLUMNS), output)
 
 
-def top_reasons(
-    spark: SparkSession, features: str, model: str, output: str, feature_labels: str | None = None, top_k: int = 5
+def screen_scenarios(
+    spark: SparkSession, scenarios: str, raw_log: str, output: str, quarantine: str, min_count: int = MIN_CATEGORY_COUNT
 ) -> DataFrame:
-    """Write, for every launch in a stored feature table, the inputs that move its score most."""
-    rows = read_table(spark, features, schemas.FEATURES)
-    explainer = attribution.Explainer(TreeModel.load(spark, model), attribution.draw_background(rows))
-    labels = attribution.input_labels(lookups.feature_labels(spark, feature_labels))
-    return write_table(attribution.top_reasons(explainer.explain(spread(rows, ID)), labels, top_k, ID), output)
+    """Pass sound scenarios on unchanged, and quarantine those with unknown categories or impossible numbers.
+
+    Quarantined scenarios keep all their columns and name their faulty inputs. Returns every scenario's verdict.
+    """
+    submitted = read_all_columns(spark, scenarios, schemas.SCENARIOS, required=[SCENARIO_ID])
+    known = categories.grouped_counts(cleaning.clean_launches(read_raw_log(spark, raw_log)), CATEGORIES, min_count)
+    screened = screening.with_faults(submitted, known)
+    accepted, rejected = in_parallel(
+        spark,
+        [
+            lambda: write_table(screened.where("accepted").select(*submitted.columns), output),
+            lambda: write_table(screened.where("NOT accepted").drop("accepted"), quarantine),
+        ],
+    )
+    report(spark, output, accepted=stored_rows(accepted), quarantined=stored_rows(rejected))
+    return screened.select(SCENARIO_ID, "accepted", "faults", "faulty_inputs")
 
 
-def explain_flagged(
-    spark: SparkSession, features: str, model: str, output: str, feature_labels: str | None = None
-) -> DataFrame:
-    """Write the contribution of every input to each test launch that the model flags as a failure."""
-    rows, forest = read_table(spark, features, schemas.FEATURES), TreeModel.load(spark, model)
-    threshold = operating_threshold(spark, model)
-    scored = stage(forest.transform(splits.time_split(rows).where(~splits.is_training())))
-    flagged = scored.where(is_flagged(PROBABILITY, threshold)).repartition(spark.sparkContext.defaultParallelism, ID)
-    explainer = attribution.Explainer(forest, attribution.draw_background(rows))
-    labels = attribution.input_labels(lookups.feature_labels(spark, feature_labels))
-    ranked = attribution.ranked_inputs(explainer.explain(flagged), labels, len(MODEL_INPUTS), ID, LABEL, PROBABILITY)
-    context = {"base_value": F.lit(explainer.base_value).cast("double"), "threshold": F.lit(threshold)}
-    return write_table(ranked.withColumns(context), output)
-
-
-def describe_model(spark: SparkSession, features: str, model: str, output: str) -> DataFrame:
-    """Write metadata for a model that came without any: threshold and figures on the test launches."""
-    test = splits.time_split(read_table(spark, features, schemas.FEATURES)).where(~splits.is_training())
-    scored = metrics.Scored(stage(TreeModel.load(spark, model).transform(test), ID, LABEL, PROBABILITY).dropna())
+def measured_metadata(model: Model, test: DataFrame) -> ModelMetadata:
+    """What the model is, with its best threshold, ROC AUC and Brier score on the ``test`` launches."""
+    scored = metrics.Scored(stage(model.transform(test), ID, LABEL, PROBABILITY).dropna())
     figures, best = in_parallel(
-        spark,
+        test.sparkSession,
         [
             lambda: metrics.accuracy_figures(scored).first(),
             lambda: metrics.best_threshold(metrics.failure_points(scored)).first(),
         ],
     )
-    ModelMetadata(FOREST, "isotonic", best.threshold, figures.roc_auc, figures.brier_score).save(spark, output)
+    return ModelMetadata(model.model_type, model.calibration, best.threshold, figures.roc_auc, figures.brier_score)
+
+
+def describe_model(
+    spark: SparkSession, features: str, model: str, output: str, test_share: float = TEST_SHARE
+) -> DataFrame:
+    """Write metadata for a model that came without any: threshold and figures on the test launches."""
+    _, test = training.sides(training.read_split_features(spark, features, test_share=test_share))
+    measured_metadata(load_model(spark, model), test).save(spark, output)
     return metadata_table(spark, output)
 
 
-def sanity_check(spark: SparkSession, model: Transformer) -> dict:
-    """Whether the model finds an unproven vehicle riskier than a mature one."""
+def require_sensible(spark: SparkSession, model: Model) -> dict:
+    """Stop unless the model gives an unproven vehicle a higher risk score than a mature one."""
     vehicles = scoring.complete_inputs(spark.createDataFrame(_SANITY_VEHICLES, _SANITY_COLUMNS).coalesce(1))
-    chances = dict(model.transform(vehicles).select("name", PROBABILITY).collect())
-    passed = chances["unproven"] < chances["mature"]
-    if not passed:
-        log.warning("The model does not find an unproven vehicle riskier than a mature one: %s", chances)
-    return {"success_probability": chances, "unproven_is_riskier": passed}
-
-
-def model_round_trip(spark: SparkSession, features: str, scenarios: str, model: str, output: str) -> DataFrame:
-    """Train and save the final model, load it again, and write how both versions score the scenarios."""
-    trained = training.fit_final_model(training.read_split_features(spark, features), model).model
-    loaded, metadata = TreeModel.load(spark, model), ModelMetadata.load(spark, model)
-    before = trained.transform(scoring.complete_inputs(read_scenarios(spark, scenarios)))
-    both = loaded.transform(before.withColumnRenamed(PROBABILITY, "probability_before")).select(
-        SCENARIO_ID,
-        "probability_before",
-        F.col(PROBABILITY).alias("probability_after"),
-        F.lit(metadata.model_type).alias("model_type"),
-        F.lit(metadata.calibration).alias("calibration"),
-        F.lit(metadata.threshold).alias("threshold"),
-    )
-    table = write_table(both, output)
-    report(spark, output, sanity_check=sanity_check(spark, loaded))
+    risks = dict(scoring.with_risk(vehicles, model).select("name", RISK).collect())
+    if None in risks.values() or risks["unproven"] <= risks["mature"]:
+        raise ValueError(f"The model does not find an unproven vehicle riskier than a mature one: {risks}")
+    return {RISK: risks, "unproven_is_riskier": True}
+
+
+def before_and_after(scenarios: DataFrame, trained: Model, loaded: Model) -> DataFrame:
+    """Each scenario's success probability from a model and from its loaded copy."""
+    before = trained.transform(scoring.complete_inputs(scenarios)).withColumnRenamed(PROBABILITY, "probability_before")
+    after = F.col(PROBABILITY).alias("probability_after")
+    return loaded.transform(before).select(SCENARIO_ID, "probability_before", after)
+
+
+def model_round_trip(
+    spark: SparkSession,
+    features: str,
+    scenarios: str,
+    model: str,
+    output: str,
+    options: TrainingOptions = TrainingOptions(),
+) -> DataFrame:
+    """Train and save the final model, load and check it, and write how both versions score the scenarios."""
+    rows = training.read_split_features(spark, features, test_share=options.test_share)
+    trained = training.fit_final_model(rows, model, options=options).model
+    loaded, metadata = load_model(spark, model), ModelMetadata.load(spark, model)
+    sanity_check = require_sensible(spark, loaded)
+    facts = {fact: F.lit(getattr(metadata, fact)) for fact in ("model_type", "calibration", "threshold")}
+    table = write_table(before_and_after(read_scenarios(spark, scenarios), trained, loaded).withColumns(facts), output)
+    report(spark, output, sanity_check=sanity_check)
     return table

@@ -2,19 +2,19 @@
 
 import functools
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.config import ID, LABEL, PROBABILITY, TIME_ORDER
+from riskframe.config import ID, LABEL, PROBABILITY, TEST_SHARE, TIME_ORDER
 from riskframe.functions import risk
 from riskframe.jobs.reporting import as_records, report
 from riskframe.ml.calibrated import CrossCalibrated
-from riskframe.ml.learners import Boosted, Forest, Logistic
-from riskframe.ml.metadata import FOREST, ModelMetadata
-from riskframe.ml.tree_model import TreeModel
+from riskframe.ml.learners import MAX_TRAINING_ROWS, Boosted, Forest, Learner, Logistic
+from riskframe.ml.metadata import ModelMetadata
+from riskframe.ml.store import Model, save_model
 from riskframe.operators import metrics, ordering, profiling, splits
 from riskframe.operators.metrics import Scored
 from riskframe.session import in_parallel
@@ -22,23 +22,36 @@ from riskframe.sources import schemas, storage
 from riskframe.sources.tables import read_first_table, read_table, stage, write_table
 
 RAW_PROBABILITY = "raw_probability"
-# A candidate whose ROC AUC is further than this below the best has lost its ranking.
-AUC_TOLERANCE = 0.05
+
+
+@dataclass(frozen=True)
+class TrainingOptions:
+    """The latest share of launches to test on, the number of folds, and the most rows that a learner is fitted on.
+
+    Calibration, evaluation and scoring always use every row.
+    """
+
+    test_share: float = TEST_SHARE
+    folds: int = splits.FOLDS
+    max_training_rows: int = MAX_TRAINING_ROWS
+
+    def learner(self, kind: type[Learner]) -> Learner:
+        return kind(max_training_rows=self.max_training_rows)
 
 
 class TrainingRun(NamedTuple):
-    model: TreeModel
+    model: Model
     metadata: ModelMetadata
     predictions: DataFrame
 
 
-def read_split_features(spark: SparkSession, *paths: str | None) -> DataFrame:
-    """The first readable feature table with each row's ``split`` side, stored for repeated passes."""
-    features = read_first_table(spark, [path for path in paths if path], schemas.FEATURES)
-    return stage(splits.time_split(features))
+def read_split_features(spark: SparkSession, *paths: str | None, test_share: float = TEST_SHARE) -> DataFrame:
+    """The first readable feature table, with each row's ``split`` side."""
+    return splits.split_stored(read_first_table(spark, [path for path in paths if path], schemas.FEATURES), test_share)
 
 
-def _sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The training rows and the test rows."""
     return rows.where(splits.is_training()), rows.where(~splits.is_training())
 
 
@@ -51,10 +64,12 @@ def _summaries(spark: SparkSession, **tables: Callable[[], DataFrame]) -> dict[s
     return dict(zip(tables, in_parallel(spark, [lambda make=make: as_records(make()) for make in tables.values()])))
 
 
-def train_logistic(spark: SparkSession, features: str, output: str) -> DataFrame:
+def train_logistic(
+    spark: SparkSession, features: str, output: str, options: TrainingOptions = TrainingOptions()
+) -> DataFrame:
     """Train the class-balanced logistic baseline, and write its prediction for every launch."""
-    rows = read_split_features(spark, features)
-    scored = Logistic().fit(rows.where(splits.is_training())).transform(rows)
+    rows = read_split_features(spark, features, test_share=options.test_share)
+    scored = options.learner(Logistic).fit(rows.where(splits.is_training())).transform(rows)
     label = risk.likelier_label(PROBABILITY).alias("predicted_label")
     predictions = write_table(scored.select(ID, "split", LABEL, PROBABILITY, label), output)
     test = Scored(predictions.where(~splits.is_training()))
@@ -68,33 +83,49 @@ def train_logistic(spark: SparkSession, features: str, output: str) -> DataFrame
     return predictions
 
 
-def _train_and_test(spark: SparkSession, learner: Estimator, features: str, output: str) -> DataFrame:
-    training, test = _sides(read_split_features(spark, features))
-    predictions = write_table(learner.fit(training).transform(test).select(ID, LABEL, PROBABILITY), output)
+def _train_and_test(
+    spark: SparkSession, kind: type[Learner], features: str, output: str, options: TrainingOptions
+) -> DataFrame:
+    training, test = sides(read_split_features(spark, features, test_share=options.test_share))
+    scored = options.learner(kind).fit(training).transform(test)
+    predictions = write_table(scored.select(ID, LABEL, PROBABILITY), output)
     report(spark, output, test=as_records(metrics.ranking_figures(Scored(predictions))))
     return predictions
 
 
-def train_boosted(spark: SparkSession, features: str, output: str) -> DataFrame:
+def train_boosted(
+    spark: SparkSession, features: str, output: str, options: TrainingOptions = TrainingOptions()
+) -> DataFrame:
     """Train boosted trees as a rival to the forest, and write their predictions for the test launches."""
-    return _train_and_test(spark, Boosted(), features, output)
+    return _train_and_test(spark, Boosted, features, output, options)
 
 
-def train_forest(spark: SparkSession, features: str, output: str) -> DataFrame:
+def train_forest(
+    spark: SparkSession, features: str, output: str, options: TrainingOptions = TrainingOptions()
+) -> DataFrame:
     """Train the forest without calibration, and write its predictions for the test launches."""
-    return _train_and_test(spark, Forest(), features, output)
+    return _train_and_test(spark, Forest, features, output, options)
 
 
 def train_calibrated_forest(
-    spark: SparkSession, features: str, output: str, fallback_features: str | None = None, calibration: str = "isotonic"
+    spark: SparkSession,
+    features: str,
+    output: str,
+    fallback_features: str | None = None,
+    calibration: str = "isotonic",
+    options: TrainingOptions = TrainingOptions(),
 ) -> DataFrame:
     """Train, calibrate, evaluate and save the final forest, with its threshold, curves and test predictions."""
-    rows = read_split_features(spark, features, fallback_features)
-    return fit_final_model(rows, output, calibration, compare_raw=True).predictions
+    rows = read_split_features(spark, features, fallback_features, test_share=options.test_share)
+    return fit_final_model(rows, output, calibration, compare_raw=True, options=options).predictions
 
 
 def fit_final_model(
-    rows: DataFrame, folder: str, calibration: str = "isotonic", compare_raw: bool = False
+    rows: DataFrame,
+    folder: str,
+    calibration: str = "isotonic",
+    compare_raw: bool = False,
+    options: TrainingOptions = TrainingOptions(),
 ) -> TrainingRun:
     """Train and save the calibrated forest on rows that have their ``split`` side.
 
@@ -102,10 +133,10 @@ def fit_final_model(
     is chosen on the test rows, so the figures at that threshold are optimistic.
     """
     spark = rows.sparkSession
-    training, test = _sides(rows)
-    learners, scores = [CrossCalibrated(Forest(), calibration)], {"calibrated": PROBABILITY}
+    (training, test), forest = sides(rows), options.learner(Forest)
+    learners, scores = [CrossCalibrated(forest, calibration, options.folds)], {"calibrated": PROBABILITY}
     if compare_raw:
-        learners.append(Forest())
+        learners.append(forest)
         scores = {"raw": RAW_PROBABILITY, **scores}
     model, *plain = in_parallel(spark, [functools.partial(learner.fit, training) for learner in learners])
     if compare_raw:
@@ -134,58 +165,30 @@ def fit_final_model(
             choose_threshold,
             judge_calibration,
             lambda: as_records(metrics.ranking_figures(rivals)),
-            lambda: model.save(spark, folder),
+            lambda: save_model(spark, model, folder),
         ],
     )
     final = next(figures for figures in ranking if figures["model"] == "calibrated")
-    metadata = ModelMetadata(FOREST, calibration, threshold, final["roc_auc"], final["brier_score"])
+    metadata = ModelMetadata(model.model_type, model.calibration, threshold, final["roc_auc"], final["brier_score"])
     metadata.save(spark, folder)
     report(spark, folder, test=ranking, calibration=calibration_errors, threshold=threshold, classes=classes)
     return TrainingRun(model, metadata, predictions)
 
 
-def time_series_cv(spark: SparkSession, features: str, output: str, folds: int = splits.FOLDS) -> DataFrame:
+def time_series_cv(
+    spark: SparkSession, features: str, output: str, options: TrainingOptions = TrainingOptions()
+) -> DataFrame:
     """Test a forest on each of the latest blocks of launches, trained on everything before that block."""
     numbered = ordering.with_position(read_table(spark, features, schemas.FEATURES), TIME_ORDER)
-    rows = stage(splits.with_expanding_fold(numbered, folds))
+    rows = stage(splits.with_expanding_fold(numbered, options.folds))
     windows = as_records(rows.select("fold", "train_rows").dropna().distinct())
 
     def predict(fold: int, train_rows: int) -> DataFrame:
-        return Forest().fit(rows.where(F.col("position") < train_rows)).transform(rows.where(F.col("fold") == fold))
+        forest = options.learner(Forest).fit(rows.where(F.col("position") < train_rows))
+        return forest.transform(rows.where(F.col("fold") == fold))
 
     tested = in_parallel(spark, [functools.partial(predict, **window) for window in windows])
     scored = _union(tested) if tested else rows.limit(0).withColumn(PROBABILITY, F.lit(None).cast("double"))
     predictions = write_table(scored.select(ID, "fold", "train_rows", LABEL, PROBABILITY), output)
     report(spark, output, folds=as_records(metrics.ranking_figures(Scored(predictions, ["fold"])).orderBy("fold")))
     return predictions
-
-
-def select_candidate(figures: list[dict]) -> str:
-    """The candidate with the lowest Brier score among those that rank nearly as well as the best."""
-    aucs = [line["roc_auc"] for line in figures if line["roc_auc"] is not None]
-    eligible = [line for line in figures if not aucs or line["roc_auc"] >= max(aucs) - AUC_TOLERANCE]
-    return min(eligible, key=lambda line: (line["brier_score"], line["candidate"]))["candidate"]
-
-
-def model_selection(spark: SparkSession, features: str, output: str) -> DataFrame:
-    """Train four candidates on one split; write their test predictions and a comparison that selects one."""
-    training, test = _sides(read_split_features(spark, features))
-    candidates = {
-        "logistic": Logistic(),
-        "boosted": Boosted(),
-        "forest_isotonic": CrossCalibrated(Forest()),
-        "boosted_isotonic": CrossCalibrated(Boosted()),
-    }
-
-    def predict(name: str) -> DataFrame:
-        scored = candidates[name].fit(training).transform(test)
-        return scored.select(F.lit(name).alias("candidate"), ID, LABEL, PROBABILITY)
-
-    predicted = in_parallel(spark, [functools.partial(predict, name) for name in candidates])
-    predictions = write_table(_union(predicted), storage.join(output, "predictions"))
-    figures = stage(metrics.accuracy_figures(Scored(predictions, ["candidate"])), "candidate", "roc_auc", "brier_score")
-    chosen = select_candidate(as_records(figures))
-    marked = figures.withColumn("selected", F.col("candidate") == chosen)
-    comparison = write_table(marked, storage.join(output, "comparison"))
-    report(spark, output, selected=chosen, candidates=as_records(comparison))
-    return predictions.join(F.broadcast(comparison), "candidate")

@@ -1,90 +1,132 @@
 """Cross-validated calibration of any learner, after Zadrozny and Elkan (2002)."""
 
 import functools
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from typing import Literal
+from typing import Literal, get_args
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import Estimator, Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.config import ID, LABEL, MODEL_INPUTS, PROBABILITY
-from riskframe.ml.leaves import Knots
-from riskframe.ml.tree_model import MAX_MODEL_ROWS, TreeModel
+from riskframe.config import ID, LABEL, MODEL_INPUTS, PROBABILITY, TIME_ORDER
+from riskframe.ml.leaves import Sigmoid
+from riskframe.ml.models import BoostedModel, LinearModel
+from riskframe.ml.tree_model import KNOTS_TABLE, MAX_MODEL_ROWS, TreeModel, knots_by_member
 from riskframe.operators import calibration, splits
 from riskframe.operators.metrics import Scored
 from riskframe.session import in_parallel
-from riskframe.sources.tables import collect_at_most, stage
+from riskframe.sources import schemas, storage
+from riskframe.sources.tables import read_table, stage, stored_rows, write_table
 
 Method = Literal["isotonic", "sigmoid"]
+Member = TreeModel | LinearModel | BoostedModel
 
-# A sigmoid is stored as this many straight pieces over the scores 0 to 1.
-_SIGMOID_PIECES = 2048
+_MEMBER = "member_no"
 
 
 class CrossCalibrated(Estimator):
-    """Per fold, fits the learner on the other folds and a calibration map on the fold itself.
+    """Per fold, fits the learner on the other folds and a calibration map on all rows of the fold itself.
 
-    The model averages the calibrated scores. Training rows need their ``position`` in time.
-    ``parallelism`` folds are trained at the same time.
+    The model averages the calibrated scores. Folds are filled in the order of ``order_by``, and
+    ``parallelism`` of them are trained at the same time.
     """
 
     def __init__(
-        self, learner: Estimator, method: Method = "isotonic", folds: int = splits.FOLDS, parallelism: int = 5
+        self,
+        learner: Estimator,
+        method: Method = "isotonic",
+        folds: int = splits.FOLDS,
+        parallelism: int = 5,
+        order_by: Sequence[str] = TIME_ORDER,
     ) -> None:
         super().__init__()
-        if method not in _FITS:
-            raise ValueError(f"The calibration method must be one of {', '.join(_FITS)}, not {method!r}")
-        self.learner, self.method, self.folds, self.parallelism = learner, method, folds, parallelism
-
-    def _fit(self, dataset: DataFrame) -> Transformer:
-        rows = stage(splits.with_stratified_fold(dataset.select(ID, "position", LABEL, *MODEL_INPUTS), self.folds))
+        if method not in get_args(Method):
+            raise ValueError(f"The calibration method must be one of {', '.join(get_args(Method))}, not {method!r}")
+        self.learner, self.method, self.folds = learner, method, folds
+        self.parallelism, self.order_by = parallelism, order_by
+
+    def _fit(self, dataset: DataFrame) -> "TreeModel | CalibratedAverage":
+        needed = dataset.select(*dict.fromkeys((ID, *self.order_by, LABEL, *MODEL_INPUTS)))
+        rows = stage(splits.with_stratified_fold(needed, self.folds, order_by=self.order_by))
         folds = [F.col("fold") == fold for fold in range(self.folds)]
         fits = (functools.partial(self.learner.fit, rows.where(~fold)) for fold in folds)
         members = in_parallel(dataset.sparkSession, fits, self.parallelism)
 
         held_out = (member.transform(rows.where(fold)) for member, fold in zip(members, folds))
-        scores = Scored(functools.reduce(DataFrame.unionByName, held_out), ["fold"])
-        knots = defaultdict(list)
-        for fold, *point in sorted(collect_at_most(_FITS[self.method](scores), MAX_MODEL_ROWS, "The calibration")):
-            knots[fold].append(tuple(point))
-        combine = _merge_forests if isinstance(members[0], TreeModel) else CalibratedAverage
-        return combine(members, knots)
+        scores = Scored(functools.reduce(DataFrame.unionByName, held_out).withColumnRenamed("fold", _MEMBER), [_MEMBER])
+        if self.method == "isotonic":
+            return CalibratedAverage(members, knots=stage(calibration.fit_isotonic(scores))).simplified()
+        return CalibratedAverage(members, sigmoids=_fit_sigmoids(scores)).simplified()
 
 
 class CalibratedAverage(Transformer):
-    """The mean of several models' scores, each mapped through the knots under its place in the list."""
-
-    def __init__(self, members: Sequence[Transformer], knots: Mapping[int, Knots]) -> None:
-        super().__init__()
-        self.members, self.knots = list(members), dict(knots)
+    """The mean of several models' scores, each mapped by the knots or the sigmoid under its place in the list.
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        maps = [np.array(points).T for points in self.knots.values()]
+    Knots grow with the data, so they stay a table of ``member_no``, ``knot_x`` and ``knot_y``.
+    A member without a map has no say.
+    """
 
-        @F.arrow_udf("double")
-        def calibrated_mean(*scores: pa.Array) -> pa.Array:
-            return pa.array(sum(np.interp(score.to_numpy(), *knots) for score, knots in zip(scores, maps)) / len(maps))
+    _FILE = "average.json"
 
-        scored = dataset
-        for member in self.knots:
-            scored = self.members[member].transform(scored).withColumnRenamed(PROBABILITY, f"_score_{member}")
-        mean = calibrated_mean(*(f"_score_{member}" for member in self.knots))
-        return scored.select(*dataset.columns, mean.alias(PROBABILITY))
+    def __init__(
+        self, members: Sequence[Member], knots: DataFrame | None = None, sigmoids: Mapping[int, Sigmoid] | None = None
+    ) -> None:
+        super().__init__()
+        self.members, self.knots, self.sigmoids = list(members), knots, dict(sigmoids or {})
+        self.model_type = members[0].model_type
+        self.calibration = "sigmoid" if knots is None else "isotonic"
+
+    def simplified(self) -> "TreeModel | CalibratedAverage":
+        """The same model as one ``TreeModel``, which is quicker to apply and explain, if it can be one."""
+        if not isinstance(self.members[0], TreeModel):
+            return self
+        if self.knots is not None and stored_rows(stage(self.knots)) > MAX_MODEL_ROWS:
+            return self
+        knots = knots_by_member([] if self.knots is None else self.knots.collect())
+        forests = dict(enumerate(self.members))
+        leaves = [leaf._replace(member_no=member) for member, forest in forests.items() for leaf in forest.leaves]
+        encodings = {member: own for member, forest in forests.items() for own in forest.encodings.values()}
+        return TreeModel(leaves, knots, encodings, self.sigmoids)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        places = _member_folders(folder, len(self.members))
+        in_parallel(spark, [functools.partial(model.save, spark, path) for model, path in zip(self.members, places)])
+        if self.knots is not None:
+            write_table(self.knots, storage.join(folder, KNOTS_TABLE))
+        content = {"members": len(self.members), "model_type": self.model_type, "sigmoids": self.sigmoids}
+        storage.write_json(spark, storage.join(folder, self._FILE), content)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "CalibratedAverage":
+        content = storage.read_json(spark, storage.join(folder, cls._FILE))
+        (kind,) = (kind for kind in get_args(Member) if kind.model_type == content["model_type"])
+        places = _member_folders(folder, content["members"])
+        members = in_parallel(spark, [functools.partial(kind.load, spark, path) for path in places])
+        if content["sigmoids"]:
+            return cls(members, sigmoids={int(member): Sigmoid(*fit) for member, fit in content["sigmoids"].items()})
+        return cls(members, read_table(spark, storage.join(folder, KNOTS_TABLE), schemas.MODEL_KNOTS))
 
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        scored, names = dataset, [f"_score_{member}" for member in range(len(self.members))]
+        for member, (model, name) in enumerate(zip(self.members, names)):
+            scored = self._calibrate(model.transform(scored), member).withColumnRenamed(calibration.CALIBRATED, name)
+        voters = sum(F.col(name).isNotNull().cast("int") for name in names)
+        return scored.withColumn(PROBABILITY, F.try_divide(sum(map(F.zeroifnull, names)), voters)).drop(*names)
 
-def _merge_forests(forests: Sequence[TreeModel], knots: Mapping[int, Knots]) -> TreeModel:
-    leaves = [leaf._replace(member_no=member) for member, forest in enumerate(forests) for leaf in forest.leaves]
-    return TreeModel(leaves, knots, {member: forest.encodings[0] for member, forest in enumerate(forests)})
+    def _calibrate(self, scored: DataFrame, member: int) -> DataFrame:
+        if self.knots is not None:
+            own = Scored(scored.withColumn(_MEMBER, F.lit(member)), [_MEMBER])
+            return calibration.apply_knots(own, self.knots).drop(_MEMBER)
+        slope, intercept = (F.lit(value).cast("double") for value in self.sigmoids.get(member, (None, None)))
+        return scored.withColumn(calibration.CALIBRATED, 1 / (1 + F.exp(-(slope * F.col(PROBABILITY) + intercept))))
 
 
-def _sigmoid_knots(scores: Scored) -> DataFrame:
-    steps = calibration.fit_sigmoid(scores).withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(_SIGMOID_PIECES))))
-    score = F.col("step") / _SIGMOID_PIECES
-    return steps.select(*scores.by, score.alias("knot_x"), calibration.sigmoid_probability(score).alias("knot_y"))
+def _member_folders(folder: str, members: int) -> list[str]:
+    return [storage.join(folder, f"member-{member}") for member in range(members)]
 
 
-_FITS = {"isotonic": calibration.fit_isotonic, "sigmoid": _sigmoid_knots}
+def _fit_sigmoids(scores: Scored) -> dict[int, Sigmoid]:
+    return {
+        fit[_MEMBER]: Sigmoid(fit.slope / fit.width, fit.intercept - fit.slope * fit.centre / fit.width)
+        for fit in calibration.fit_sigmoid(scores).collect()
+    }

@@ -2,23 +2,25 @@
 
 Categories and medians are learned from training rows only. An unseen category sets no indicator,
 and a missing number takes the training median, or 0 if training had no value at all.
+Every category value of the training rows is encoded; the values stay in a table and are joined.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, Transformer
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.config import CATEGORICAL_INPUTS, ID, MODEL_INPUTS, NUMERIC_INPUTS
+from riskframe.config import CATEGORICAL_INPUTS, ID, LABEL, MODEL_INPUTS, NUMERIC_INPUTS
 from riskframe.functions.columns import as_number
 from riskframe.operators import categories, ordering, splits
 from riskframe.operators.quantiles import exact_medians
-from riskframe.session import in_parallel
-from riskframe.sources.tables import require_columns, stage, stored_rows
+from riskframe.sources import schemas, storage
+from riskframe.sources.tables import read_table, require_columns, stage, stored_rows, write_table
 
-VECTOR = "features"
+VECTOR, NUMBERS = "features", "_numbers"
+_EFFECTS_TABLE, _MEDIANS_FILE = "category_effects.parquet", "medians.json"
 
 
 def learn_medians(training: DataFrame) -> dict[str, float]:
@@ -72,58 +74,56 @@ def nonzero_slots(rows: DataFrame, slots: DataFrame, medians: Mapping[str, float
     return long.where(F.col("slot").isNotNull() & (F.col("value") != 0))
 
 
-class InputEncoding(Transformer):
-    """Adds the sparse ``features`` vector that MLlib learners take."""
-
-    def __init__(self, categories: Mapping[str, Sequence[str]], medians: Mapping[str, float]) -> None:
-        super().__init__()
-        self.categories = {name: list(values) for name, values in categories.items() if values}
-        self.medians = dict(medians)
-        self._steps: Transformer | None = None
-
-    @property
-    def slots(self) -> list[tuple[str, str | None]]:
-        """Per vector slot, its input and, for an indicator, its category."""
-        indicators = [(name, value) for name, values in self.categories.items() for value in values]
-        return [*indicators, *((name, None) for name in self.medians)]
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        require_columns(dataset, MODEL_INPUTS, "The table to encode")
-        # MLlib names each slot after its category and rejects an empty name, hence the prefix.
-        texts = {f"_{name}_text": F.concat(F.lit("="), name) for name in self.categories}
-        numbers = {f"_{name}": value for name, value in imputed(self.medians).items()}
-        prepared = dataset.withColumns(texts | numbers)
-        if self._steps is None:
-            self._steps = self._pipeline(list(texts), list(numbers)).fit(prepared)
-        return self._steps.transform(prepared).select(*dataset.columns, VECTOR)
-
-    def _pipeline(self, texts: list[str], numbers: list[str]) -> Pipeline:
-        """Stages that learn nothing from the data. An unseen value gets the last index, which is dropped."""
-        indexes, indicators = ([f"{text}_{step}" for text in texts] for step in ("index", "indicators"))
-        stages = [
-            StringIndexerModel.from_labels([f"={value}" for value in values], text, index, handleInvalid="keep")
-            for values, text, index in zip(self.categories.values(), texts, indexes)
-        ]
-        if texts:
-            stages.append(OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=True))
-        return Pipeline(stages=[*stages, VectorAssembler(inputCols=indicators + numbers, outputCol=VECTOR)])
-
-
-class InputEncoder(Estimator):
-    """Learns an ``InputEncoding``.
-
-    A model holds something for every slot, so its size is bounded: if training has more than
-    ``max_indicators`` category values, the least frequent ones are encoded like unseen values.
+def with_vector(rows: DataFrame, slots: DataFrame, medians: Mapping[str, float], row_id: str = ID) -> DataFrame:
+    """Add the vector of ``nonzero_slots`` as the sparse ``features`` column that MLlib learners take."""
+    slots = stage(slots)
+    blocks = slots.groupBy("column_name").agg(F.min("slot"), F.count("*")).collect()
+    blocks.sort(key=lambda block: block[1])
+    index_of = {name: f"_{name}_index" for name, _, _ in blocks}
+    # Within its input an unseen value gets the index after the last, which the encoder drops.
+    indexes = {index_of[name]: F.coalesce(F.col(index_of[name]) - first, F.lit(size)) for name, first, size in blocks}
+    numbers = {f"_{name}": value for name, value in imputed(medians).items()}
+    encoded = categories.look_up_values(rows, slots, "slot", index_of, row_id).withColumns(indexes | numbers)
+    indicators = [f"_{name}_indicators" for name in index_of]
+    if blocks:
+        last_indexes = [F.lit(size).alias(index_of[name]) for name, _, size in blocks]
+        encoder = OneHotEncoder(inputCols=list(indexes), outputCols=indicators, dropLast=True)
+        encoded = encoder.fit(rows.sparkSession.range(1, numPartitions=1).select(*last_indexes)).transform(encoded)
+    assembler = VectorAssembler(inputCols=[*indicators, *numbers], outputCol=VECTOR)
+    return assembler.transform(encoded).select(*rows.columns, VECTOR)
+
+
+@dataclass(frozen=True)
+class NarrowEncoding:
+    """One number per input: the ``effect`` that a table lists for a category, else 0, or the imputed value."""
+
+    effects: DataFrame
+    medians: Mapping[str, float]
+
+    def with_numbers(self, rows: DataFrame) -> DataFrame:
+        """Add the array ``NUMBERS``, in input order."""
+        require_columns(rows, MODEL_INPUTS, "The table to score")
+        effect_of = {name: f"_{name}_effect" for name in CATEGORICAL_INPUTS}
+        spread = rows.withColumn("_spread", F.xxhash64(*MODEL_INPUTS))
+        found = categories.look_up_values(spread, self.effects, "effect", effect_of, "_spread")
+        numbers = F.array(*map(F.zeroifnull, effect_of.values()), *imputed(self.medians).values())
+        return found.select(*rows.columns, numbers.alias(NUMBERS))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        write_table(self.effects, storage.join(folder, _EFFECTS_TABLE))
+        storage.write_json(spark, storage.join(folder, _MEDIANS_FILE), dict(self.medians))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "NarrowEncoding":
+        effects = read_table(spark, storage.join(folder, _EFFECTS_TABLE), schemas.CATEGORY_EFFECTS)
+        return cls(effects, storage.read_json(spark, storage.join(folder, _MEDIANS_FILE)))
+
+
+def success_effects(training: DataFrame, overall_rate: float, smoothing: float = 20.0) -> DataFrame:
+    """For every category value, how far its success rate lies above the overall one.
+
+    The rate is drawn towards the overall one by ``smoothing`` imagined launches, so a rare value needs clear evidence.
     """
-
-    def __init__(self, max_indicators: int) -> None:
-        super().__init__()
-        self.max_indicators = max_indicators
-
-    def _fit(self, dataset: DataFrame) -> InputEncoding:
-        counts = categories.value_counts(dataset, CATEGORICAL_INPUTS).orderBy(F.desc("launches"), *categories.VALUE_KEY)
-        frequent, medians = in_parallel(
-            dataset.sparkSession, [lambda: counts.take(self.max_indicators), lambda: learn_medians(dataset)]
-        )
-        values = {name: sorted(row.value for row in frequent if row.column_name == name) for name in CATEGORICAL_INPUTS}
-        return InputEncoding(values, medians)
+    cells = training.unpivot([LABEL], list(CATEGORICAL_INPUTS), *categories.VALUE_KEY).dropna(subset="value")
+    effect = (F.sum(LABEL) - F.count("*") * overall_rate) / (F.count("*") + smoothing)
+    return cells.groupBy(*categories.VALUE_KEY).agg(effect.alias("effect"))

@@ -30,8 +30,8 @@ class LeafMasks:
     """A column of words in which every leaf's bit is set."""
     values: np.ndarray
     """A words-by-bits table of leaf values, with a last column of zeros for a word without a leaf."""
-    members: list[tuple[slice, np.ndarray, np.ndarray]]
-    """Per member, its words and the two coordinates of its calibration knots."""
+    members: list[tuple[slice, Callable[[np.ndarray], np.ndarray]]]
+    """Per member, its words and its calibration map."""
 
     def bins(self, columns: list[pa.Array], rows: int) -> np.ndarray:
         """An inputs-by-rows table of bins."""
@@ -93,7 +93,7 @@ class LeafMasks:
 
     def _score(self, applying: np.ndarray) -> np.ndarray:
         total, voters = np.zeros((2, *applying.shape[1:]))
-        for words, knot_x, knot_y in self.members:
+        for words, calibrate in self.members:
             left, counts = applying[words], np.bitwise_count(applying[words])
             raw = np.zeros(total.shape)
             # Each pass adds every word's lowest leaf. In a proper tree only one applies, so one pass does.
@@ -103,6 +103,6 @@ class LeafMasks:
                     raw += values.take(bit, mode="clip")
                 left = left ^ lowest
             count = counts.sum(axis=0, dtype=np.uint32)
-            total += np.interp(raw / np.maximum(count, 1), knot_x, knot_y) * (count > 0)
+            total += calibrate(raw / np.maximum(count, 1)) * (count > 0)
             voters += count > 0
         return total / np.where(voters > 0, voters, np.nan)

@@ -10,6 +10,13 @@ Knots = Sequence[tuple[float, float]]
 UNCALIBRATED: Knots = ((0.0, 0.0), (1.0, 1.0))
 
 
+class Sigmoid(NamedTuple):
+    """A calibration map whose log odds are linear in the raw score."""
+
+    slope: float
+    intercept: float
+
+
 class Condition(NamedTuple):
     """``<=`` or ``>`` a threshold, ``=`` or ``!=`` a category; ``if_null`` decides for a missing input."""
 

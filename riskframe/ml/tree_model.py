@@ -4,7 +4,8 @@ import bisect
 import functools
 import itertools
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,34 +17,55 @@ from pyspark.sql.types import StructType
 
 from riskframe.config import CATEGORICAL_INPUTS, MODEL_INPUTS, PROBABILITY
 from riskframe.ml.leaf_masks import LeafMasks
-from riskframe.ml.leaves import Condition, Knots, Leaf
+from riskframe.ml.leaves import UNCALIBRATED, Condition, Knots, Leaf, Sigmoid
 from riskframe.session import in_parallel
 from riskframe.sources import schemas, storage, tables
 
 LEAVES_TABLE, KNOTS_TABLE = "model_leaves.parquet", "model_knots.parquet"
-# A model is sent to every task, so loading refuses tables larger than this.
+_SLOTS_TABLE, _MEMBERS_FILE = "model_slots.parquet", "members.json"
+# This kind of model is sent to every task, so each of its tables is bounded. Forests with more knots
+# than this are trained, stored and applied as a ``CalibratedAverage``, whose knots stay a table.
 MAX_MODEL_ROWS = 200_000
 
 
+class Encoding(NamedTuple):
+    """The indicator slots and medians that a member was trained with; its tests already reflect them."""
+
+    slots: DataFrame
+    medians: dict[str, float]
+
+
 class TreeModel(Transformer):
     """Adds ``success_probability`` to rows that have the model inputs, in batches or on a stream.
 
     A leaf applies when all its tests hold; a malformed test fails. A member's raw score is the mean
-    value of its applying leaves, mapped through its knots. The probability is the mean over the
-    members that have knots and an applying leaf, and null if there is none.
+    value of its applying leaves, mapped through its knots or its sigmoid. The probability is the mean
+    over the members that have a map and an applying leaf, and null if there is none.
 
     Rows are scored on Arrow batches. Even 200 leaves as nested CASE expressions make a method that is
     too long for the JVM to compile, and run several times slower.
     """
 
+    model_type = "RandomForest"
+
     def __init__(
-        self, leaves: Sequence[Leaf], knots: Mapping[int, Knots], encodings: Mapping[int, dict] | None = None
+        self,
+        leaves: Sequence[Leaf],
+        knots: Mapping[int, Knots],
+        encodings: Mapping[int, Encoding] | None = None,
+        sigmoids: Mapping[int, Sigmoid] | None = None,
     ) -> None:
         super().__init__()
         self.leaves = list(leaves)
         self.knots = {member: sorted(set(points)) for member, points in knots.items() if points}
-        # The categories and medians that each member was trained with; its tests already reflect them.
         self.encodings = dict(encodings or {})
+        self.sigmoids = dict(sigmoids or {})
+
+    @property
+    def calibration(self) -> str:
+        if self.sigmoids:
+            return "sigmoid"
+        return "none" if all(points == list(UNCALIBRATED) for points in self.knots.values()) else "isotonic"
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TreeModel":
@@ -56,14 +78,15 @@ class TreeModel(Transformer):
         leaf_rows, knot_rows = in_parallel(
             spark, [lambda: rows(LEAVES_TABLE, schemas.MODEL_LEAVES), lambda: rows(KNOTS_TABLE, schemas.MODEL_KNOTS)]
         )
-        knots = defaultdict(list)
-        for member, *point in knot_rows:
-            knots[member].append(tuple(point))
         leaves = [
             Leaf(member, tree, tuple(Condition(*(test or (None, None))) for test in tests), value)
             for _, member, tree, tests, value in sorted(leaf_rows, key=lambda row: row.leaf_id)
         ]
-        return cls(leaves, knots)
+        if not storage.exists(spark, storage.join(folder, _MEMBERS_FILE)):
+            return cls(leaves, knots_by_member(knot_rows))
+        members = storage.read_json(spark, storage.join(folder, _MEMBERS_FILE))
+        sigmoids = {int(member): Sigmoid(*fit) for member, fit in members["sigmoids"].items()}
+        return cls(leaves, knots_by_member(knot_rows), _load_encodings(spark, folder, members["medians"]), sigmoids)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         def write(name: str, schema: StructType, rows: list[tuple]) -> None:
@@ -72,7 +95,11 @@ class TreeModel(Transformer):
 
         write(LEAVES_TABLE, schemas.MODEL_LEAVES, [(number, *leaf) for number, leaf in enumerate(self.leaves)])
         write(KNOTS_TABLE, schemas.MODEL_KNOTS, [(no, *point) for no, points in self.knots.items() for point in points])
-        storage.write_json(spark, storage.join(folder, "encodings.json"), self.encodings)
+        if self.encodings:
+            slots = (own.slots.withColumn("member_no", F.lit(member)) for member, own in self.encodings.items())
+            tables.write_table(functools.reduce(DataFrame.unionByName, slots), storage.join(folder, _SLOTS_TABLE))
+        medians = {member: own.medians for member, own in self.encodings.items()}
+        storage.write_json(spark, storage.join(folder, _MEMBERS_FILE), {"medians": medians, "sigmoids": self.sigmoids})
 
     @functools.cached_property
     def inputs(self) -> list[str]:
@@ -82,16 +109,17 @@ class TreeModel(Transformer):
 
     @functools.cached_property
     def members(self) -> dict[int, list[list[Leaf]]]:
-        """The trees of each member that has knots, without the leaves that test an unknown input."""
+        """The trees of each member that has a map, without the leaves that test an unknown input."""
         members = defaultdict(lambda: defaultdict(list))
+        mapped = {*self.knots, *self.sigmoids}
         for leaf in self.leaves:
-            if leaf.member_no in self.knots and all(test.feature in MODEL_INPUTS for test in leaf.tests):
+            if leaf.member_no in mapped and all(test.feature in MODEL_INPUTS for test in leaf.tests):
                 members[leaf.member_no][leaf.tree_no].append(leaf)
         return {member: list(trees.values()) for member, trees in members.items()}
 
     @functools.cached_property
     def masks(self) -> LeafMasks:
-        return _leaf_masks(self.members, self.knots, self.inputs)
+        return _leaf_masks(self.members, self.knots | self.sigmoids, self.inputs)
 
     def arguments(self) -> list[Column]:
         """What ``masks`` needs of each row: a constant that gives the batch its length, then the inputs."""
@@ -108,6 +136,31 @@ class TreeModel(Transformer):
         return dataset.withColumn(PROBABILITY, success_probability(*self.arguments()))
 
 
+def knots_by_member(rows: Iterable[tuple[int, float, float]]) -> dict[int, Knots]:
+    knots = defaultdict(list)
+    for member, *point in rows:
+        knots[member].append(tuple(point))
+    return knots
+
+
+def _load_encodings(spark: SparkSession, folder: str, medians: Mapping[str, dict]) -> dict[int, Encoding]:
+    if not medians:
+        return {}
+    slots = tables.read_table(spark, storage.join(folder, _SLOTS_TABLE), schemas.MODEL_SLOTS)
+    return {
+        int(member): Encoding(slots.where(F.col("member_no") == int(member)).drop("member_no"), own)
+        for member, own in medians.items()
+    }
+
+
+def _as_function(calibration: Knots | Sigmoid) -> Callable[[np.ndarray], np.ndarray]:
+    if isinstance(calibration, Sigmoid):
+        slope, intercept = calibration
+        return lambda scores: np.exp(-np.logaddexp(0, -(slope * scores + intercept)))
+    knot_x, knot_y = np.array(calibration, dtype=float).T.copy()
+    return lambda scores: np.interp(scores, knot_x, knot_y)
+
+
 def _failing_bins(test: Condition, cuts: list) -> np.ndarray:
     """The bins of the test's input in which it does not hold."""
     bins = np.arange(len(cuts) + 1)
@@ -117,13 +170,15 @@ def _failing_bins(test: Condition, cuts: list) -> np.ndarray:
     return bins if test.if_null else np.append(bins, len(cuts) + 1)
 
 
-def _leaf_masks(members: Mapping[int, list[list[Leaf]]], knots: Mapping[int, Knots], inputs: list[str]) -> LeafMasks:
+def _leaf_masks(
+    members: Mapping[int, list[list[Leaf]]], maps: Mapping[int, Knots | Sigmoid], inputs: list[str]
+) -> LeafMasks:
     """Give every leaf a bit, in words that each hold leaves of a single tree."""
     words, spans = [], []
     for member, trees in members.items():
         start = len(words)
         words += [word for tree in trees for word in itertools.batched(tree, 64)]
-        spans.append((slice(start, len(words)), *np.array(knots[member], dtype=float).T.copy()))
+        spans.append((slice(start, len(words)), _as_function(maps[member])))
     word_type = np.min_scalar_type(2 ** max(map(len, words), default=1) - 1)
     every_leaf = np.array([2 ** len(word) - 1 for word in words], dtype=word_type).reshape(-1, 1)
 

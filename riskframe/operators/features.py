@@ -1,9 +1,11 @@
 """The feature table: each launch's label and the 17 model inputs."""
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.config import CATEGORIES, HISTORY_KEYS, ID, LABEL, TIME
+from riskframe.config import CATEGORIES, HISTORY_KEYS, ID, LABEL, MIN_CATEGORY_COUNT, TIME
 from riskframe.functions.dates import decade
 from riskframe.operators import weather
 from riskframe.operators.categories import keep_if_frequent
@@ -15,28 +17,39 @@ from riskframe.sources.tables import stage
 # The launch columns that track records are made from, and those that all features are made from.
 HISTORY_COLUMNS = (ID, TIME, LABEL, *CATEGORIES)
 SOURCE_COLUMNS = (*HISTORY_COLUMNS, "location")
+TOTAL_FLIGHTS = tuple(f"{kind}_total_flights" for kind in HISTORY_KEYS)
+
+
+def with_grouped(tracked: DataFrame, min_count: int = MIN_CATEGORY_COUNT) -> DataFrame:
+    """Set the grouped categories of launches that have track records; values under ``min_count`` are ``other``."""
+    return tracked.withColumns(
+        {f"{key}_grouped": keep_if_frequent(key, total, min_count) for key, total in zip(CATEGORIES, TOTAL_FLIGHTS)}
+    )
 
 
-def with_base_features(launches: DataFrame, capacities: Capacities, **history: bool) -> DataFrame:
+def with_base_features(
+    launches: DataFrame, capacities: Capacities, min_count: int = MIN_CATEGORY_COUNT, **history: bool
+) -> DataFrame:
     """Add track records, grouped categories and payload capacity, in one shuffle of the launches.
 
     ``history`` takes the options of ``track_records``.
     """
-    derived = {f"{key}_grouped": keep_if_frequent(key, f"{kind}_total_flights") for kind, key in HISTORY_KEYS.items()}
-    derived |= {"year": F.year(TIME), "decade": decade(F.year(TIME))}
-    return capacities.add_to(track_records(launches, **history).withColumns(derived))
+    grouped = with_grouped(track_records(launches, **history), min_count)
+    return capacities.add_to(grouped.withColumns({"year": F.year(TIME), "decade": decade(F.year(TIME))}))
 
 
 def with_features(
-    launches: DataFrame, capacities: Capacities, source: weather.WeatherSource | None, **history: bool
+    launches: DataFrame,
+    capacities: Capacities,
+    source: weather.WeatherSource | None,
+    min_count: int = MIN_CATEGORY_COUNT,
+    **history: bool,
 ) -> DataFrame:
     """The base features, and launch-day weather at the busiest pads. Without a source no launch has any."""
     launches = stage(launches, *SOURCE_COLUMNS)
+    base_features = functools.partial(with_base_features, launches, capacities, min_count, **history)
     if source is None:
-        return weather.without_weather(with_base_features(launches, capacities, **history))
+        return weather.without_weather(base_features())
     flown = launches.where(F.col(LABEL).isNotNull())
-    features, pad_weather = in_parallel(
-        launches.sparkSession,
-        [lambda: with_base_features(launches, capacities, **history), lambda: source.for_busiest_pads(flown)],
-    )
+    features, pad_weather = in_parallel(launches.sparkSession, [base_features, lambda: source.for_busiest_pads(flown)])
     return pad_weather.add_to(features)

@@ -1,6 +1,6 @@
 """Dividing a log for training: by time, into calibration folds, and into expanding windows.
 
-These operators take rows numbered in time order, with ``position`` and ``row_count`` as
+Most of these operators take rows numbered in time order, with ``position`` and ``row_count`` as
 ``ordering.with_position`` or ``history.track_records`` add them.
 """
 
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.config import LABEL, SEED, TEST_SHARE, TIME_ORDER
+from riskframe.config import ID, LABEL, SEED, TEST_SHARE, TIME, TIME_ORDER
 from riskframe.functions.columns import whole_quotient
 from riskframe.operators import ordering
 
@@ -32,20 +32,39 @@ def time_split(
     return with_split(ordering.with_position(frame, order_by, by), test_share)
 
 
+def split_stored(table: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
+    """The ``split`` of ``time_split`` for a stored table, which is neither shuffled nor copied.
+
+    Only time and id are sorted, to find the first test launch. Each side is then a filter that reaches the scan.
+    """
+    testing = time_split(table.select(*TIME_ORDER), test_share=test_share).where(~is_training())
+    cut = testing.orderBy(*TIME_ORDER).select(F.col(TIME).cast("string"), ID).first()
+    if cut is None:
+        return table.withColumn("split", F.lit(TRAIN))
+    time = F.lit(cut[TIME]).cast(table.schema[TIME].dataType)
+    earlier = (F.col(TIME) < time) | ((F.col(TIME) == time) & (F.col(ID) < cut[ID]))
+    training = table.where(earlier).withColumn("split", F.lit(TRAIN))
+    return training.union(table.where(~earlier).withColumn("split", F.lit(TEST)))
+
+
 def is_training() -> Column:
     return F.col("split") == TRAIN
 
 
-def with_stratified_fold(numbered: DataFrame, folds: int = FOLDS, label: str = LABEL) -> DataFrame:
+def with_stratified_fold(
+    rows: DataFrame, folds: int = FOLDS, label: str = LABEL, order_by: Sequence[str] = ("position",)
+) -> DataFrame:
     """Add ``fold``: unshuffled folds with the same mix of the two classes, each filled in time order.
 
     Fold sizes are those of dealing out all rows like cards, the earliest row's class first.
     """
+    if folds < 2:
+        raise ValueError(f"There must be at least two folds, not {folds}")
     tallies = {
         "_place": ordering.count_before(label),
         "_size": ordering.count_overall(label),
-        "_class_start": ordering.Tally(F.min, "position", (label,), whole=True),
-        "_start": ordering.Tally(F.min, "position", whole=True),
+        "_class_start": ordering.Tally(F.min, F.struct(*order_by), (label,), whole=True),
+        "_start": ordering.Tally(F.min, F.struct(*order_by), whole=True),
         "_rows": ordering.count_overall(),
     }
     size = F.col("_size")
@@ -56,7 +75,7 @@ def with_stratified_fold(numbered: DataFrame, folds: int = FOLDS, label: str = L
 
     starts = (in_first_folds(dealt_before + size, n) - in_first_folds(dealt_before, n) for n in range(1, folds))
     fold = sum((F.col("_place") >= start).cast("int") for start in starts)
-    return ordering.accumulate(numbered, ["position"], tallies).withColumn("fold", fold).drop(*tallies)
+    return ordering.accumulate(rows, order_by, tallies).withColumn("fold", fold).drop(*tallies)
 
 
 def with_expanding_fold(numbered: DataFrame, folds: int = FOLDS) -> DataFrame:
@@ -89,6 +108,22 @@ def balanced_weight(counts: dict[int, int], label: str = LABEL) -> Column:
     return weight
 
 
+def stratified_sample(
+    frame: DataFrame, counts: dict[int, int], size: int, row_id: str = ID, label: str = LABEL, seed: int = SEED
+) -> DataFrame:
+    """A repeatable sample of ``size`` rows in which the classes of ``class_counts`` keep their shares, and a row."""
+    share, (*rarer, commonest) = size / sum(counts.values()), sorted(counts, key=counts.get)
+    rare_quota = sum(max(round(counts[outcome] * share), 1) for outcome in rarer)
+    is_common = F.col(label) == commonest
+    quota = F.when(is_common, size - rare_quota).otherwise(rare_quota)
+    class_size = F.when(is_common, counts[commonest]).otherwise(min(counts.values()))
+    drawn = frame.withColumn("_lot", F.xxhash64(row_id, F.lit(seed)) / 2.0**64 + 0.5)
+    # Only rows with a low lot are ranked; the margin is over ten standard deviations.
+    shortlist = drawn.where(F.col("_lot") < (quota + 10 * F.sqrt(quota) + 100) / class_size)
+    ranked = ordering.accumulate(shortlist, ["_lot", row_id], {"_place": ordering.count_before(label)})
+    return ranked.where(F.col("_place") < quota).select(*frame.columns)
+
+
 def sample_n(frame: DataFrame, n: int, row_id: str, seed: int = SEED) -> DataFrame:
     """A repeatable sample of ``n`` rows, or all if fewer. By ``rank``, a smaller sample is its start."""
     draw = F.md5(F.concat(F.lit(f"{seed}:"), F.col(row_id).cast("string")))

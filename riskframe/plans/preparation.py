@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskframe.config import CATEGORICAL_INPUTS, CATEGORIES, ID, LABEL, MODEL_INPUTS, NUMERIC_INPUTS, TIME
 from riskframe.ml import encoding
-from riskframe.operators import categories, profiling, splits
+from riskframe.operators import categories, drift, profiling, splits
 from riskframe.operators.scoring import SCENARIO_ID
 from riskframe.plans.dataset import Dataset
 from riskframe.session import in_parallel
@@ -62,6 +62,11 @@ def _split_inputs(spark: SparkSession, data_dir: str, inputs: tuple[str, ...]) -
     return stage(splits.with_split(Dataset(spark, data_dir).features(numbered=True)), ID, "split", *inputs)
 
 
+def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input of the latest launches has moved from the training launches."""
+    return drift.input_drift(splits.with_split(Dataset(spark, data_dir).features(numbered=True)))
+
+
 def training_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact training medians that fill missing numeric inputs, and the cells that they fill."""
     return encoding.median_report(_split_inputs(spark, data_dir, NUMERIC_INPUTS))

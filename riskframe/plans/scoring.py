@@ -52,6 +52,13 @@ def model_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.describe_model(spark, data.feature_table(), data_dir, data.output("described"))
 
 
+def screen_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each scenario is fit for scoring, and which of its inputs are not."""
+    data = Dataset(spark, data_dir)
+    accepted, quarantine = map(data.output, ("accepted", "quarantine"))
+    return jobs.screen_scenarios(spark, data.path("scenarios"), data.path("raw_launches"), accepted, quarantine)
+
+
 def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hypothetical launches with their completed inputs, probabilities, risk score, band and label."""
     data = Dataset(spark, data_dir)

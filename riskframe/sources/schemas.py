@@ -81,6 +81,8 @@ MODEL_LEAVES = columns(
     leaf_id="bigint", member_no="int", tree_no="int", tests=T.ArrayType(LEAF_TEST), leaf_value="double"
 )
 MODEL_KNOTS = columns(member_no="int", knot_x="double", knot_y="double")
+MODEL_SLOTS = columns(column_name="string", value="string", slot="int", member_no="int")
+CATEGORY_EFFECTS = columns(column_name="string", value="string", effect="double")
 MODEL_METADATA = columns(
     model_type="string",
     calibration="string",

@@ -85,13 +85,21 @@ def read_table(spark: SparkSession, path: str, schema: StructType, required: Ite
 
     The table must have the ``required`` columns, by default all; other absent ones read as null.
     """
+    found = read_all_columns(spark, path, schema, required)
+    return found.to(schema) if is_csv(path) else _read_parquet(spark, str(path), schema)
+
+
+def read_all_columns(
+    spark: SparkSession, path: str, schema: StructType, required: Iterable[str] | None = None
+) -> DataFrame:
+    """The table at ``path`` with the columns that it has; those of a CSV table are typed as ``schema`` says."""
     path = str(path)
     require_table(spark, path)
     if storage.exists(spark, storage.join(path, "_temporary")):
         raise FileNotFoundError(f"The table at {path} is unfinished; run the job that writes it again")
     found = _read_csv_by_name(spark, path, schema) if is_csv(path) else spark.read.parquet(path)
     require_columns(found, schema.names if required is None else required, f"The table at {path}")
-    return found.to(schema) if is_csv(path) else _read_parquet(spark, path, schema)
+    return found
 
 
 def read_first_table(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:

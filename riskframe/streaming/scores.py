@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.risk import is_flagged
 from riskframe.ml.metadata import operating_threshold
-from riskframe.ml.tree_model import TreeModel
+from riskframe.ml.store import load_model
 from riskframe.operators import metrics, scoring
 from riskframe.sources import schemas
 from riskframe.streaming.runner import StreamRun
@@ -18,7 +18,7 @@ from riskframe.streaming.runner import StreamRun
 def stream_score_scenarios(spark: SparkSession, scenarios: str, model: str, output: str, run: StreamRun) -> DataFrame:
     """Score scenarios with a stored model as they are submitted, and append each score exactly once."""
     submitted = run.read(spark, scenarios, schemas.SCENARIOS)
-    scored = scoring.score_scenarios(submitted, TreeModel.load(spark, model), operating_threshold(spark, model))
+    scored = scoring.score_scenarios(submitted, load_model(spark, model), operating_threshold(spark, model))
     scores = scored.select(scoring.SCENARIO_ID, "submitted_at", *scoring.VERDICT_COLUMNS)
     run.append(scores, output)
     return spark.read.schema(scores.schema).parquet(str(output))

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from riskframe.operators import ordering
@@ -43,6 +45,14 @@ def large_data() -> str:
     return data_folder("sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_data() -> str:
+    """Tables with nulls, repeated rows and repeated keys, where they lie beside the others."""
+    if not Path(data_folder("odd")).is_dir():
+        pytest.skip("TEST_DATA_DIR has no folder of odd tables")
+    return data_folder("odd")
+
+
 @pytest.fixture(scope="session")
 def small_features(spark, small_data) -> str:
     """Path of the stored feature table of the smallest data set."""

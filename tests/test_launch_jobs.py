@@ -10,6 +10,7 @@ from riskframe.plans import reports as report_plans
 from riskframe.plans.dataset import Dataset
 from riskframe.plans.sql import load_sql
 from riskframe.sources import schemas
+from riskframe.streaming.runner import StreamRun
 from tests.support import as_tuples, assert_rows, deliver, raw_launch, run_sql, write_parquet
 
 
@@ -69,7 +70,35 @@ def test_the_quality_job_reports_gaps_and_decades(spark, tmp_path):
 def test_stream_options_come_from_the_command_line():
     given = "stream-weather-days --responses in --output out --checkpoint run --files-per-batch 3"
     options = cli.build_parser().parse_args(given.split())
-    assert cli._arguments(options.job, options) == {"responses": "in", "output": "out", "run": cli.StreamRun("run", 3)}
+    assert cli._arguments(options.job, options) == {"responses": "in", "output": "out", "run": StreamRun("run", 3)}
+
+
+def test_training_settings_come_from_the_command_line():
+    def arguments(given: str) -> dict:
+        options = cli.build_parser().parse_args(f"{given} --output out".split())
+        return cli._arguments(options.job, options)
+
+    deployed = arguments("deploy-candidates --raw-log in --scenarios what-if --test-share 0.3 --folds 3 --min-count 5")
+    assert (deployed["sources"].min_count, deployed["options"].test_share, deployed["options"].folds) == (5, 0.3, 3)
+    assert arguments("tune-grouping --raw-log in --min-counts 2 4")["min_counts"] == [2, 4]
+    assert arguments("global-importance --features in --model saved --background-rows 7")["background_rows"] == 7
+
+
+def test_a_refresh_writes_only_changed_rows_and_sees_no_later_outcome(spark, tmp_path):
+    statuses = ["Success", "Failure", "Success", "Failure", "Success", "Failure"]
+    rows = [raw_launch(number, f"Jan 0{number}, 2000", None, status) for number, status in enumerate(statuses, 1)]
+    raw_log, stored = write_parquet(tmp_path / "raw", rows, schemas.RAW_LAUNCHES), tmp_path / "features"
+
+    def refresh():
+        table = features.refresh_features(spark, raw_log, tmp_path / "landing", stored)
+        return table.select("launch_id", "vehicle_prior_flights", "vehicle_prior_success_rate", "is_new")
+
+    deliver(tmp_path / "landing", 1, 100, "4,TBD,Failure", '7,"Mon Jan 07, 2000",Failure')
+    unchanged = [(1, 0, 0.5, False), (2, 1, 1.0, False), (3, 2, 0.5, False)]
+    for _ in range(2):
+        assert_rows(refresh(), [*unchanged, (5, 3, 2 / 3, False), (6, 4, 0.75, False), (7, 5, 0.6, True)])
+    _, changes = sorted(stored.glob("0*"))
+    assert_rows(spark.read.parquet(str(changes)).select("launch_id"), [(4,), (5,), (6,), (7,)])
 
 
 def test_missing_inputs_fail_clearly(spark, tmp_path):

@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 
 from riskframe.config import INPUT_DEFAULTS, INPUT_TYPES, LABEL, PROBABILITY
 from riskframe.ml import encoding
-from riskframe.ml.calibrated import CrossCalibrated
-from riskframe.ml.learners import Boosted, Forest, Logistic, import_forest
+from riskframe.ml.calibrated import CalibratedAverage, CrossCalibrated
+from riskframe.ml.learners import Boosted, Forest, Logistic, import_forest, one_hot_examples
+from riskframe.ml.leaves import UNCALIBRATED
+from riskframe.ml.store import load_model, save_model
+from riskframe.ml.tree_model import TreeModel
+from riskframe.operators import splits
+from riskframe.operators.attribution import Explainer
 from riskframe.session import in_parallel
 from riskframe.sources import schemas
 from riskframe.sources.tables import stage
@@ -50,11 +55,13 @@ def unseen(spark):
 
 @pytest.fixture(scope="module")
 def models(spark, training) -> dict:
+    calibrated = functools.partial(CrossCalibrated, folds=3, order_by=["position"])
     learners = {
         "logistic": Logistic(),
-        "isotonic forest": CrossCalibrated(Forest(trees=15, depth=4), folds=3),
-        "sigmoid forest": CrossCalibrated(Forest(trees=15, depth=4), "sigmoid", folds=3),
-        "isotonic boosted": CrossCalibrated(Boosted(trees=3), folds=3),
+        "boosted": Boosted(trees=3),
+        "isotonic forest": calibrated(Forest(trees=15, depth=4)),
+        "sigmoid forest": calibrated(Forest(trees=15, depth=4), "sigmoid"),
+        "isotonic boosted": calibrated(Boosted(trees=3)),
     }
     fits = [functools.partial(learner.fit, training) for learner in learners.values()]
     return dict(zip(learners, in_parallel(spark, fits)))
@@ -64,31 +71,91 @@ def predictions(model, rows) -> np.ndarray:
     return np.array(as_tuples(model.transform(rows).select(PROBABILITY, LABEL)), dtype=float).T
 
 
-def test_vectors_equal_the_slot_table(training, unseen):
-    learned = encoding.InputEncoder(100).fit(training)
-    entries = learned.transform(unseen).select("launch_id", F.posexplode(vector_to_array("features"))).where("col != 0")
-    slots = encoding.nonzero_slots(unseen, encoding.indicator_slots(training), learned.medians)
-    assert_rows(entries, as_tuples(slots.drop("slot_name")))
-    assert learned.categories["rocket_family_grouped"] == ["", "Lark", "Wren", "lark"]
-    assert learned.medians["temp_max_c"] == 0
-
-
-def test_a_narrow_encoding_keeps_the_most_frequent_values(training):
-    narrow = encoding.InputEncoder(2).fit(training)
-    assert narrow.categories == {"launch_site_grouped": ["other"], "country_grouped": ["other"]}
+def test_vectors_equal_the_slot_table_with_thousands_of_categories(spark, unseen):
+    planted = planted_rows(2500, ["", "Lark", "lark"])
+    rows = [row | {"launch_site_grouped": f"pad {row['launch_id']}"} for row in planted]
+    training = stage(frame(spark, rows, SCHEMA))
+    examples, learned = one_hot_examples(training)
+    assert learned.slots.count() == 2500 + 3 + 1 and learned.medians["temp_max_c"] == 0
+    for table, vectors in ((training, examples), (unseen, encoding.with_vector(unseen, *learned))):
+        entries = [
+            (launch, int(slot), float(vector[int(slot)]))
+            for launch, vector in vectors.select("launch_id", "features").collect()
+            for slot in vector.indices
+        ]
+        assert_rows(encoding.nonzero_slots(table, *learned).drop("slot_name"), entries)
+
+
+def test_boosted_trees_learn_a_signal_in_the_rarest_of_many_families(spark):
+    families = [f"family {number % 100}" for number in range(3000)] + ["rare"] * 12
+    rows = [
+        INPUT_DEFAULTS | {"launch_id": no, "rocket_family_grouped": family, LABEL: int(family != "rare" and no >= 300)}
+        for no, family in enumerate(families)
+    ]
+    training = stage(frame(spark, rows, SCHEMA))
+    scored = Boosted(trees=3).fit(training).transform(training)
+    chances = dict(scored.select("rocket_family_grouped", PROBABILITY).distinct().collect())
+    assert chances.pop("rare") < 0.2 and min(chances.values()) > 0.4
+
+
+def test_a_bounded_fit_repeats_keeps_the_class_mix_and_scores_every_launch(spark, training):
+    counts = splits.class_counts(training)
+    sample = splits.class_counts(splits.stratified_sample(training, counts, 300))
+    assert sum(sample.values()) == 300 and sample[0] == round(counts[0] / 5)
+    forest = Forest(trees=10, depth=4, max_training_rows=300)
+    fits = in_parallel(spark, [functools.partial(forest.fit, rows) for rows in (training, training.repartition(3))])
+    first, second = (predictions(model, training) for model in fits)
+    assert first.shape == (2, 1500) and np.array_equal(first, second) and pairwise_auc(*first) > 0.7
+
+
+@pytest.mark.parametrize(
+    ("name", "model_type", "calibration"),
+    [
+        ("logistic", "LogisticRegression", "none"),
+        ("boosted", "GradientBoosting", "none"),
+        ("isotonic forest", "RandomForest", "isotonic"),
+        ("sigmoid forest", "RandomForest", "sigmoid"),
+        ("isotonic boosted", "GradientBoosting", "isotonic"),
+    ],
+)
+def test_any_model_survives_two_saves_and_can_be_explained(
+    spark, models, unseen, tmp_path, name, model_type, calibration
+):
+    save_model(spark, models[name], tmp_path / "first")
+    save_model(spark, load_model(spark, tmp_path / "first"), tmp_path / "second")
+    copy = load_model(spark, tmp_path / "second")
+    assert (copy.model_type, copy.calibration) == (model_type, calibration)
+    assert np.abs(predictions(copy, unseen) - predictions(models[name], unseen)).max() <= 1e-12
+    for member, (slots, medians) in getattr(models[name], "encodings", {}).items():
+        assert copy.encodings[member].medians == medians
+        assert_rows(copy.encodings[member].slots, as_tuples(slots))
+    explainer = Explainer(copy, unseen.where("launch_id < 2"), min_walks=4)
+    (row,) = explainer.explain(stage(copy.transform(unseen.where("launch_id = 5")))).collect()
+    assert sum(row.contributions) == pytest.approx(row[PROBABILITY] - explainer.base_value)
+
+
+def test_forests_score_alike_when_their_knots_stay_a_table(spark, models, unseen, monkeypatch):
+    merged = models["isotonic forest"]
+    forests = [TreeModel(merged.leaves, {member: UNCALIBRATED}) for member in range(3)]
+    rows = [(member, *point) for member, points in merged.knots.items() for point in points]
+    monkeypatch.setattr("riskframe.ml.calibrated.MAX_MODEL_ROWS", 1)
+    monkeypatch.setattr("riskframe.operators.calibration.MAX_SHIPPED_KNOTS", 1)
+    model = CalibratedAverage(forests, stage(frame(spark, rows, schemas.MODEL_KNOTS))).simplified()
+    assert isinstance(model, CalibratedAverage)
+    assert_rows(model.transform(unseen), as_tuples(merged.transform(unseen)))
 
 
 def test_an_imported_forest_scores_like_the_original(spark, training, unseen, tmp_path):
-    learned = encoding.InputEncoder(100).fit(training)
-    forest = RandomForestRegressor(labelCol=LABEL, numTrees=8, maxDepth=8, seed=1).fit(learned.transform(training))
+    examples, learned = one_hot_examples(training)
+    forest = RandomForestRegressor(labelCol=LABEL, numTrees=8, maxDepth=8, seed=1).fit(examples)
     forest.save(str(tmp_path / "forest"))
-    both = import_forest(spark, tmp_path / "forest", learned).transform(forest.transform(learned.transform(unseen)))
+    by_mllib = forest.transform(encoding.with_vector(unseen, *learned))
+    both = import_forest(spark, tmp_path / "forest", learned).transform(by_mllib)
     assert both.agg(F.max(F.abs(F.col("prediction") - F.col(PROBABILITY)))).first()[0] < 1e-12
 
 
 def test_logistic_regression_reaches_the_penalised_optimum(models, training):
-    model = models["logistic"]
-    encoded = model.encoding.transform(model.transform(training))
+    encoded, _ = one_hot_examples(models["logistic"].transform(training))
     rows = as_tuples(encoded.select(vector_to_array("features"), LABEL, PROBABILITY))
     vectors, outcomes, fitted = map(np.array, zip(*rows))
     design = np.column_stack([vectors, np.ones(len(vectors))])
@@ -98,7 +165,7 @@ def test_logistic_regression_reaches_the_penalised_optimum(models, training):
         best = 1 / (1 + np.exp(-design @ coefficients))
         curvature = design.T * (weights * best * (1 - best)) @ design + penalty
         coefficients -= np.linalg.solve(curvature, design.T @ (weights * (best - outcomes)) + penalty @ coefficients)
-    assert np.abs(fitted - best).max() < 0.005
+    assert np.abs(fitted - best).max() < 0.001
 
 
 @pytest.mark.parametrize("name", ["isotonic forest", "sigmoid forest", "isotonic boosted"])

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from riskframe.config import MODEL_INPUTS
-from riskframe.operators import attribution, ordering
+from riskframe.operators import attribution, ordering, splits
+from riskframe.operators import reports as report_operators
 from riskframe.plans import evaluation, reports, weather
 from riskframe.plans.dataset import Dataset
 
@@ -50,6 +51,25 @@ def test_reasons_are_computed_once_and_never_shuffled(spark, small_data, small_f
     assert plan.count(") ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+def test_reports_aggregate_the_launches_once(spark, small_data, small_features, plan_of, monkeypatch):
+    passes, stage = [], report_operators.stage
+    monkeypatch.setattr(report_operators, "stage", lambda rates: passes.append(plan_of(rates)) or stage(rates))
+    data = Dataset(spark, small_data)
+    assert small_features not in plan_of(report_operators.dashboard(spark.read.parquet(small_features)))
+    assert "raw_launches" not in plan_of(report_operators.eda_report(data.raw_log(), data.launches()))
+    assert [plan.count(") Scan parquet") for plan in passes] == [1, 1]
+
+
+def test_only_the_first_launches_of_the_busiest_pads_are_sorted(spark, small_data, plan_of):
+    tree = plan_of(weather.top_launch_pads(spark, small_data)).partition("\n\n")[0]
+    assert "Sort" not in tree[tree.index("BroadcastHashJoin") :]
+
+
+def test_a_side_of_a_stored_table_is_a_filter_in_the_scan(spark, small_features, plan_of):
+    plan = plan_of(splits.split_stored(spark.read.parquet(small_features)).where(splits.is_training()))
+    assert "Exchange" not in plan and "LessThan(launch_date" in re.search(r"PushedFilters: (.*)", plan)[1]
+
+
 @pytest.mark.parametrize(
     ("rows", "cores", "ranges"), [(0, 8, 1), (10_000, 8, 1), (200_000, 8, 8), (10**9, 8, 512), (10**12, 4000, 32768)]
 )

@@ -57,3 +57,11 @@ def test_streamed_upserts_equal_cleaning_the_merged_log(spark, small_data, merge
     result = streams.stream_upsert_launches(spark, small_data)
     cleaned = run_sql(load_sql("clean_launches"), small_data, raw_launches=merged_log)
     assert_rows(result, as_tuples(cleaned.select(result.columns)))
+
+
+def test_queries_match_their_sql_on_odd_tables(spark, odd_data):
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, odd_data), load_sql(name), odd_data)
+
+    names = ("build_features", "upsert_launches", "eda_report", "compare_models", "input_drift", "screen_scenarios")
+    in_parallel(spark, [functools.partial(compare, name) for name in names])

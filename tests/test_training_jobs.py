@@ -1,19 +1,26 @@
+"""The training jobs, on a log large enough for their held-out figures to mean something."""
+
 import functools
-import json
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from riskframe.config import MODEL_INPUTS
-from riskframe.jobs import end_to_end, scoring, training
+from riskframe.config import CATEGORIES, MODEL_INPUTS
+from riskframe.jobs import end_to_end, explanations, scoring, selection, training
+from riskframe.jobs.features import FeatureSources
 from riskframe.jobs.reporting import REPORT_FILE, read_report
+from riskframe.jobs.training import TrainingOptions
 from riskframe.ml.metadata import ModelMetadata, operating_threshold
+from riskframe.ml.store import load_model
+from riskframe.plans import training as queries
 from riskframe.plans.dataset import Dataset
 from riskframe.plans.sql import load_sql
 from riskframe.session import in_parallel
 from tests.support import assert_rows, pairwise_auc, run_sql
 
+TWO_FOLDS = TrainingOptions(folds=2)
+
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory) -> Path:
@@ -21,31 +28,104 @@ def folder(tmp_path_factory) -> Path:
 
 
 @pytest.fixture(scope="module")
-def whole_run(spark, small_data, folder):
-    data = Dataset(spark, small_data)
-    return functools.partial(
-        end_to_end.raw_log_to_risk, spark, data.path("raw_launches"), folder / "run", **data.feature_sources()
-    )
+def features(spark, medium_data) -> str:
+    return Dataset(spark, medium_data).feature_table()
+
+
+@pytest.fixture(scope="module")
+def whole_run(spark, medium_data, folder):
+    data = Dataset(spark, medium_data)
+    paths = {"raw_log": data.path("raw_launches"), "output": folder / "run", **data.feature_sources()}
+    return functools.partial(end_to_end.raw_log_to_risk, spark, **paths, options=TWO_FOLDS)
 
 
 @pytest.fixture(scope="module")
-def results(spark, small_data, small_features, folder, whole_run) -> dict:
-    scenarios = Dataset(spark, small_data).path("scenarios")
+def results(spark, medium_data, features, folder, whole_run) -> dict:
+    data = Dataset(spark, medium_data)
+    raw_log, scenarios, sources = data.path("raw_launches"), data.path("scenarios"), data.feature_sources()
     jobs = {
-        "selection": lambda: training.model_selection(spark, small_features, folder / "selection"),
+        "deployed": lambda: selection.deploy_candidates(
+            spark, raw_log, scenarios, folder / "candidates", FeatureSources(**sources), TWO_FOLDS
+        ),
+        "selection": lambda: selection.model_selection(spark, features, folder / "selection", TWO_FOLDS),
+        "tuned": lambda: selection.tune_grouping(spark, raw_log, folder / "tuned", **sources, min_counts=(400, 10)),
         "run": whole_run,
-        "final": lambda: training.train_calibrated_forest(spark, folder / "absent", folder / "model", small_features),
-        "trip": lambda: scoring.model_round_trip(spark, small_features, scenarios, folder / "saved", folder / "trip"),
-        "windows": lambda: training.time_series_cv(spark, small_features, folder / "windows"),
-        "logistic": lambda: training.train_logistic(spark, small_features, folder / "logistic"),
-        "boosted": lambda: training.train_boosted(spark, small_features, folder / "boosted"),
+        "final": lambda: training.train_calibrated_forest(spark, folder / "absent", folder / "model", features),
+        "windows": lambda: training.time_series_cv(spark, features, folder / "windows"),
+        "trip": lambda: scoring.model_round_trip(
+            spark, features, scenarios, folder / "saved", folder / "trip", TWO_FOLDS
+        ),
+        "logistic": lambda: training.train_logistic(spark, features, folder / "logistic"),
+        "boosted": lambda: training.train_boosted(spark, features, folder / "boosted"),
+        "forest": lambda: queries.train_forest(spark, medium_data),
     }
     return {name: table.toArrow().to_pandas() for name, table in zip(jobs, in_parallel(spark, jobs.values()))}
 
 
 @pytest.fixture(scope="module")
-def split(small_data):
-    return run_sql(load_sql("time_split"), small_data).to_pandas().sort_values("position")
+def split(medium_data):
+    return run_sql(load_sql("time_split"), medium_data).to_pandas().sort_values("position")
+
+
+@pytest.fixture(scope="module")
+def lag(medium_data):
+    """How far the ROC AUC of some scored launches is below that of the vehicle's track record alone."""
+    records = run_sql(load_sql("prior_success_rate"), medium_data).to_pandas()
+
+    def behind_the_record(scored, score: str = "success_probability") -> float:
+        rows = scored.merge(records)
+        by_record = pairwise_auc(rows.vehicle_prior_success_rate, rows.mission_success)
+        return by_record - pairwise_auc(rows[score], rows.mission_success)
+
+    return behind_the_record
+
+
+def test_held_out_ranking_keeps_up_with_the_track_record_alone(results, lag):
+    forests = [results["forest"], results["final"], results["run"].query("split == 'test'")]
+    forests += [rows for _, rows in results["windows"].groupby("fold")]
+    assert max(lag(results["final"], "raw_probability"), *map(lag, forests)) <= 0.05
+    others = [results["logistic"].query("split == 'test'"), results["boosted"], results["selection"].query("selected")]
+    others += [rows for _, rows in results["tuned"].groupby(["min_count", "stage"])]
+    assert max(map(lag, others)) <= 0.1
+
+
+def test_calibrated_probabilities_average_to_the_success_rate(results):
+    for rows in (results["final"], results["run"].query("split == 'test'")):
+        assert rows.success_probability.mean() == pytest.approx(rows.mission_success.mean(), abs=0.04)
+
+
+def test_deployed_candidates_score_as_trained_and_label_at_their_own_threshold(spark, results, medium_data, folder):
+    rows, report = results["deployed"], read_report(spark, folder / "candidates")
+    assert (rows.probability_before - rows.probability_after).abs().max(skipna=False) <= 1e-12
+    assert list(rows.predicted_label == "Failure") == list(1 - rows.probability_after >= rows.threshold)
+    assert set(zip(rows.candidate, rows.model_type, rows.calibration)) == {
+        ("logistic", "LogisticRegression", "none"),
+        ("boosted", "GradientBoosting", "none"),
+        ("forest_isotonic", "RandomForest", "isotonic"),
+        ("boosted_isotonic", "GradientBoosting", "isotonic"),
+    }
+    assert set(rows[rows.selected].candidate) == {report["selected"]} and report["selected"].endswith("isotonic")
+    scenarios = Dataset(spark, medium_data).path("scenarios")
+    again = scoring.score_scenarios(spark, scenarios, report["selected_path"], folder / "again")
+    columns = ["scenario_id", "predicted_label"]
+    assert_rows(again.select(columns), rows[rows.selected][columns].itertuples(index=False))
+
+
+def test_only_the_best_minimum_is_tested(spark, results, split, medium_data, folder):
+    launches = run_sql(load_sql("clean_launches"), medium_data).to_pandas().merge(split).sort_values("position")
+    training_rows = (split.split == "train").sum()
+    borders = {"validation": (int(training_rows * 0.8), training_rows), "test": (training_rows, len(split))}
+    for (min_count, stage), rows in results["tuned"].groupby(["min_count", "stage"]):
+        start, end = borders[stage]
+        values = (launches[key] for key in CATEGORIES)
+        grouped = [own.where(own.map(own.value_counts()) >= min_count, "other") for own in values]
+        assert sorted(rows.launch_id) == sorted(launches.launch_id.iloc[start:end])
+        assert set(rows.indicators) == {sum(own.iloc[:start].nunique() for own in grouped)}
+        assert rows.roc_auc.iloc[0] == pytest.approx(pairwise_auc(rows.success_probability, rows.mission_success))
+    winner = results["tuned"].query("stage == 'validation'").groupby("min_count").roc_auc.first().idxmax()
+    assert set(results["tuned"].query("stage == 'test'").min_count) == {winner}
+    comparison = spark.read.parquet(str(folder / "tuned" / "comparison")).select("min_count", "selected")
+    assert dict(comparison.collect()) == {count: count == winner for count in (10, 400)}
 
 
 def test_the_baseline_is_balanced_and_reported(spark, results, split, folder):
@@ -77,7 +157,7 @@ def test_the_final_model_is_calibrated_and_has_the_best_threshold(spark, results
     assert metadata.roc_auc == pytest.approx(pairwise_auc(rows.success_probability, rows.mission_success))
     curves = spark.read.parquet(str(folder / "model" / "calibration_curves"))
     assert {row.model for row in curves.collect()} == {"raw", "calibrated"}
-    assert len(json.loads((folder / "model" / "encodings.json").read_text())) == 5
+    assert len(load_model(spark, folder / "model").encodings) == 5
 
 
 def test_a_loaded_model_scores_the_same(spark, results, folder):
@@ -87,17 +167,17 @@ def test_a_loaded_model_scores_the_same(spark, results, folder):
     assert read_report(spark, folder / "trip")["sanity_check"]["unproven_is_riskier"]
 
 
-def test_flagged_launches_are_explained_completely(spark, results, small_features, folder, tmp_path):
+def test_flagged_launches_are_explained_completely(spark, results, features, folder, tmp_path):
     predictions = spark.read.parquet(str(folder / "model" / "predictions")).where("predicted_label = 'Failure'")
-    rows = scoring.explain_flagged(spark, small_features, folder / "model", tmp_path).toArrow().to_pandas()
+    rows = explanations.explain_flagged(spark, features, folder / "model", tmp_path).toArrow().to_pandas()
     launches = rows.groupby("launch_id")
     assert set(rows.launch_id) == {row.launch_id for row in predictions.collect()}
     assert set(launches.size()) == {len(MODEL_INPUTS)}
     assert np.allclose(launches.shap_value.sum(), launches.success_probability.first() - launches.base_value.first())
 
 
-def test_describing_a_model_gives_the_figures_of_its_training(spark, results, small_features, folder, tmp_path):
-    described = scoring.describe_model(spark, small_features, folder / "model", tmp_path).first().asDict()
+def test_describing_a_model_gives_the_figures_of_its_training(spark, results, features, folder, tmp_path):
+    described = scoring.describe_model(spark, features, folder / "model", tmp_path).first().asDict()
     assert described == pytest.approx(vars(ModelMetadata.load(spark, folder / "model")))
 
 
@@ -125,11 +205,11 @@ def test_one_of_four_candidates_is_selected(results):
 @pytest.mark.parametrize(("aucs", "chosen"), [((0.75, 0.72, 0.55), "b"), ((None, None, None), "c")])
 def test_a_collapsed_ranking_is_not_selected(aucs, chosen):
     figures = [dict(candidate=name, roc_auc=auc, brier_score=error) for name, auc, error in zip("abc", aucs, (3, 2, 1))]
-    assert training.select_candidate(figures) == chosen
+    assert selection.select_candidate(figures) == chosen
 
 
 def test_a_restart_redoes_only_the_unfinished_stage(results, folder, whole_run, monkeypatch):
-    def forbidden(*_):
+    def forbidden(*_, **__):
         raise AssertionError("a finished stage was run again")
 
     monkeypatch.setattr(end_to_end.launches, "clean_launches", forbidden)
@@ -141,6 +221,26 @@ def test_a_restart_redoes_only_the_unfinished_stage(results, folder, whole_run,
     assert_rows(whole_run(), results["run"].itertuples(index=False), tolerance=0)
 
 
+def test_a_stage_whose_input_changed_is_redone(results, small_data, whole_run, monkeypatch):
+    def stop_at(stage: str):
+        def stop(*_, **__):
+            raise InterruptedError(stage)
+
+        return stop
+
+    monkeypatch.setattr(end_to_end.launches, "clean_launches", stop_at("cleaning"))
+    monkeypatch.setattr(end_to_end.features, "write_features", stop_at("features"))
+    monkeypatch.setattr(end_to_end.training, "fit_final_model", stop_at("training"))
+    changes = {
+        "training": {"options": TrainingOptions(test_share=0.3)},
+        "features": {"weather_archive": None},
+        "cleaning": {"raw_log": f"{small_data}/raw_launches.parquet"},
+    }
+    for stage, change in changes.items():
+        with pytest.raises(InterruptedError, match=stage):
+            whole_run(**change)
+
+
 def test_metadata_without_a_threshold_gives_the_default(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="metadata.json"):
         ModelMetadata.load(spark, tmp_path)
