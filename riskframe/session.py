@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -41,5 +42,5 @@ def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], Any]], width:
         return step()
 
     with ThreadPoolExecutor(width) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(run), step) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(run), step) for step in steps]
         return [step.result() for step in running]

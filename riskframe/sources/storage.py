@@ -1,15 +1,19 @@
 """File-system access through Hadoop, so that every path may be local, HDFS or an object store."""
 
+import contextlib
 import json
 import posixpath
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def join(folder: str, *names: str) -> str:
@@ -125,11 +129,32 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path on shared storage, ending in ``name``, that lasts until Spark exits."""
+def _run_folder(spark: SparkSession) -> str:
     with _run_folders_lock:
         parent = shared_folder(spark)
         run = (spark.sparkContext.applicationId, parent)
         if run not in _run_folders:
             _run_folders[run] = temporary_folder(spark, parent, "riskframe")
-    return join(_run_folders[run], f"{uuid.uuid4().hex[:12]}-{name}")
+    return _run_folders[run]
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path on shared storage, ending in ``name``. It lasts until its ``scratch_scope`` or Spark ends."""
+    return join(_scope_folder.get() or _run_folder(spark), f"{uuid.uuid4().hex[:12]}-{name}")
+
+
+def scratch_folder(spark: SparkSession, name: str) -> OwnFolder:
+    """A new folder at a ``scratch_path``, which the caller may remove sooner."""
+    return OwnFolder(spark, *posixpath.split(scratch_path(spark, name)))
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a block when it ends. Write its results to paths from outside the block."""
+    folder = scratch_folder(spark, "scope")
+    outer = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from riskframe.session import in_parallel
 from riskframe.sources import launch_files, schemas, storage, tables
 from riskframe.sources.keyed_table import KeyedTable
 from tests.support import assert_rows, frame, write_parquet
@@ -180,3 +181,12 @@ def test_an_export_without_quoted_line_breaks_is_split_among_tasks(spark, tmp_pa
     whole, split = (launch_files.read_csv_log(session, tmp_path / "log.csv", promise) for promise in (False, True))
     assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 4
     assert sorted(split.collect()) == sorted(whole.collect())
+
+
+def test_a_scope_removes_its_own_intermediate_tables_from_all_threads(spark):
+    kept = tables.stage(spark.range(3))
+    with storage.scratch_scope(spark):
+        staged = in_parallel(spark, [lambda: tables.stage(kept.where("id > 0"))] * 2)
+        files = [table.inputFiles()[0] for table in staged]
+        assert all(storage.exists(spark, file) for file in files)
+    assert not any(storage.exists(spark, file) for file in files) and kept.count() == 3
