@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.config import ID, LABEL, MODEL_INPUTS, PROBABILITY, TIME_ORDER
-from riskframe.ml.leaves import Sigmoid
+from riskframe.ml.leaves import UNCALIBRATED, Leaf, Sigmoid
 from riskframe.ml.models import BoostedModel, LinearModel
-from riskframe.ml.tree_model import KNOTS_TABLE, MAX_MODEL_ROWS, TreeModel, knots_by_member
+from riskframe.ml.tree_model import KNOTS_TABLE, MAX_MODEL_ROWS, TreeModel, knots_by_member, read_knots
 from riskframe.operators import calibration, splits
 from riskframe.operators.metrics import Scored
 from riskframe.session import in_parallel
-from riskframe.sources import schemas, storage
-from riskframe.sources.tables import read_table, stage, stored_rows, write_table
+from riskframe.sources import storage
+from riskframe.sources.tables import stage, stored_rows, write_table
 
 Method = Literal["isotonic", "sigmoid"]
 Member = TreeModel | LinearModel | BoostedModel
@@ -104,7 +104,15 @@ class CalibratedAverage(Transformer):
         members = in_parallel(spark, [functools.partial(kind.load, spark, path) for path in places])
         if content["sigmoids"]:
             return cls(members, sigmoids={int(member): Sigmoid(*fit) for member, fit in content["sigmoids"].items()})
-        return cls(members, read_table(spark, storage.join(folder, KNOTS_TABLE), schemas.MODEL_KNOTS))
+        return cls(members, read_knots(spark, folder))
+
+    @classmethod
+    def of_forests(cls, leaves: Sequence[Leaf], knots: DataFrame) -> "CalibratedAverage":
+        """The model that the two tables of a ``TreeModel`` describe, with its members numbered anew."""
+        numbers = sorted({leaf.member_no for leaf in leaves})
+        forests = [TreeModel([leaf for leaf in leaves if leaf.member_no == no], {no: UNCALIBRATED}) for no in numbers]
+        place = (F.array_position(F.lit(numbers), F.col(_MEMBER)) - 1).cast("int")
+        return cls(forests, stage(knots.withColumn(_MEMBER, place)))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scored, names = dataset, [f"_score_{member}" for member in range(len(self.members))]

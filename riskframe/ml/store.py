@@ -1,16 +1,18 @@
 """Saving and loading a model of any kind."""
 
+from typing import get_args
+
 from pyspark.sql import SparkSession
 
 from riskframe.ml.calibrated import CalibratedAverage
 from riskframe.ml.models import BoostedModel, LinearModel
-from riskframe.ml.tree_model import TreeModel
+from riskframe.ml.tree_model import TooManyKnots, TreeModel, read_knots, read_leaves
 from riskframe.sources import storage
 
 Model = TreeModel | LinearModel | BoostedModel | CalibratedAverage
 
 _KIND_FILE = "model.json"
-_KINDS = {kind.__name__: kind for kind in Model.__args__}
+_KINDS = {kind.__name__: kind for kind in get_args(Model)}
 
 
 def save_model(spark: SparkSession, model: Model, folder: str) -> None:
@@ -27,4 +29,7 @@ def load_model(spark: SparkSession, folder: str) -> Model:
     kind = storage.read_json(spark, kind_file)["kind"] if storage.exists(spark, kind_file) else TreeModel.__name__
     if kind not in _KINDS:
         raise FileNotFoundError(f"The model in {folder} is unfinished; save it again")
-    return _KINDS[kind].load(spark, folder)
+    try:
+        return _KINDS[kind].load(spark, folder)
+    except TooManyKnots:
+        return CalibratedAverage.of_forests(read_leaves(spark, folder), read_knots(spark, folder))

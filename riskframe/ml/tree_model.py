@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Transformer
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,6 +28,10 @@ _SLOTS_TABLE, _MEMBERS_FILE = "model_slots.parquet", "members.json"
 MAX_MODEL_ROWS = 200_000
 
 
+class TooManyKnots(ValueError):
+    """The calibration maps are too large to be sent to every task."""
+
+
 class Encoding(NamedTuple):
     """The indicator slots and medians that a member was trained with; its tests already reflect them."""
 
@@ -69,19 +73,10 @@ class TreeModel(Transformer):
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TreeModel":
-        def rows(name: str, schema: StructType) -> list[Row]:
-            path = storage.join(folder, name)
-            if not storage.exists(spark, path):
-                raise FileNotFoundError(f"There is no model in {folder}: {name} is missing; train one first")
-            return tables.collect_at_most(tables.read_table(spark, path, schema), MAX_MODEL_ROWS, path)
-
-        leaf_rows, knot_rows = in_parallel(
-            spark, [lambda: rows(LEAVES_TABLE, schemas.MODEL_LEAVES), lambda: rows(KNOTS_TABLE, schemas.MODEL_KNOTS)]
-        )
-        leaves = [
-            Leaf(member, tree, tuple(Condition(*(test or (None, None))) for test in tests), value)
-            for _, member, tree, tests, value in sorted(leaf_rows, key=lambda row: row.leaf_id)
-        ]
+        steps = [lambda: read_leaves(spark, folder), lambda: read_knots(spark, folder).take(MAX_MODEL_ROWS + 1)]
+        leaves, knot_rows = in_parallel(spark, steps)
+        if len(knot_rows) > MAX_MODEL_ROWS:
+            raise TooManyKnots(f"The knots in {folder} have to stay a table; use load_model")
         if not storage.exists(spark, storage.join(folder, _MEMBERS_FILE)):
             return cls(leaves, knots_by_member(knot_rows))
         members = storage.read_json(spark, storage.join(folder, _MEMBERS_FILE))
@@ -136,6 +131,25 @@ class TreeModel(Transformer):
         return dataset.withColumn(PROBABILITY, success_probability(*self.arguments()))
 
 
+def read_leaves(spark: SparkSession, folder: str) -> list[Leaf]:
+    table = _read_model_table(spark, folder, LEAVES_TABLE, schemas.MODEL_LEAVES)
+    rows = tables.collect_at_most(table, MAX_MODEL_ROWS, f"The table of leaves in {folder}")
+    return [
+        Leaf(member, tree, tuple(Condition(*(test or (None, None))) for test in tests), value)
+        for _, member, tree, tests, value in sorted(rows, key=lambda row: row.leaf_id)
+    ]
+
+
+def read_knots(spark: SparkSession, folder: str) -> DataFrame:
+    return _read_model_table(spark, folder, KNOTS_TABLE, schemas.MODEL_KNOTS)
+
+
+def _read_model_table(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
+    if not storage.exists(spark, storage.join(folder, name)):
+        raise FileNotFoundError(f"There is no model in {folder}: {name} is missing; train one first")
+    return tables.read_table(spark, storage.join(folder, name), schema)
+
+
 def knots_by_member(rows: Iterable[tuple[int, float, float]]) -> dict[int, Knots]:
     knots = defaultdict(list)
     for member, *point in rows:

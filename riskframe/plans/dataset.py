@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.config import TIME_ORDER
 from riskframe.jobs.features import FeatureSources, load_capacities
 from riskframe.jobs.scoring import read_scenarios
-from riskframe.ml.tree_model import TreeModel
+from riskframe.ml.store import Model, load_model
 from riskframe.operators import attribution, cleaning, metrics, splits
 from riskframe.operators.features import HISTORY_COLUMNS, with_base_features
 from riskframe.operators.lookup import Capacities, Facilities
@@ -62,8 +62,8 @@ class Dataset:
     def forecasts(self, *needed: str) -> metrics.Scored:
         return metrics.usable_forecasts(read_table(self.spark, self.path("forecasts"), schemas.FORECASTS), *needed)
 
-    def model(self) -> TreeModel:
-        return TreeModel.load(self.spark, self.folder)
+    def model(self) -> Model:
+        return load_model(self.spark, self.folder)
 
     def launches(self, *columns: str) -> DataFrame:
         """The named columns of the clean launches, by default all."""

@@ -11,7 +11,7 @@ from riskframe.config import INPUT_DEFAULTS, INPUT_TYPES, LABEL, PROBABILITY
 from riskframe.ml import encoding
 from riskframe.ml.calibrated import CalibratedAverage, CrossCalibrated
 from riskframe.ml.learners import Boosted, Forest, Logistic, import_forest, one_hot_examples
-from riskframe.ml.leaves import UNCALIBRATED
+from riskframe.ml.leaves import Condition, Leaf
 from riskframe.ml.store import load_model, save_model
 from riskframe.ml.tree_model import TreeModel
 from riskframe.operators import splits
@@ -134,15 +134,16 @@ def test_any_model_survives_two_saves_and_can_be_explained(
     assert sum(row.contributions) == pytest.approx(row[PROBABILITY] - explainer.base_value)
 
 
-def test_forests_score_alike_when_their_knots_stay_a_table(spark, models, unseen, monkeypatch):
-    merged = models["isotonic forest"]
-    forests = [TreeModel(merged.leaves, {member: UNCALIBRATED}) for member in range(3)]
-    rows = [(member, *point) for member, points in merged.knots.items() for point in points]
-    monkeypatch.setattr("riskframe.ml.calibrated.MAX_MODEL_ROWS", 1)
-    monkeypatch.setattr("riskframe.operators.calibration.MAX_SHIPPED_KNOTS", 1)
-    model = CalibratedAverage(forests, stage(frame(spark, rows, schemas.MODEL_KNOTS))).simplified()
+def test_forests_with_too_many_knots_to_ship_are_loaded_and_score_alike(spark, unseen, tmp_path, monkeypatch):
+    sides = {"<=": 0.23, ">": 0.81}
+    leaves = [Leaf(no, 0, (Condition("decade", op, 1990.0),), value) for no in (3, 7) for op, value in sides.items()]
+    shipped = TreeModel(leaves, {no: [(step / 10, (step / 10) ** no) for step in range(11)] for no in (3, 7)})
+    save_model(spark, shipped, tmp_path)
+    monkeypatch.setattr("riskframe.ml.tree_model.MAX_MODEL_ROWS", 10)
+    monkeypatch.setattr("riskframe.operators.calibration.MAX_SHIPPED_KNOTS", 10)
+    model = load_model(spark, tmp_path)
     assert isinstance(model, CalibratedAverage)
-    assert_rows(model.transform(unseen), as_tuples(merged.transform(unseen)))
+    assert_rows(model.transform(unseen), as_tuples(shipped.transform(unseen)))
 
 
 def test_an_imported_forest_scores_like_the_original(spark, training, unseen, tmp_path):
