@@ -17,7 +17,8 @@ from riskframe.llm.language_id import keep_identified, train_language_model
 from riskframe.llm.mixing import mix_sources
 from riskframe.llm.queries import read_input
 from riskframe.session import get_session
-from riskframe.sources.tables import stage, write_table
+from riskframe.sources import storage
+from riskframe.sources.tables import write_table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,11 +58,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in ``sf_dir``. Each result is stored as Parquet and read by the next."""
-    docs = read_input(spark, sf_dir, "documents")
-    for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the documents in ``sf_dir``, and store the mix at ``output`` or in scratch space.
+
+    Each stage's result is written as Parquet and read by the next. It is removed once that one is
+    written, so shared storage holds two copies of the corpus at most.
+    """
+    docs, spent = read_input(spark, sf_dir, "documents"), None
+    for number, (name, function) in enumerate(STAGES, 1):
+        folder = storage.scratch_folder(spark, name)
+        target = output if output and number == len(STAGES) else storage.join(folder.path, "rows")
+        with storage.scratch_scope(spark):
+            docs = write_table(function(spark, docs, sf_dir), target)
+        if spent:
+            spent.remove()
+        spent = folder
     return docs
 
 
@@ -70,7 +81,7 @@ def main() -> None:
     parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="where to store the mix")
     options = parser.parse_args()
-    write_table(run(get_session(), options.data_dir).orderBy("slot", "offset"), options.output)
+    run(get_session(), options.data_dir, options.output)
 
 
 if __name__ == "__main__":
