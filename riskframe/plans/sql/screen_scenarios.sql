@@ -8,11 +8,14 @@ WITH checked AS (
             SELECT value FROM category_codes WHERE column_name = 'country_grouped') THEN 'country_grouped' END,
         CASE WHEN payload_capacity_kg NOT BETWEEN 0 AND 65000 THEN 'payload_capacity_kg' END,
         CASE WHEN vehicle_prior_flights NOT BETWEEN 0 AND 300 THEN 'vehicle_prior_flights' END,
-        CASE WHEN nullif(vehicle_prior_success_rate, 'NaN') NOT BETWEEN 0 AND 1 THEN 'vehicle_prior_success_rate' END,
+        CASE WHEN NOT isnan(vehicle_prior_success_rate)
+            AND vehicle_prior_success_rate NOT BETWEEN 0 AND 1 THEN 'vehicle_prior_success_rate' END,
         CASE WHEN site_prior_flights NOT BETWEEN 0 AND 500 THEN 'site_prior_flights' END,
-        CASE WHEN nullif(site_prior_success_rate, 'NaN') NOT BETWEEN 0 AND 1 THEN 'site_prior_success_rate' END,
+        CASE WHEN NOT isnan(site_prior_success_rate)
+            AND site_prior_success_rate NOT BETWEEN 0 AND 1 THEN 'site_prior_success_rate' END,
         CASE WHEN country_prior_flights < 0 THEN 'country_prior_flights' END,
-        CASE WHEN nullif(country_prior_success_rate, 'NaN') NOT BETWEEN 0 AND 1 THEN 'country_prior_success_rate' END,
+        CASE WHEN NOT isnan(country_prior_success_rate)
+            AND country_prior_success_rate NOT BETWEEN 0 AND 1 THEN 'country_prior_success_rate' END,
         CASE WHEN vehicle_age_days NOT BETWEEN 0 AND 20000 THEN 'vehicle_age_days' END,
         CASE WHEN decade NOT IN (1960, 1970, 1980, 1990, 2000, 2010, 2020) THEN 'decade' END,
         CASE WHEN NOT isnan(wind_speed_max_kmh)
