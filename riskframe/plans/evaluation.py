@@ -7,7 +7,6 @@ from riskframe.config import ID
 from riskframe.functions.risk import is_flagged
 from riskframe.jobs.reports import choose_thresholds
 from riskframe.operators import calibration, categories, metrics
-from riskframe.operators.joins import lookup_join
 from riskframe.plans.dataset import Dataset
 from riskframe.sources.tables import stage
 
@@ -41,7 +40,8 @@ def metrics_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     families = categories.group_rare(stage(data.launches(ID, "rocket_family")), ["rocket_family"]).drop("rocket_family")
     forecasts = data.forecasts(ID)
-    joined = lookup_join(forecasts.rows, families, [ID], forecasts.row_id, "inner")
+    # Both sides grow with the log. Adaptive execution splits the partition of a much forecast launch.
+    joined = forecasts.rows.join(families, ID)
     return _counting_forecasts(metrics.accuracy_figures(forecasts.with_rows(joined, "rocket_family_grouped")))
 
 
