@@ -12,6 +12,9 @@ from riskframe.config import PROBABILITY
 from riskframe.ml.encoding import NUMBERS, VECTOR, NarrowEncoding
 from riskframe.sources import storage
 
+# Inputs are clamped to this size, as infinite terms of opposite signs would have no sum.
+_LARGEST_INPUT = 1e150
+
 
 class LinearModel(Transformer):
     """Log odds that are linear in the encoded inputs. A category's coefficient is its effect in the encoding."""
@@ -33,7 +36,10 @@ class LinearModel(Transformer):
         return cls(NarrowEncoding.load(spark, folder), **storage.read_json(spark, storage.join(folder, cls._FILE)))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        terms = (F.col(NUMBERS)[place] * coefficient for place, coefficient in enumerate(self.coefficients))
+        terms = (
+            F.greatest(F.lit(-_LARGEST_INPUT), F.least(F.col(NUMBERS)[place], F.lit(_LARGEST_INPUT))) * coefficient
+            for place, coefficient in enumerate(self.coefficients)
+        )
         probability = 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
         return self.encoding.with_numbers(dataset).withColumn(PROBABILITY, probability).drop(NUMBERS)
 

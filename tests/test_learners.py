@@ -169,6 +169,11 @@ def test_logistic_regression_reaches_the_penalised_optimum(models, training):
     assert np.abs(fitted - best).max() < 0.001
 
 
+def test_infinite_inputs_still_give_a_probability(models, unseen):
+    extreme = unseen.withColumns({"wind_speed_max_kmh": F.lit(np.inf), "temp_max_c": F.lit(-np.inf)})
+    assert set(predictions(models["logistic"], extreme)[0]) == {0.0}
+
+
 @pytest.mark.parametrize("name", ["isotonic forest", "sigmoid forest", "isotonic boosted"])
 def test_calibrated_models_learn_the_signal_and_its_rate(models, unseen, name):
     scores, outcomes = predictions(models[name], unseen)
