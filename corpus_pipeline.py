@@ -16,6 +16,7 @@ from riskframe.llm.jaccard_join import drop_near_duplicates
 from riskframe.llm.language_id import keep_identified, train_language_model
 from riskframe.llm.mixing import mix_sources
 from riskframe.llm.queries import read_input
+from riskframe.llm.texts import use_small_batches
 from riskframe.session import get_session
 from riskframe.sources import storage
 from riskframe.sources.tables import write_table
@@ -26,6 +27,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A row's own label, null or not, plays no part in its verdict.
     """
+    use_small_batches(spark)
     return keep_identified(docs, train_language_model(docs))
 
 
@@ -36,11 +38,13 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies. Rows without an id or without words stay."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat ten words of a benchmark item, or a shorter item whole. Null texts stay."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_input(spark, sf_dir, "benchmark"))
 
 

@@ -6,7 +6,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -18,6 +18,16 @@ _FOLDED = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else SPACE for byte
 _IN_WORD = np.frombuffer(_FOLDED, np.uint8) != SPACE
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _SLICE_CHARACTERS = 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python 4 MB at a time, unless it has a limit of its own. No result changes.
+
+    A batch is copied several times outside the heap, and texts are processed one by one anyway.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
 
 
 def per_value(function: Callable[[Any], Any], returns: str, column: Column | str) -> Column:

@@ -1,7 +1,10 @@
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
+from riskframe.llm.texts import use_small_batches
 from tests.llm.support import DOCUMENTS, awkward_documents, edited, ids, prose
 from tests.support import write_parquet
 
@@ -34,3 +37,15 @@ def test_awkward_rows_and_empty_table(spark, tmp_path, rows, expected):
     write_parquet(tmp_path / "benchmark.parquet", [(None, None)], StructType.fromDDL(BENCHMARK))
     mixed = corpus_pipeline.run(spark, str(tmp_path))
     assert ids(mixed) == expected and mixed.columns == [*docs.columns, "slot", "offset"]
+
+
+def test_batches_are_made_small_unless_the_session_has_its_own_limit(spark):
+    def largest_batch(session) -> int:
+        use_small_batches(session)
+        texts = session.range(3000, numPartitions=1).selectExpr("repeat(concat(id % 10, 'x'), 5000) AS text")
+        size = F.arrow_udf(lambda values: pa.array([len(values)] * len(values)), "long")
+        return texts.select(F.max(size("text"))).first()[0]
+
+    configured = spark.newSession()
+    configured.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "100m")
+    assert largest_batch(spark.newSession()) < 500 and largest_batch(configured) == 3000
