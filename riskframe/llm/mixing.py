@@ -1,17 +1,15 @@
-"""Interleaving sources in target proportions by proportionate-fair scheduling (Baruah et al., 1996).
+"""Interleaving sources in target proportions by proportionate-fair scheduling.
 
 Each source is shuffled and cut into blocks, and the mix is a sequence of *slots* of one block each.
-With weight ``w``, block ``j`` (from 0) is released at slot ``floor(j / w)`` and is due before slot
-``ceil((j + 1) / w)``. Every slot goes to the released block that is due first. After any ``t`` slots,
-each source has then had ``w * t`` of them, give or take less than one.
+``pfair`` gives every block a release time and a deadline from its source's weight ``w``, and every slot
+to the block that is due first. After any ``t`` slots, a source has had ``w * t``, give or take less than one.
 
-With whole-numbered weights the order repeats after their sum. One such period is worked out and
-broadcast, and every block finds its slot by arithmetic, so no step walks through the corpus in order.
+With whole-numbered weights the order repeats after their sum. Only one such period is worked out, and no
+more slots than there are blocks. Every block finds its own by a join, so no step walks through the corpus.
 """
 
-import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from fractions import Fraction
 
 import pyarrow as pa
@@ -19,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import whole_quotient
+from riskframe.llm.pfair import slot_table
 from riskframe.operators import ordering
-from riskframe.operators.joins import broadcast_if_small
+from riskframe.operators.joins import broadcast_if_small, lookup_join
 from riskframe.sources.tables import collect_at_most, stage
 
 BLOCK_SIZE = 16
-# The most slots in a period, and so also the most sources.
-MAX_PERIOD = 100_000
+MAX_SOURCES = 100_000
 
 Weights = Mapping[str | None, float | Fraction]
 
@@ -44,11 +42,13 @@ def schedule_sources(
 
     The columns are ``doc_id``, ``source``, ``target_weight``, the document's ``offset`` in its shuffled
     source, its ``block``, that block's ``release``, ``deadline`` and ``slot``, and ``selected``. The mix
-    ends at the first slot whose source has run out; later documents are not ``selected``.
+    ends at the first slot whose source has run out; later documents are not ``selected``. If a period
+    has more slots than the corpus has blocks, blocks that far beyond the end have null times.
 
-    ``weights`` need not sum to 1, and default to ``capped_weights``. A source without weight gets no
-    slots, and a weight without documents is ignored. Null is a source like any other; equal deadlines go
-    to the source that sorts first. Rows that share source and id, even a null one, are one document.
+    ``weights`` need not sum to 1, are never rounded, and default to ``capped_weights``. A source without
+    weight gets no slots, and a weight without documents is ignored. Null is a source like any other; equal
+    deadlines go to the source that sorts first. Rows that share source and id, even a null one, are one
+    document. An empty table gives an empty schedule, and more than ``MAX_SOURCES`` sources an error.
 
     A block has ``block_size`` documents, or that many units of the column ``size``, such as tokens.
     A document then belongs to the block in which it starts, and a null or negative size is 0.
@@ -58,31 +58,32 @@ def schedule_sources(
         raise ValueError("A block cannot be empty")
     blocked = _in_blocks(docs, doc_id, source, size, block_size, seed)
     counted = blocked.groupBy("source").agg(F.max("block") + 1)
-    blocks = dict(collect_at_most(counted, MAX_PERIOD, "The list of sources"))
+    blocks = dict(collect_at_most(counted, MAX_SOURCES, "The list of sources"))
     wanted = capped_weights(blocks) if weights is None else weights
     in_order = sorted(blocks, key=lambda name: (name is not None, name))
     quotas = whole_quotas({name: wanted.get(name, 0) for name in in_order})
-    slots, period = dict(zip(quotas, pfair_slots(list(quotas.values())))), sum(quotas.values())
-
-    def first_missing_slot(name: str | None) -> int:
-        periods, turn = divmod(blocks[name], quotas[name])
-        return periods * period + slots[name][turn]
-
-    sources, turns = _period_tables(docs.sparkSession, slots)
-    block, quota = F.col("block"), F.col("quota")
-    with_quota = blocked.join(F.broadcast(sources), blocked.source.eqNullSafe(sources.name), "left")
-    with_turn = with_quota.withColumn("turn", block % quota).join(F.broadcast(turns), ["number", "turn"], "left")
-    slot = whole_quotient(block, quota) * period + F.col("slot_in_period")
-    return with_turn.select(
+    span = min(sum(quotas.values()), sum(blocks.values()))
+    turns = stage(slot_table(docs.sparkSession, list(quotas.values()), span))
+    sources = _source_table(docs.sparkSession, quotas, blocks)
+
+    def timed(rows: DataFrame) -> DataFrame:
+        block, cycle = F.col("block"), F.col("cycle")
+        found = lookup_join(rows.withColumn("turn", block % cycle), turns, ["number", "turn"], "block")
+        elapsed = whole_quotient(block, cycle) * span
+        return found.withColumns({name: elapsed + F.col(name) for name in ("release", "deadline", "slot")})
+
+    first_missing = timed(sources.withColumnRenamed("blocks", "block"))
+    end = first_missing.agg(F.coalesce(F.min("slot"), F.lit(span))).first()[0]
+    return timed(blocked.join(F.broadcast(sources), blocked.source.eqNullSafe(sources.name), "left")).select(
         "doc_id",
         "source",
-        F.zeroifnull(quota / max(period, 1)).alias("target_weight"),
+        F.zeroifnull("target_weight").alias("target_weight"),
         "offset",
         "block",
-        whole_quotient(block * period, quota).alias("release"),
-        whole_quotient((block + 1) * period + quota - 1, quota).alias("deadline"),
-        slot.alias("slot"),
-        F.coalesce(slot < min(map(first_missing_slot, quotas), default=0), F.lit(False)).alias("selected"),
+        "release",
+        "deadline",
+        "slot",
+        F.coalesce(F.col("slot") < end, F.lit(False)).alias("selected"),
     )
 
 
@@ -107,33 +108,14 @@ def capped_weights(sizes: Mapping[str | None, int], cap: float = 2.0) -> dict[st
 
 
 def whole_quotas(weights: Weights) -> dict[str | None, int]:
-    """Each source's slots per period: the smallest whole numbers in the ratio of the weights.
-
-    If those would exceed ``MAX_PERIOD``, the shares are rounded down to parts of it. Zeros are left out.
-    """
+    """Each source's slots per period: the smallest whole numbers in the ratio of the weights, without zeros."""
     if any(not 0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights are finite and not negative")
     exact = {name: Fraction(str(weight)) for name, weight in weights.items() if weight}
     whole = sum(exact.values())
     shares = {name: weight / whole for name, weight in exact.items()}
-    period = min(math.lcm(*(share.denominator for share in shares.values())), MAX_PERIOD)
-    return {name: quota for name, share in shares.items() if (quota := math.floor(share * period))}
-
-
-def pfair_slots(quotas: Sequence[int]) -> list[list[int]]:
-    """The slots of one period that each source gets, earliest deadline first."""
-    period = sum(quotas)
-    slots: list[list[int]] = [[] for _ in quotas]
-    waiting, released = [(0, number) for number in range(len(quotas))], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, number = heapq.heappop(waiting)
-            deadline = math.ceil(Fraction((len(slots[number]) + 1) * period, quotas[number]))
-            heapq.heappush(released, (deadline, number))
-        _, number = heapq.heappop(released)
-        slots[number].append(slot)
-        heapq.heappush(waiting, (len(slots[number]) * period // quotas[number], number))
-    return slots
+    period = math.lcm(*(share.denominator for share in shares.values()))
+    return {name: int(share * period) for name, share in shares.items()}
 
 
 def _in_blocks(docs: DataFrame, doc_id: str, source: str, size: str | None, block_size: int, seed: int) -> DataFrame:
@@ -149,16 +131,13 @@ def _in_blocks(docs: DataFrame, doc_id: str, source: str, size: str | None, bloc
     return stage(placed.select("doc_id", "source", "offset", block.alias("block")))
 
 
-def _period_tables(spark: SparkSession, slots: Mapping[str | None, Sequence[int]]) -> tuple[DataFrame, DataFrame]:
-    """The sources and their turns; each table has at most ``MAX_PERIOD`` rows."""
-
-    def table(rows: list[tuple], **kinds: pa.DataType) -> DataFrame:
-        return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, pa.struct(kinds))))
-
-    numbered = list(enumerate(slots.items()))
-    sources = [(name, number, len(own)) for number, (name, own) in numbered]
-    turns = [(number, turn, slot) for number, (_, own) in numbered for turn, slot in enumerate(own)]
-    return (
-        table(sources, name=pa.string(), number=pa.int64(), quota=pa.int64()),
-        table(turns, number=pa.int64(), turn=pa.int64(), slot_in_period=pa.int64()),
-    )
+def _source_table(spark: SparkSession, quotas: Mapping[str | None, int], blocks: Mapping[str | None, int]) -> DataFrame:
+    """One row per weighted source. Its turns repeat after ``cycle`` blocks, or never if no period is completed."""
+    period, total = sum(quotas.values()), sum(blocks.values())
+    rows = [
+        (name, quota / period, number, blocks[name], quota if period <= total else total + 1)
+        for number, (name, quota) in enumerate(quotas.items())
+    ]
+    counts = dict.fromkeys(("number", "blocks", "cycle"), pa.int64())
+    kind = pa.struct({"name": pa.string(), "target_weight": pa.float64(), **counts})
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, kind)))

@@ -5,12 +5,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskframe.llm import queries
-from riskframe.llm.mixing import MAX_PERIOD, mix_sources, pfair_slots, schedule_sources, whole_quotas
+from riskframe.llm import pfair, queries
+from riskframe.llm.mixing import mix_sources, schedule_sources, whole_quotas
+from riskframe.operators import joins
 from tests.llm.support import awkward_documents, ids, stored_rows
 from tests.support import frame
 
 SOURCES = "doc_id long, source string"
+QUOTAS = st.lists(st.sampled_from([1, 1, 1, 2, 3, 7, 40, 87]), min_size=1, max_size=9)
 
 
 def corpus(spark, sizes: dict[str | None, int]):
@@ -25,12 +27,45 @@ def assert_fair(order: list, weights: dict) -> None:
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.sampled_from([1, 1, 1, 2, 3, 7, 40, 87]), min_size=1, max_size=9))
+@given(QUOTAS)
 def test_no_source_is_ever_a_whole_block_off(quotas):
-    owners = {slot: number for number, slots in enumerate(pfair_slots(quotas)) for slot in slots}
+    owners = {turn.slot: turn.number for turn in pfair.run_stretch(quotas, 0, sum(quotas))}
     assert_fair([owners[slot] for slot in range(sum(quotas))] * 2, dict(enumerate(quotas)))
 
 
+@settings(database=None, deadline=None, max_examples=500)
+@given(QUOTAS, st.integers(1, 40))
+def test_stretches_of_any_length_join_up_to_one_run(quotas, length):
+    turns, backlog = [], set()
+    for start in range(0, sum(quotas), length):
+        end = start + length
+        turns += pfair.run_stretch(quotas, start, end, backlog)
+        backlog = pfair.next_backlog(quotas, start, end, backlog, set(pfair.left_over(quotas, start, end)))
+    assert turns == list(pfair.run_stretch(quotas, 0, end))
+
+
+def test_many_tasks_give_the_slots_of_one_run(spark):
+    quotas = [1, 977, 3, 10**3, 41, 2, 311]
+    table = pfair.slot_table(spark, quotas, 2000, stretch_slots=37)
+    assert table.orderBy("slot").collect() == list(pfair.run_stretch(quotas, 0, 2000))
+
+
+def test_a_tiny_source_keeps_its_place_in_a_large_mix(spark):
+    docs = spark.range(250_001).selectExpr("id AS doc_id", "IF(id = 0, 'tiny', IF(id % 3 = 0, 'a', 'b')) AS source")
+    selected = schedule_sources(docs, block_size=1).where("selected")
+    assert selected.selectExpr("count(DISTINCT slot)", "max(slot)").first() == (250_001, 250_000)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_weights_without_a_short_period_are_met_exactly(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    weights = {"a": 2**0.5, "b": 1, "c": 1e-30}
+    rows = schedule_sources(corpus(spark, {"a": 100, "b": 200, "c": 3}), weights, block_size=1).collect()
+    slots, order = zip(*sorted((row.slot, row.source) for row in rows if row.selected))
+    assert len(rows) == 303 and order.count("a") == 100 and slots == tuple(range(len(slots)))
+    assert_fair(order, {name: Fraction(str(weight)) for name, weight in weights.items()})
+
+
 def test_the_schedule_equals_stepping_through_the_slots_until_a_source_runs_out(spark, many_ranges):
     sizes, weights = {None: 100, "books": 90, "code": 200, "web": 2000}, {None: 1, "books": 1, "code": 2, "web": 9}
     docs = corpus(spark, {**sizes, "unlisted": 5})
@@ -67,9 +102,9 @@ def test_by_default_only_the_surplus_of_a_dominant_source_is_left_out(spark):
     assert [row.slot for row in mixed] == list(range(len(mixed)))
 
 
-def test_weights_become_the_smallest_exact_quotas_that_fit():
+def test_weights_become_the_smallest_exact_quotas():
     assert whole_quotas({"a": 0.7, "b": 0.2, "c": 0.1, "d": 0}) == {"a": 7, "b": 2, "c": 1}
-    assert MAX_PERIOD - 2 <= sum(whole_quotas({"a": 2**0.5, "b": 1}).values()) <= MAX_PERIOD
+    assert whole_quotas({"a": 1, "b": 1e-9}) == {"a": 10**9, "b": 1}
     with pytest.raises(ValueError, match="negative"):
         whole_quotas({"a": -1})
 
