@@ -11,6 +11,9 @@ A group too large for one block gets a centre, the shingles that most of its set
 distance obeys the triangle inequality, so the sets within half the allowed distance of that centre
 are all linked to each other. Such a *clique* is counted instead of compared, which makes a huge
 group of near copies cost linear work. Any other large group is compared in full, block by block.
+
+Classes alone need less: the sets linked to the one nearest the centre are connected through it, however
+they relate to each other. Deduplication lets that *star* take the clique's place; it reaches twice as far.
 """
 
 from collections.abc import Callable
@@ -41,13 +44,14 @@ class JaccardJoin:
     """The result of ``jaccard_join``, which can be read as classes, or as pairs plus membership."""
 
     threshold: float
+    all_links: bool
     documents: DataFrame
     sets: DataFrame
     cliques: DataFrame
     cells: DataFrame
 
     def classes(self) -> DataFrame:
-        """One row per document: ``doc_id``, ``class_id``, ``n_links`` and ``kept``.
+        """One row per document: ``doc_id``, ``class_id``, ``n_links`` if all links were sought, and ``kept``.
 
         ``n_links`` counts the other documents that reach the threshold with this one, copies included.
         ``class_id`` is the smallest id connected to it by links, and that document is ``kept``.
@@ -65,13 +69,14 @@ class JaccardJoin:
         )
         found = lookup_join(self.documents, outcomes.where(F.col("n_links") > 0), ["digest"], "doc_id")
         class_id = F.coalesce("class_id", "doc_id")
-        n_links = F.zeroifnull("n_links").alias("n_links")
-        return found.select("doc_id", class_id.alias("class_id"), n_links, (class_id == F.col("doc_id")).alias("kept"))
+        counts = [F.zeroifnull("n_links").alias("n_links")] if self.all_links else []
+        return found.select("doc_id", class_id.alias("class_id"), *counts, (class_id == F.col("doc_id")).alias("kept"))
 
     def membership(self) -> DataFrame:
         """One row per document: ``doc_id``, ``set_id`` and ``clique_id``, which is null outside cliques.
 
         Documents with the same ``set_id`` or the same ``clique_id`` are all linked to each other.
+        Without ``all_links``, ``clique_id`` names a star, whose documents are only known to be connected.
         """
         cliques = self.cliques.selectExpr("set_id", "root AS clique_id")
         sets = self.sets.join(cliques, "set_id", "left").select("digest", "set_id", "clique_id")
@@ -100,6 +105,7 @@ def jaccard_join(
     threshold: float = THRESHOLD,
     recall: float = RECALL,
     block_sets: int = BLOCK_SETS,
+    all_links: bool = True,
 ) -> JaccardJoin:
     """Link the documents whose sets of word n-grams have a Jaccard similarity of ``threshold`` or more.
 
@@ -109,6 +115,8 @@ def jaccard_join(
 
     Ids are integers. Rows without one are left out. Rows that share one are one document, and if
     their texts differ, the same one of them is always compared. ``block_sets`` bounds a task's memory.
+
+    Without ``all_links`` the classes are the same, but links within a large group's star are not sought.
     """
     if shingle_words < 1 or block_sets < 1:
         raise ValueError("Shingles and blocks cannot be empty")
@@ -122,7 +130,7 @@ def jaccard_join(
     nodes = shared_nodes(sets, forest)
     homes = nodes.groupBy("set_id").agg(F.min("first").alias("home"))
     candidates = _with_shingles(sets.drop("labels").join(homes, "set_id"), texts, shingle_words)
-    grouped = _grouped(candidates, threshold, block_sets)
+    grouped = _grouped(candidates, threshold, block_sets, all_links)
     groups = stage(
         grouped.groupBy("group").agg(
             _blocks_needed(block_sets).alias("blocks"), F.min("set_id").alias("root"), F.sum("copies").alias("total")
@@ -132,7 +140,7 @@ def jaccard_join(
     cliques = placed.where("group.is_clique").selectExpr("set_id", "root", "total - copies AS links")
     visits = broadcast_if_small(_visits(nodes, placed, groups))
     cells = candidates.select("set_id", "copies", "shingles").join(visits, "set_id")
-    return JaccardJoin(threshold, documents.select("doc_id", "digest"), sets, cliques, cells)
+    return JaccardJoin(threshold, all_links, documents.select("doc_id", "digest"), sets, cliques, cells)
 
 
 def drop_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", **settings) -> DataFrame:
@@ -140,7 +148,7 @@ def drop_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", **settings)
 
     Rows without an id or without words stay, and rows that share an id share their fate.
     """
-    classes = jaccard_join(docs, doc_id=doc_id, **settings).classes()
+    classes = jaccard_join(docs, doc_id=doc_id, all_links=False, **settings).classes()
     dropped = broadcast_if_small(classes.where(~F.col("kept")).select("doc_id"))
     return docs.join(dropped, docs[doc_id] == dropped.doc_id, "left_anti")
 
@@ -174,8 +182,8 @@ def _blocks_needed(block_sets: int) -> Column:
     return F.ceil(F.sum(F.ceil(places)) / block_sets)
 
 
-def _grouped(candidates: DataFrame, threshold: float, block_sets: int) -> DataFrame:
-    """Each candidate's ``group``: its home, and whether it belongs to the clique around that home's centre."""
+def _grouped(candidates: DataFrame, threshold: float, block_sets: int, all_links: bool) -> DataFrame:
+    """Each candidate's ``group``: its home, and whether it belongs to the clique or star at that home's centre."""
     homes = candidates.groupBy("home").agg(F.count("*").alias("sets"), _blocks_needed(block_sets).alias("blocks"))
     crowded = lookup_join(candidates, homes.where(F.col("blocks") > 1), ["home"], "set_id", "inner")
     holders = crowded.select("home", "sets", F.explode("shingles").alias("shingle")).groupBy("home", "sets", "shingle")
@@ -183,11 +191,35 @@ def _grouped(candidates: DataFrame, threshold: float, block_sets: int) -> DataFr
     common = holders.count().where(2 * F.col("count") > F.col("sets"))
     centres = common.groupBy("home").agg(F.collect_list("shingle").alias("centre"))
 
+    if all_links:
+        centred = lookup_join(candidates, centres, ["home"], "set_id").withColumn("centre_home", F.col("home"))
+    else:
+        centred = _with_star_centres(candidates, centres, homes.where(F.col("blocks") == 1))
+    is_close = F.col("centre").isNotNull() & (_closeness() >= ((1 + threshold) / 2 if all_links else threshold))
+    home = F.when(F.col("is_clique"), F.col("centre_home")).otherwise(F.col("home"))
+    group = F.struct(home.alias("home"), "is_clique").alias("group")
+    return stage(centred.withColumn("is_clique", is_close).select("set_id", "size", "copies", group))
+
+
+def _with_star_centres(candidates: DataFrame, centres: DataFrame, small_homes: DataFrame) -> DataFrame:
+    """Add the ``centre`` and ``centre_home`` of the star that each set may join. That centre is a real set.
+
+    A loose group is scattered over several homes. So crowded homes with equal centres share a star,
+    and a small home takes the star of the set that it is named after.
+    """
+    hashed = stage(centres.withColumn("star", F.xxhash64(F.sort_array("centre"))))
+    members = lookup_join(candidates, hashed, ["home"], "set_id", "inner")
+    nearest = F.max_by("shingles", F.struct(_closeness(), "set_id"))
+    stars = members.groupBy("star").agg(nearest.alias("centre"), F.min("home").alias("centre_home"))
+    inherited = members.selectExpr("set_id AS home", "star").join(small_homes, "home", "left_semi")
+    assigned = lookup_join(candidates, hashed.select("home", "star").union(inherited), ["home"], "set_id")
+    return lookup_join(assigned, stars, ["star"], "set_id")
+
+
+def _closeness() -> Column:
+    """The Jaccard similarity of a set to its ``centre``."""
     overlap = F.size(F.array_intersect("shingles", "centre"))
-    is_close = overlap / (F.col("size") + F.size("centre") - overlap) >= (1 + threshold) / 2
-    group = F.struct("home", (F.col("centre").isNotNull() & is_close).alias("is_clique"))
-    centred = lookup_join(candidates, centres, ["home"], "set_id")
-    return stage(centred.select("set_id", "size", "copies", group.alias("group")))
+    return overlap / (F.col("size") + F.size("centre") - overlap)
 
 
 def _visits(nodes: DataFrame, placed: DataFrame, groups: DataFrame) -> DataFrame:

@@ -77,6 +77,22 @@ def test_a_huge_group_of_near_copies_is_counted_without_being_compared(spark):
     assert_rows(joined.classes(), [(number, 0, 2999, number == 0) for number in range(3000)])
 
 
+def test_a_huge_loose_group_becomes_one_class_in_linear_work(spark):
+    base = prose(0, 150)
+    texts = [*(edited(base, 3, seed) for seed in range(3000)), base]
+    assert not true_links(dict(enumerate(texts[:2])))
+    joined = jaccard_join(numbered(spark, texts), block_sets=100, all_links=False)
+    # Only a few stragglers meet the star. Comparing in full would send each set to 30 cells.
+    assert joined.cells.count() < 4 * len(texts)
+    assert_rows(joined.classes(), [(number, 0, number == 0) for number in range(3001)])
+
+
+def test_stars_keep_the_same_documents_as_brute_force(spark):
+    texts = tangled_corpus()
+    kept = [number for number, _, _, is_kept in true_classes(dict(enumerate(texts))) if is_kept]
+    assert ids(drop_near_duplicates(numbered(spark, texts), block_sets=9)) == kept
+
+
 def test_other_settings_and_a_link_exactly_at_the_threshold(spark):
     texts = ["a b c d", "a b c e", "a b f g", "x y", "x"]
     joined = jaccard_join(numbered(spark, texts), shingle_words=2, threshold=0.5)
