@@ -11,6 +11,7 @@ Only the other digests are shuffled, and none of those has enough rows to hold u
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.operators.joins import fits_broadcast
 from riskframe.sources.tables import stage, stored_rows
 
 HEAVY_SHARE = 0.001
@@ -29,8 +30,7 @@ def find_exact_duplicates(
     digests = stage(docs.select(*_id_and_digest(doc_id, text)))
     winners = F.broadcast(heavy_hitters(digests, heavy_share))
     light = digests.join(winners, DIGEST, "left_anti")
-    repeated = _groups(light).where(F.col("group_size") > 1)
-    settled = digests.join(winners, DIGEST).unionByName(light.join(repeated, DIGEST, "left"))
+    settled = digests.join(winners, DIGEST).unionByName(light.join(_repeated(light), DIGEST, "left"))
     keep_id = F.coalesce("keep_id", "doc_id")
     return settled.select(
         "doc_id",
@@ -44,13 +44,21 @@ def find_exact_duplicates(
 def drop_exact_duplicates(
     docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", heavy_share: float = HEAVY_SHARE
 ) -> DataFrame:
-    """Exactly one row of ``docs``, unchanged, for each text; that holds for rows with the same id too."""
-    winners = heavy_hitters(stage(docs.select(*_id_and_digest(doc_id, text))), heavy_share)
+    """Exactly one row of ``docs``, unchanged, for each text; that holds for rows with the same id too.
+
+    The digests alone show which texts are repeated. If short hashes of those are few enough to broadcast,
+    every other row passes where it lies. Otherwise all rows but the frequent copies are shuffled once.
+    """
+    digests = stage(docs.select(*_id_and_digest(doc_id, text)))
+    winners = heavy_hitters(digests, heavy_share)
+    light = digests.join(F.broadcast(winners), DIGEST, "left_anti")
+    repeated = stage(winners.union(_repeated(light)).select(F.xxhash64(DIGEST).alias("short_hash")))
     rows = docs.select(F.struct("*").alias("row"), *_id_and_digest(doc_id, text))
-    loses = (rows[DIGEST] == winners[DIGEST]) & ~rows.doc_id.eqNullSafe(winners.keep_id)
-    remaining = rows.join(F.broadcast(winners), loses, "left_anti")
-    place = F.row_number().over(Window.partitionBy(DIGEST).orderBy(F.desc_nulls_last("doc_id")))
-    return remaining.withColumn("place", place).where(F.col("place") == 1).select("row.*")
+    if not fits_broadcast(repeated):
+        return _one_per_digest(rows, winners)
+    is_repeated = F.xxhash64(DIGEST) == F.col("short_hash")
+    copies, lone = (rows.join(F.broadcast(repeated), is_repeated, how) for how in ("left_semi", "left_anti"))
+    return _one_per_digest(copies, winners).union(lone.select("row.*"))
 
 
 def heavy_hitters(digests: DataFrame, share: float) -> DataFrame:
@@ -62,13 +70,22 @@ def heavy_hitters(digests: DataFrame, share: float) -> DataFrame:
     digests = stage(digests)
     summary = digests.coalesce(digests.sparkSession.sparkContext.defaultParallelism).freqItems([DIGEST], share)
     candidates = summary.select(F.explode(summary.columns[0]).alias(DIGEST))
-    counted = _groups(digests.join(F.broadcast(candidates), DIGEST, "left_semi"))
-    return stage(counted.where(F.col("group_size") > max(share * stored_rows(digests), 1)))
+    counted = _repeated(digests.join(F.broadcast(candidates), DIGEST, "left_semi"))
+    return stage(counted.where(F.col("group_size") > share * stored_rows(digests)))
 
 
 def _id_and_digest(doc_id: str, text: str) -> tuple[Column, Column]:
     return F.col(doc_id).alias("doc_id"), F.sha2(F.coalesce(F.col(text), F.lit("")), 256).alias(DIGEST)
 
 
-def _groups(digests: DataFrame) -> DataFrame:
-    return digests.groupBy(DIGEST).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+def _repeated(digests: DataFrame) -> DataFrame:
+    groups = digests.groupBy(DIGEST).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    return groups.where(F.col("group_size") > 1)
+
+
+def _one_per_digest(rows: DataFrame, winners: DataFrame) -> DataFrame:
+    """The fields of each digest's best ``row``. Rows that lose to one of the ``winners`` go before the shuffle."""
+    loses = (rows[DIGEST] == winners[DIGEST]) & ~rows.doc_id.eqNullSafe(winners.keep_id)
+    remaining = rows.join(F.broadcast(winners), loses, "left_anti")
+    place = F.row_number().over(Window.partitionBy(DIGEST).orderBy(F.desc_nulls_last("doc_id")))
+    return remaining.withColumn("place", place).where(F.col("place") == 1).select("row.*")

@@ -1,12 +1,14 @@
 import hashlib
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.llm import queries
+from riskframe.llm import exact_dedup, queries
 from riskframe.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates, heavy_hitters
 from riskframe.llm.sql import EXACT_DUPLICATES_SQL
+from riskframe.operators import joins
 from tests.llm.support import assert_native, awkward_documents, ids, numbered, physical_plan
 from tests.support import assert_matches_sql, assert_rows
 
@@ -46,7 +48,19 @@ def test_frequent_copies_are_removed_before_the_texts_are_shuffled(spark):
     assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
 
 
-def test_awkward_rows_and_empty_table(spark):
+@pytest.mark.parametrize(("broadcast_bytes", "sorted_out"), [(2**26, [0, 2, 3, 5]), (0, [0, 1, 2, 3, 4, 5])])
+def test_lone_texts_stay_in_place_if_the_repeated_ones_are_few(spark, monkeypatch, broadcast_bytes, sorted_out):
+    settle = mock.Mock(wraps=exact_dedup._one_per_digest)
+    monkeypatch.setattr(exact_dedup, "_one_per_digest", settle)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    remaining = drop_exact_duplicates(numbered(spark, ["a", "b", None, "a", "c", ""]))
+    assert_native(remaining)
+    assert ids(remaining) == [1, 3, 4, 5] and ids(settle.call_args.args[0]) == sorted_out
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**26, 0])
+def test_awkward_rows_and_empty_table(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     docs = awkward_documents(spark)
     empty_texts = [(1, 2, 3, False), (2, 2, 3, True), (None, 2, 3, False)]
     singles = [(number, number, 1, True) for number in (3, 4, 6, None)]
