@@ -1,5 +1,6 @@
 """How far the inputs of the test side have moved from those of the training side."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,12 @@ from pyspark.sql import functions as F
 from riskframe.config import CATEGORICAL_INPUTS, NUMERIC_INPUTS
 from riskframe.functions.columns import as_number
 from riskframe.operators import ordering, splits
+from riskframe.sources.tables import stage, stored_rows
+
+# A task counts about this many cells at most, since nearly every one of them can be a value of its own.
+CELLS_PER_TASK = 2_000_000
+
+_VALUE = ("input_no", "number", "category")
 
 
 def input_drift(
@@ -23,9 +30,10 @@ def input_drift(
     given = number.isNotNull() | F.col("category").isNotNull()
     tallies = {}
     for side in ("train", "test"):
-        tallies[f"{side}_below"] = ordering.sum_before(F.when(given, F.col(side)), "feature")
-        tallies[f"{side}_values"] = ordering.sum_overall(F.when(given, F.col(side)), "feature")
+        tallies[f"{side}_below"] = ordering.sum_before(F.when(given, F.col(side)), "input_no")
+        tallies[f"{side}_values"] = ordering.sum_overall(F.when(given, F.col(side)), "input_no")
     values = ordering.accumulate(_value_counts(rows, categorical, numeric), ["number", "category"], tallies)
+    values = values.withColumn("feature", F.get(F.lit([*categorical, *numeric]), "input_no"))
 
     def gap(train_rows: Column, test_rows: Column) -> Column:
         return F.when(given, F.abs(F.try_divide(train_rows, "train_values") - F.try_divide(test_rows, "test_values")))
@@ -46,19 +54,30 @@ def input_drift(
 
 
 def _value_counts(rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:
-    """How often each side has each value of each input. The missing value is listed even if no row has it."""
+    """How often each side has each value of each input. The missing value is listed even if no row has it.
+
+    Values are counted within lots of rows, and those counts are then added up by value. Both steps get
+    more tasks as the table grows, and a frequent value reaches its task as one row per lot.
+    """
+    names = [*categorical, *numeric]
+    table = stage(rows, "split", *names)
+    cell_count, cores = stored_rows(table) * len(names), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(cell_count / CELLS_PER_TASK), cores)
 
     def cell(name: str) -> Column:
         number, category = (as_number(name), None) if name in numeric else (None, F.col(name))
         return F.struct(
-            F.lit(name).alias("feature"),
+            F.lit(names.index(name)).alias("input_no"),
             F.lit(number).cast("double").alias("number"),
             F.lit(category).cast("string").alias("category"),
         )
 
     on_neither_side = rows.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("string").alias("split"))
-    inputs = rows.select("split", *categorical, *numeric).unionByName(on_neither_side, allowMissingColumns=True)
-    cells = inputs.select("split", F.inline(F.array(*map(cell, (*categorical, *numeric)))))
-    return cells.groupBy("feature", "number", "category").agg(
+    inputs = table.select("split", *names).unionByName(on_neither_side, allowMissingColumns=True)
+    lots = inputs.withColumn("_lot", F.pmod(F.hash(*inputs.columns), F.lit(tasks))).repartitionById(tasks, "_lot")
+    cells = lots.select("_lot", "split", F.inline(F.array(*map(cell, names))))
+    per_lot = cells.groupBy("_lot", *_VALUE).agg(
         F.count_if(splits.is_training()).alias("train"), F.count_if(~splits.is_training()).alias("test")
     )
+    by_value = per_lot.repartition(tasks, *_VALUE).groupBy(*_VALUE)
+    return by_value.agg(F.sum("train").alias("train"), F.sum("test").alias("test"))
