@@ -20,7 +20,7 @@ QUERIES = {name: query for name, query in all_queries().items() if has_sql(SAME_
 @pytest.fixture(scope="module")
 def comparisons(request, spark, small_data) -> dict[str, Future]:
     """The outcome of each selected case. On small tables a query mostly waits, so several run at once."""
-    selected = (item for item in request.session.items if item.originalname == "test_query_matches_its_sql")
+    selected = (item for item in request.session.items if item.function is test_query_matches_its_sql)
     outcomes = {item.callspec.params["name"]: Future() for item in selected}
 
     def compare(name: str) -> None:
